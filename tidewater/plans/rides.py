@@ -366,3 +366,26 @@ def taxi_late_message_report(spark: SparkSession, data_dir: str, window_seconds:
         ((watermark_us - window_end_us) / 1_000_000.0).alias("seconds_after_emit"),
         "file_name", "row_index",
     )
+
+
+# -- stored tables --------------------------------------------------------------
+
+DISCOUNT_SCHEMA_TEXT = "passenger:INTEGER,discount:FLOAT"
+
+
+def load_discount_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Load the fare-discount rows into a stored table, creating it if needed.
+
+    The table's schema is declared as ``passenger:INTEGER,discount:FLOAT``
+    (bigint and double).  An existing table gets the rows appended, so a
+    second run doubles them.  Without ``table`` a new, uniquely named table
+    is used.  Returns the table's content.
+    """
+    import uuid
+
+    from tidewater.functions.persons import DeclaredSchema
+    from tidewater.sources.files import load_into_table
+
+    name = table or f"fare_discounts_{uuid.uuid4().hex[:12]}"
+    load_into_table(discount_table(spark, data_dir), name, DeclaredSchema.from_compact(DISCOUNT_SCHEMA_TEXT))
+    return spark.table(name)

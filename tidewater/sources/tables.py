@@ -52,4 +52,5 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(table_path(data_dir, name))
+    # The glob matches both a single file and a folder of files named like the table.
+    return reader.load(table_path(data_dir, name) + "*")
