@@ -27,8 +27,15 @@ from tidewater.sources.tables import (
     EXCHANGE_RATES, FARE_DISCOUNTS, RIDE_MESSAGES, read_table,
 )
 
-DROPOFF = F.col("ride_status") == "dropoff"
-PICKUP = F.col("ride_status") == "pickup"
+def is_dropoff() -> Column:
+    """Status exactly ``dropoff`` (case and spaces matter)."""
+    return F.col("ride_status") == "dropoff"
+
+
+def is_pickup() -> Column:
+    return F.col("ride_status") == "pickup"
+
+
 DEFAULT_TARGETS = ("EUR", "CHF")
 RIDE_GAP_SECONDS = 3600
 
@@ -93,7 +100,7 @@ def revenue_per_window(dropoffs: DataFrame, seconds: int = 60) -> DataFrame:
 
 def taxi_revenue_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop-off fares and ride counts per one-minute window of message time."""
-    drops = rides(spark, data_dir, "publish_time", "meter_reading", where=DROPOFF)
+    drops = rides(spark, data_dir, "publish_time", "meter_reading", where=is_dropoff())
     return revenue_per_window(drops, 60).select("period_start", "total_cost", "total_rides")
 
 
@@ -119,7 +126,7 @@ def taxi_revenue_per_minute_converted(spark: SparkSession, data_dir: str,
     """Per-minute drop-off revenue in USD and in each target currency."""
     rates = read_table(spark, data_dir, EXCHANGE_RATES)
     require_rates(rates, "USD", targets)
-    drops = rides(spark, data_dir, "publish_time", "meter_reading", where=DROPOFF)
+    drops = rides(spark, data_dir, "publish_time", "meter_reading", where=is_dropoff())
     per_min = revenue_per_window(drops, 60).withColumnRenamed("total_cost", "total_cost_usd")
     conv = convert_currency(per_min, F.lit("USD"), rates, targets)
     return conv.select("period_start", "total_rides", "total_cost_usd",
@@ -141,7 +148,7 @@ def join_discounts(drops: DataFrame, discounts: DataFrame) -> DataFrame:
 
 def taxi_discounted_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop-offs with the passenger-count discount applied to the fare."""
-    drops = rides(spark, data_dir, "ride_id", "passenger_count", "meter_reading", where=DROPOFF)
+    drops = rides(spark, data_dir, "ride_id", "passenger_count", "meter_reading", where=is_dropoff())
     joined = join_discounts(drops, discount_table(spark, data_dir))
     return joined.select("message_id", "ride_id", "passenger_count", "meter_reading",
                          (F.col("meter_reading") * F.col("discount")).alias("meter_after_discount"),
@@ -150,7 +157,7 @@ def taxi_discounted_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discounted_revenue_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute drop-off fares before and after the passenger-count discount."""
-    drops = rides(spark, data_dir, "publish_time", "passenger_count", "meter_reading", where=DROPOFF)
+    drops = rides(spark, data_dir, "publish_time", "passenger_count", "meter_reading", where=is_dropoff())
     joined = join_discounts(drops, discount_table(spark, data_dir))
     return (joined.withColumn("period_start", window_start(F.col("publish_time"), 60))
             .groupBy("period_start")
@@ -164,7 +171,7 @@ def taxi_fares_multi_currency(spark: SparkSession, data_dir: str,
     """Every drop-off fare in USD and in each target currency."""
     rates = read_table(spark, data_dir, EXCHANGE_RATES)
     require_rates(rates, "USD", targets)
-    drops = rides(spark, data_dir, "ride_id", "meter_reading", where=DROPOFF)
+    drops = rides(spark, data_dir, "ride_id", "meter_reading", where=is_dropoff())
     conv = convert_currency(drops, F.lit("USD"), rates, targets)
     return conv.select("message_id", "ride_id", "meter_reading",
                        *[(F.col("meter_reading") * F.col(f"_rate_{t}")).alias(f"meter_reading_{t}") for t in targets])
@@ -173,7 +180,7 @@ def taxi_fares_multi_currency(spark: SparkSession, data_dir: str,
 # -- per-key aggregates -------------------------------------------------------
 
 def fare_total_per_passenger_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    drops = rides(spark, data_dir, "passenger_count", "meter_reading", where=DROPOFF)
+    drops = rides(spark, data_dir, "passenger_count", "meter_reading", where=is_dropoff())
     return drops.groupBy("passenger_count").agg(
         F.sum("meter_reading").alias("total_fare"),
         F.count(F.lit(1)).alias("n_dropoffs"),
@@ -215,14 +222,14 @@ def ride_point_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_fares_per_passenger_count(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     drops = rides(spark, data_dir, "passenger_count", "meter_reading",
-                  where=DROPOFF & F.col("meter_reading").isNotNull())
+                  where=is_dropoff() & F.col("meter_reading").isNotNull())
     return top_values_per_group(drops, ["passenger_count"], "meter_reading", n,
                                 out="top_fares", tiebreak=["message_id"])
 
 
 def top_fares_global(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     drops = rides(spark, data_dir, "ride_id", "meter_reading",
-                  where=DROPOFF & F.col("meter_reading").isNotNull())
+                  where=is_dropoff() & F.col("meter_reading").isNotNull())
     top = top_global(drops, [F.col("meter_reading").desc(), F.col("message_id").asc()], n)
     return top.select("rank", "message_id", "ride_id", "meter_reading")
 
@@ -263,7 +270,7 @@ def approx_distinct_rides_per_minute(spark: SparkSession, data_dir: str, rsd: fl
 def approx_fare_quantiles_per_hour(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Median and 95th percentile of drop-off fares per hour from mergeable quantile sketches."""
     drops = rides(spark, data_dir, "publish_time", "meter_reading",
-                  where=DROPOFF & F.col("meter_reading").isNotNull())
+                  where=is_dropoff() & F.col("meter_reading").isNotNull())
     q = F.percentile_approx("meter_reading", [0.5, 0.95], accuracy)
     return (drops.withColumn("hour_start", window_start(F.col("publish_time"), 3600))
             .groupBy("hour_start")
@@ -281,8 +288,8 @@ def ride_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = RIDE_GA
     return sess.groupBy("ride_id", "session_start").agg(
         (F.max("publish_time") + F.make_dt_interval(secs=F.lit(gap_seconds))).alias("session_end"),
         F.count(F.lit(1)).alias("n_messages"),
-        F.count_if(PICKUP).alias("n_pickups"),
-        F.count_if(DROPOFF).alias("n_dropoffs"),
+        F.count_if(is_pickup()).alias("n_pickups"),
+        F.count_if(is_dropoff()).alias("n_dropoffs"),
     )
 
 
@@ -298,8 +305,8 @@ def ride_panes(spark: SparkSession, data_dir: str, gap_seconds: int = RIDE_GAP_S
     order = F.struct("publish_time", "message_id")
     return panes.groupBy("ride_id", "session_start", "pane_no").agg(
         F.count(F.lit(1)).alias("n_messages"),
-        F.max_by("timestamp", F.when(PICKUP, order)).alias("pickup"),
-        F.max_by("timestamp", F.when(DROPOFF, order)).alias("dropoff"),
+        F.max_by("timestamp", F.when(is_pickup(), order)).alias("pickup"),
+        F.max_by("timestamp", F.when(is_dropoff(), order)).alias("dropoff"),
         F.min_by("message_id", order).alias("first_message_id"),
     )
 

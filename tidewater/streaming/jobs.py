@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.functions.rides import decode_ride_messages
 from tidewater.functions.sensors import parse_sensor_lines
 from tidewater.plans.messages import decode_relay_values, relay_records
-from tidewater.plans.rides import DROPOFF, join_discounts, revenue_per_window
+from tidewater.plans.rides import is_dropoff, join_discounts, revenue_per_window
 from tidewater.plans.sensors import error_lines, good_means, route_readings
 from tidewater.plans.text import word_count_windows
 from tidewater.operators.joins import convert_currency
@@ -83,7 +83,7 @@ def run_revenue_stream(spark: SparkSession, topic_dir: str, table: str, checkpoi
     """Per-minute drop-off revenue from the ride topic into change-log ``table``."""
     require_table(spark, table)
     rides, _ = distinct_ride_stream(spark, topic_dir, max_files)
-    per_min = revenue_per_window(rides.where(DROPOFF).select("publish_time", "meter_reading"), 60)
+    per_min = revenue_per_window(rides.where(is_dropoff()).select("publish_time", "meter_reading"), 60)
     writer = (per_min.writeStream.outputMode("update").foreachBatch(changelog_sink(table))
               .option("checkpointLocation", checkpoint).queryName(f"revenue_{table}"))
     return _trigger(writer, available_now).start()
@@ -105,7 +105,7 @@ def run_discounted_fares_stream(spark: SparkSession, topic_dir: str, discounts:
     """Stream-static join of drop-offs with the stored discount table, appended to ``table``."""
     require_table(spark, table)
     rides, _ = distinct_ride_stream(spark, topic_dir)
-    drops = rides.where(DROPOFF).select("message_id", "ride_id", "passenger_count", "meter_reading")
+    drops = rides.where(is_dropoff()).select("message_id", "ride_id", "passenger_count", "meter_reading")
     joined = join_discounts(drops, F.broadcast(discounts)).select(
         "message_id", "ride_id", "passenger_count", "meter_reading",
         (F.col("meter_reading") * F.col("discount")).alias("meter_after_discount"), "discount")
@@ -118,7 +118,7 @@ def run_multi_currency_stream(spark: SparkSession, topic_dir: str, rates: DataFr
                               available_now: bool = True) -> StreamingQuery:
     """Every drop-off fare in each target currency, appended to ``out_dir``."""
     rides, _ = distinct_ride_stream(spark, topic_dir)
-    drops = rides.where(DROPOFF).select("message_id", "ride_id", "meter_reading")
+    drops = rides.where(is_dropoff()).select("message_id", "ride_id", "meter_reading")
     conv = convert_currency(drops, F.lit("USD"), rates, targets).select(
         "message_id", "ride_id", "meter_reading",
         *[(F.col("meter_reading") * F.col(f"_rate_{t}")).alias(f"meter_reading_{t}") for t in targets])
