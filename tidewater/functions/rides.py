@@ -8,6 +8,8 @@ generation and needs no Python on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,20 +85,43 @@ def decode_ride_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rides, rejected
 
 
-def decoded_rides(messages: DataFrame, *columns: str, where: Column | None = None) -> DataFrame:
+def status_prefilter(statuses: Sequence[str]) -> Column:
+    """A cheap test on the raw payload that every message with one of ``statuses`` passes.
+
+    A JSON string that decodes to ``dropoff`` is written either with those
+    letters or with at least one backslash escape, so the test never drops a
+    wanted message; it only spares the JSON parse for most others.
+    """
+    text = F.col("payload").cast("string")
+    test = text.contains("\\")
+    for status in statuses:
+        test = test | text.contains(status)
+    return test
+
+
+def decoded_rides(messages: DataFrame, *columns: str, where: Column | None = None,
+                  statuses: Sequence[str] = ()) -> DataFrame:
     """Distinct messages decoded into ride points, undecodable ones skipped.
 
-    ``columns`` (``message_id`` is always kept) and ``where`` are applied
-    before redelivered copies are dropped.  Copies are identical, so this is
-    exact, and the de-duplication shuffle then carries only those columns of
-    only the wanted rows instead of whole payloads.
+    Each payload is parsed once, in a projection ahead of the
+    de-duplication aggregate.  ``where`` is evaluated there too but applied
+    after the aggregate, which the optimizer cannot push it below, so the
+    parse is never repeated inside a filter.  Copies are identical, so
+    de-duplicating after decoding is exact, and the shuffle carries only
+    ``columns`` (``message_id`` is always kept).  ``statuses`` adds an exact
+    raw-text pre-filter (see :func:`status_prefilter`) for jobs that keep
+    only those statuses.
     """
-    rides, _ = decode_ride_messages(messages)
-    if where is not None:
-        rides = rides.where(where)
-    if columns:
-        rides = rides.select("message_id", *[c for c in columns if c != "message_id"])
-    return dedupe_messages(rides)
+    if statuses:
+        messages = messages.where(status_prefilter(statuses))
+    tagged = _tag_payloads(messages)
+    fields = [typed_field(F.col("_obj"), name, kind).alias(name) for name, kind in RIDE_FIELDS]
+    decoded = tagged.select("message_id", "publish_time", F.col("_obj").isNotNull().alias("_ok"), *fields)
+    decoded = decoded.withColumn("event_time", iso_instant(F.col("timestamp")))
+    keep = [c for c in (columns or RIDE_COLUMNS) if c != "message_id"]
+    cond = F.col("_ok") if where is None else F.col("_ok") & F.coalesce(where, F.lit(False))
+    picked = decoded.select("message_id", *keep, cond.alias("_keep"))
+    return dedupe_messages(picked).where(F.col("_keep")).drop("_keep")
 
 
 def dropoffs(rides: DataFrame) -> DataFrame:

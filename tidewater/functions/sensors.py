@@ -69,13 +69,16 @@ def tag_sensor_lines(lines: DataFrame) -> DataFrame:
 def parsed_readings(lines: DataFrame, *columns: str) -> DataFrame:
     """Readings of distinct messages; redelivered copies and bad lines skipped.
 
-    Copies repeat the whole row, so parsing before de-duplication is exact and
-    lets the de-duplication shuffle carry only the needed columns.
+    Lines are parsed once, ahead of the de-duplication aggregate; the
+    "parsed" test is applied after it, so the optimizer cannot copy the
+    parsing into a filter below.  Copies repeat the whole row, so parsing
+    before de-duplication is exact and the shuffle carries only ``columns``.
     """
-    readings, _ = parse_sensor_lines(lines)
-    if columns:
-        readings = readings.select("message_id", *[c for c in columns if c != "message_id"])
-    return readings.dropDuplicates(["message_id"])
+    tagged = tag_sensor_lines(lines)
+    keep = [c for c in (columns or READING_COLUMNS) if c != "message_id"]
+    ok = F.col("_complete") & F.col("value").isNotNull()
+    picked = tagged.select("message_id", *keep, ok.alias("_ok"))
+    return picked.dropDuplicates(["message_id"]).where(F.col("_ok")).drop("_ok")
 
 
 def is_finite(value: Column) -> Column:

@@ -168,7 +168,7 @@ def ride_payment_join(spark: SparkSession, data_dir: str) -> DataFrame:
     payments is neither truncated nor handled by one task.
     """
     drops = rides(spark, data_dir, "ride_id", "meter_reading",
-                  where=is_dropoff() & F.col("ride_id").isNotNull())
+                  where=is_dropoff() & F.col("ride_id").isNotNull(), statuses=("dropoff",))
     pays = payments(spark, data_dir, "ride_id", "currency", "amount")
     return drops.join(pays, "ride_id", "inner").select(
         "ride_id", "message_id", "meter_reading", "payment_id", "currency", "amount")
@@ -177,7 +177,7 @@ def ride_payment_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def ride_payment_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ride, its drop-off fares and its payment ids side by side."""
     drops = rides(spark, data_dir, "ride_id", "meter_reading",
-                  where=is_dropoff() & F.col("ride_id").isNotNull())
+                  where=is_dropoff() & F.col("ride_id").isNotNull(), statuses=("dropoff",))
     pays = payments(spark, data_dir, "ride_id")
     return cogroup({"fares": drops, "payment_ids": pays}, "ride_id",
                    {"fares": "meter_reading", "payment_ids": "payment_id"})
@@ -190,7 +190,7 @@ def ride_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     absorbs a hot ride), then joined with a full outer join on ride id.
     """
     drops = rides(spark, data_dir, "ride_id", "meter_reading",
-                  where=is_dropoff() & F.col("ride_id").isNotNull())
+                  where=is_dropoff() & F.col("ride_id").isNotNull(), statuses=("dropoff",))
     fares = drops.groupBy("ride_id").agg(
         F.count(F.lit(1)).alias("n_dropoffs"), F.sum("meter_reading").alias("fare"))
     pays = payments_in_usd(spark, data_dir, "ride_id")

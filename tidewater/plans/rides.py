@@ -44,9 +44,14 @@ def ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RIDE_MESSAGES, "message_id", "publish_time", "payload")
 
 
-def rides(spark: SparkSession, data_dir: str, *columns: str, where: Column | None = None) -> DataFrame:
-    """Distinct, decodable ride points of the table, restricted to ``columns``."""
-    return decoded_rides(ride_messages(spark, data_dir), *columns, where=where)
+def rides(spark: SparkSession, data_dir: str, *columns: str, where: Column | None = None,
+          statuses: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct, decodable ride points of the table, restricted to ``columns``.
+
+    ``statuses`` lets a job that keeps only those statuses skip parsing most
+    other messages (an exact pre-filter on the raw payload).
+    """
+    return decoded_rides(ride_messages(spark, data_dir), *columns, where=where, statuses=statuses)
 
 
 # -- decoding -----------------------------------------------------------------
@@ -100,7 +105,7 @@ def revenue_per_window(dropoffs: DataFrame, seconds: int = 60) -> DataFrame:
 
 def taxi_revenue_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop-off fares and ride counts per one-minute window of message time."""
-    drops = rides(spark, data_dir, "publish_time", "meter_reading", where=is_dropoff())
+    drops = rides(spark, data_dir, "publish_time", "meter_reading", where=is_dropoff(), statuses=("dropoff",))
     return revenue_per_window(drops, 60).select("period_start", "total_cost", "total_rides")
 
 
@@ -126,7 +131,7 @@ def taxi_revenue_per_minute_converted(spark: SparkSession, data_dir: str,
     """Per-minute drop-off revenue in USD and in each target currency."""
     rates = read_table(spark, data_dir, EXCHANGE_RATES)
     require_rates(rates, "USD", targets)
-    drops = rides(spark, data_dir, "publish_time", "meter_reading", where=is_dropoff())
+    drops = rides(spark, data_dir, "publish_time", "meter_reading", where=is_dropoff(), statuses=("dropoff",))
     per_min = revenue_per_window(drops, 60).withColumnRenamed("total_cost", "total_cost_usd")
     conv = convert_currency(per_min, F.lit("USD"), rates, targets)
     return conv.select("period_start", "total_rides", "total_cost_usd",
@@ -148,7 +153,7 @@ def join_discounts(drops: DataFrame, discounts: DataFrame) -> DataFrame:
 
 def taxi_discounted_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop-offs with the passenger-count discount applied to the fare."""
-    drops = rides(spark, data_dir, "ride_id", "passenger_count", "meter_reading", where=is_dropoff())
+    drops = rides(spark, data_dir, "ride_id", "passenger_count", "meter_reading", where=is_dropoff(), statuses=("dropoff",))
     joined = join_discounts(drops, discount_table(spark, data_dir))
     return joined.select("message_id", "ride_id", "passenger_count", "meter_reading",
                          (F.col("meter_reading") * F.col("discount")).alias("meter_after_discount"),
@@ -157,7 +162,7 @@ def taxi_discounted_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discounted_revenue_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute drop-off fares before and after the passenger-count discount."""
-    drops = rides(spark, data_dir, "publish_time", "passenger_count", "meter_reading", where=is_dropoff())
+    drops = rides(spark, data_dir, "publish_time", "passenger_count", "meter_reading", where=is_dropoff(), statuses=("dropoff",))
     joined = join_discounts(drops, discount_table(spark, data_dir))
     return (joined.withColumn("period_start", window_start(F.col("publish_time"), 60))
             .groupBy("period_start")
@@ -171,7 +176,7 @@ def taxi_fares_multi_currency(spark: SparkSession, data_dir: str,
     """Every drop-off fare in USD and in each target currency."""
     rates = read_table(spark, data_dir, EXCHANGE_RATES)
     require_rates(rates, "USD", targets)
-    drops = rides(spark, data_dir, "ride_id", "meter_reading", where=is_dropoff())
+    drops = rides(spark, data_dir, "ride_id", "meter_reading", where=is_dropoff(), statuses=("dropoff",))
     conv = convert_currency(drops, F.lit("USD"), rates, targets)
     return conv.select("message_id", "ride_id", "meter_reading",
                        *[(F.col("meter_reading") * F.col(f"_rate_{t}")).alias(f"meter_reading_{t}") for t in targets])
@@ -180,7 +185,7 @@ def taxi_fares_multi_currency(spark: SparkSession, data_dir: str,
 # -- per-key aggregates -------------------------------------------------------
 
 def fare_total_per_passenger_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    drops = rides(spark, data_dir, "passenger_count", "meter_reading", where=is_dropoff())
+    drops = rides(spark, data_dir, "passenger_count", "meter_reading", where=is_dropoff(), statuses=("dropoff",))
     return drops.groupBy("passenger_count").agg(
         F.sum("meter_reading").alias("total_fare"),
         F.count(F.lit(1)).alias("n_dropoffs"),
@@ -222,14 +227,16 @@ def ride_point_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_fares_per_passenger_count(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     drops = rides(spark, data_dir, "passenger_count", "meter_reading",
-                  where=is_dropoff() & F.col("meter_reading").isNotNull())
+                  where=is_dropoff() & F.col("meter_reading").isNotNull(),
+                  statuses=("dropoff",))
     return top_values_per_group(drops, ["passenger_count"], "meter_reading", n,
                                 out="top_fares", tiebreak=["message_id"])
 
 
 def top_fares_global(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     drops = rides(spark, data_dir, "ride_id", "meter_reading",
-                  where=is_dropoff() & F.col("meter_reading").isNotNull())
+                  where=is_dropoff() & F.col("meter_reading").isNotNull(),
+                  statuses=("dropoff",))
     top = top_global(drops, [F.col("meter_reading").desc(), F.col("message_id").asc()], n)
     return top.select("rank", "message_id", "ride_id", "meter_reading")
 
@@ -270,7 +277,8 @@ def approx_distinct_rides_per_minute(spark: SparkSession, data_dir: str, rsd: fl
 def approx_fare_quantiles_per_hour(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Median and 95th percentile of drop-off fares per hour from mergeable quantile sketches."""
     drops = rides(spark, data_dir, "publish_time", "meter_reading",
-                  where=is_dropoff() & F.col("meter_reading").isNotNull())
+                  where=is_dropoff() & F.col("meter_reading").isNotNull(),
+                  statuses=("dropoff",))
     q = F.percentile_approx("meter_reading", [0.5, 0.95], accuracy)
     return (drops.withColumn("hour_start", window_start(F.col("publish_time"), 3600))
             .groupBy("hour_start")
@@ -283,7 +291,7 @@ def approx_fare_quantiles_per_hour(spark: SparkSession, data_dir: str, accuracy:
 def ride_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = RIDE_GAP_SECONDS) -> DataFrame:
     """Pickup and drop-off messages of a ride grouped into one-hour-gap sessions."""
     ends = rides(spark, data_dir, "ride_id", "publish_time", "ride_status",
-                 where=F.col("ride_status").isin("pickup", "dropoff"))
+                 where=F.col("ride_status").isin("pickup", "dropoff"), statuses=("pickup", "dropoff"))
     sess = sessionize(ends, ["ride_id"], "publish_time", gap_seconds, tiebreak=["message_id"])
     return sess.groupBy("ride_id", "session_start").agg(
         (F.max("publish_time") + F.make_dt_interval(secs=F.lit(gap_seconds))).alias("session_end"),
