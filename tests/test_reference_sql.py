@@ -44,6 +44,7 @@ JOBS = {
     "sensor_readings_per_window": sensors.sensor_readings_per_window,
     "sensor_factory_daily_summary": sensors.sensor_factory_daily_summary,
     "sensor_mean_mergeable": sensors.sensor_mean_mergeable,
+    "sensor_mean_user_combine": sensors.sensor_mean_user_combine,
     "sensor_top_readings_per_machine": sensors.sensor_top_readings_per_machine,
     "sensor_partition_by_factory": sensors.sensor_partition_by_factory,
     "sensor_tagged_outputs": sensors.sensor_tagged_outputs,

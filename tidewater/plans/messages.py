@@ -26,36 +26,46 @@ def relay_records(messages: DataFrame) -> DataFrame:
     return messages.select(F.lit(b"").cast("binary").alias("key"), F.col("payload").alias("value"))
 
 
-def decode_relay_values(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decode relayed values holding Python-style literals of ride positions.
+def tag_relay_values(records: DataFrame, *keep: str) -> DataFrame:
+    """Every relayed record with its decoded position fields and an ``error`` (null when it decodes).
 
     Values are JSON texts.  A JSON object is also a Python literal unless it
     holds ``true``, ``false`` or ``null``, which Python spells differently, so
     such values are rejected.  A value decodes when it is a mapping with
     numeric ``latitude`` and ``longitude`` and an integer ``passenger_count``.
-    Returns ``(positions, rejected)``; ``rejected`` has the raw value and an
-    error text.
     """
     text = F.col("value").cast("string")
     obj = F.when(F.is_valid_utf8(text), parse_json_object(text))
-    shape = F.schema_of_variant(obj)
+    parsed = records.select(*keep, "value", obj.alias("_obj"))
+    shape = F.schema_of_variant(F.col("_obj"))
     non_python = shape.rlike(r"(^|[<:, ])(BOOLEAN|VOID)([>, ]|$)")
-    lat = typed_field(obj, "latitude", "double")
-    lon = typed_field(obj, "longitude", "double")
-    pax = typed_field(obj, "passenger_count", "bigint")
-    error = (F.when(obj.isNull(), F.lit("value is not a literal mapping"))
+    lat = typed_field(F.col("_obj"), "latitude", "double")
+    lon = typed_field(F.col("_obj"), "longitude", "double")
+    pax = typed_field(F.col("_obj"), "passenger_count", "bigint")
+    error = (F.when(F.col("_obj").isNull(), F.lit("value is not a literal mapping"))
              .when(non_python, F.lit("value holds true, false or null, which are not Python literals"))
              .when(lat.isNull() | lon.isNull(), F.lit("latitude or longitude is not a number"))
              .when(pax.isNull(), F.lit("passenger_count is not an integer")))
-    tagged = records.select("value", lat.alias("latitude"), lon.alias("longitude"),
-                            pax.alias("passenger_count"), error.alias("error"))
+    return parsed.select(*keep, "value", lat.alias("latitude"), lon.alias("longitude"),
+                         pax.alias("passenger_count"), error.alias("error"))
+
+
+def decode_relay_values(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split relayed records into ``(positions, rejected)``; see :func:`tag_relay_values`."""
+    tagged = tag_relay_values(records)
     positions = tagged.where(F.col("error").isNull()).select("latitude", "longitude", "passenger_count")
     rejected = tagged.where(F.col("error").isNotNull()).select("value", "error")
     return positions, rejected
 
 
 def taxi_message_relay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positions decoded from every distinct ride message after the relay (batch form)."""
-    msgs = dedupe_messages(read_table(spark, data_dir, RIDE_MESSAGES, "message_id", "payload"))
-    positions, _ = decode_relay_values(relay_records(msgs))
-    return positions
+    """Positions decoded from every distinct ride message after the relay (batch form).
+
+    Values are decoded once before the copies are collapsed; the "decoded"
+    test is applied after the de-duplication aggregate.
+    """
+    msgs = read_table(spark, data_dir, RIDE_MESSAGES, "message_id", "payload")
+    records = msgs.select("message_id", F.lit(b"").cast("binary").alias("key"), F.col("payload").alias("value"))
+    tagged = tag_relay_values(records, "message_id").select(
+        "message_id", "latitude", "longitude", "passenger_count", F.col("error").isNull().alias("_ok"))
+    return dedupe_messages(tagged).where(F.col("_ok")).select("latitude", "longitude", "passenger_count")

@@ -362,6 +362,10 @@ UNION ALL
 SELECT NULL AS factory_code, count(*) AS n_readings, avg(value) AS mean_value FROM good
 """
 
+SENSOR_MEAN_USER_COMBINE = _READINGS + """
+SELECT factory_code, avg(value) AS mean_value FROM readings WHERE isfinite(value) AND value >= 10 GROUP BY 1
+"""
+
 SENSOR_TOP_READINGS_PER_MACHINE = _READINGS + """
 , ranked AS (
   SELECT factory_code, machine_id, value,
@@ -511,6 +515,7 @@ REFERENCE_SQL = {
     "sensor_readings_per_window": SENSOR_READINGS_PER_WINDOW,
     "sensor_factory_daily_summary": SENSOR_FACTORY_DAILY_SUMMARY,
     "sensor_mean_mergeable": SENSOR_MEAN_MERGEABLE,
+    "sensor_mean_user_combine": SENSOR_MEAN_USER_COMBINE,
     "sensor_top_readings_per_machine": SENSOR_TOP_READINGS_PER_MACHINE,
     "sensor_partition_by_factory": SENSOR_PARTITION_BY_FACTORY,
     "sensor_tagged_outputs": SENSOR_TAGGED_OUTPUTS,

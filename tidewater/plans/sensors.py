@@ -269,3 +269,19 @@ def sensor_tagged_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_tagged(tagged: DataFrame, out_dir: str) -> None:
     """Deliver one folder per tag plus the main output in a single pass."""
     tagged.write.mode("errorifexists").partitionBy("tag").parquet(out_dir)
+
+
+def sensor_mean_user_combine(spark: SparkSession, data_dir: str, threshold: float = BAD_THRESHOLD) -> DataFrame:
+    """Mean of good finite readings per factory through a user-written mergeable aggregate.
+
+    The mean is given as create/add/merge/extract functions
+    (:data:`tidewater.operators.aggregates.MEAN`); each task folds its rows
+    into one ``(sum, count)`` accumulator per factory and only accumulators
+    are shuffled, so no task loads a whole factory's readings.
+    """
+    from tidewater.operators.aggregates import MEAN, mergeable_aggregate
+
+    parsed = readings(spark, data_dir, "factory_code", "value")
+    v = F.col("value")
+    good = parsed.where(is_finite(v) & (v >= threshold)).select("factory_code", "value")
+    return mergeable_aggregate(good, "value", ["factory_code"], MEAN, out="mean_value")
