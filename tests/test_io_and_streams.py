@@ -128,3 +128,40 @@ def test_plans_prune_and_stay_in_the_jvm(spark, sf001):
         assert "Python" not in plan and "ArrowEval" not in plan
     plan = rides.taxi_discounted_fares(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_ride_pairs_stream_equals_batch_for_in_order_arrival(spark, sf001, scratch):
+    root = f"{scratch}/ordered_topic"
+    df = spark.read.parquet(f"{sf001}/ride_messages.parquet")
+    cuts = df.selectExpr("percentile_approx(unix_micros(publish_time), array(0.25, 0.5, 0.75))").first()[0]
+    edges = [None, *cuts, None]
+    for lo, hi in zip(edges, edges[1:]):
+        part = df
+        if lo is not None:
+            part = part.where(F.unix_micros("publish_time") >= lo)
+        if hi is not None:
+            part = part.where(F.unix_micros("publish_time") < hi)
+        part.coalesce(1).write.mode("append").parquet(f"{root}/ride_messages.parquet")
+    jobs.run_ride_pairs_stream(spark, root, f"{scratch}/pairs", f"{scratch}/incomplete",
+                               f"{scratch}/ck_pairs", max_files=1).awaitTermination()
+    got = spark.read.parquet(f"{scratch}/pairs").drop("batch_id")
+    expected = rides.taxi_ride_pairs(spark, sf001)
+    assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
+    flushed = spark.read.parquet(f"{scratch}/incomplete").drop("batch_id")
+    assert flushed.select("message_id").exceptAll(rides.incomplete_panes(spark, sf001).select("message_id")).count() == 0
+
+
+def test_discount_and_currency_streams(spark, sf001, scratch):
+    root = f"{scratch}/topics2"
+    _topic(spark, sf001, root, "ride_messages")
+    discounts = spark.read.parquet(f"{sf001}/fare_discounts.parquet")
+    spark.sql("CREATE TABLE fares_t (message_id bigint, ride_id string, passenger_count bigint, meter_reading double, "
+              "meter_after_discount double, discount double) USING parquet")
+    jobs.run_discounted_fares_stream(spark, root, discounts, "fares_t", f"{scratch}/ck_fares").awaitTermination()
+    expected = rides.taxi_discounted_fares(spark, sf001)
+    assert spark.table("fares_t").exceptAll(expected).count() == 0 and spark.table("fares_t").count() == expected.count()
+    rates = spark.read.parquet(f"{sf001}/exchange_rates.parquet")
+    jobs.run_multi_currency_stream(spark, root, rates, f"{scratch}/fares_fx", f"{scratch}/ck_fx").awaitTermination()
+    got = spark.read.parquet(f"{scratch}/fares_fx")
+    expected = rides.taxi_fares_multi_currency(spark, sf001)
+    assert got.count() == expected.count() and got.exceptAll(expected).count() == 0

@@ -195,3 +195,12 @@ def test_sensor_fixture(spark):
     routed, obs = R.observe_counts(routed, "q", bad=F.col("route") == "bad", negative=F.col("value") < 0)
     routed.count()
     assert obs.get == {"bad": 2, "negative": 1}
+
+
+def test_deduplicated_frames_compose_with_set_operations(spark, sf001):
+    from tidewater.functions.rides import dedupe_messages
+
+    raw = spark.read.parquet(f"{sf001}/ride_messages.parquet")
+    once = dedupe_messages(raw)
+    assert once.count() == raw.select("message_id").distinct().count()
+    assert once.exceptAll(once).count() == 0

@@ -48,8 +48,16 @@ def dedupe_messages(messages: DataFrame, key: str = "message_id") -> DataFrame:
 
     Redelivered copies repeat the whole row, so keeping any one row per id is
     exact.  The shuffle is hash-partitioned on a unique id and cannot skew.
+    A batch frame is grouped by the id with ``first`` of every other column
+    (a partial aggregate before the shuffle drops copies that share a task);
+    a stream uses ``dropDuplicates``, which keeps the seen ids in state.
     """
-    return messages.dropDuplicates([key])
+    if messages.isStreaming:
+        return messages.dropDuplicates([key])
+    others = [c for c in messages.columns if c != key]
+    if not others:
+        return messages.select(key).distinct()
+    return messages.groupBy(key).agg(*[F.first(c).alias(c) for c in others]).select(*messages.columns)
 
 
 def _tag_payloads(messages: DataFrame) -> DataFrame:

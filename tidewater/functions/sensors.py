@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions.rides import dedupe_messages
+
 READING_COLUMNS = [
     "message_id", "publish_time", "source_timestamp", "factory_code", "machine_id",
     "variable_name", "value",
@@ -78,7 +80,7 @@ def parsed_readings(lines: DataFrame, *columns: str) -> DataFrame:
     keep = [c for c in (columns or READING_COLUMNS) if c != "message_id"]
     ok = F.col("_complete") & F.col("value").isNotNull()
     picked = tagged.select("message_id", *keep, ok.alias("_ok"))
-    return picked.dropDuplicates(["message_id"]).where(F.col("_ok")).drop("_ok")
+    return dedupe_messages(picked).where(F.col("_ok")).drop("_ok")
 
 
 def is_finite(value: Column) -> Column:

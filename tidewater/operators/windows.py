@@ -104,14 +104,12 @@ def sessionize(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float,
         .select(*bucket_cols, "_first_starts", "_carried_us", "_prev_rows")
     )
 
-    # Null-safe on the key columns: a null key is a group of its own.
-    renamed = buckets.select(*[F.col(c).alias(f"_b{i}") for i, c in enumerate(bucket_cols)],
-                             "_first_starts", "_carried_us", "_prev_rows")
-    cond = None
-    for i, c in enumerate(bucket_cols):
-        eq = rows[c].eqNullSafe(renamed[f"_b{i}"])
-        cond = eq if cond is None else cond & eq
-    joined = rows.join(renamed, cond, "inner").drop(*[f"_b{i}" for i in range(len(bucket_cols))])
+    # Join on a struct of the key and bucket: the struct is never null and
+    # null fields compare equal, so a null key is a group of its own.
+    link = F.struct(*[F.col(c) for c in bucket_cols]).alias("_link")
+    summary = buckets.select(link, "_first_starts", "_carried_us", "_prev_rows")
+    joined = rows.withColumn("_link", F.struct(*[F.col(c) for c in bucket_cols])).join(
+        summary, "_link", "inner").drop("_link")
     upto_row = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     true_start = F.col("_inner_start") | ((F.col("_rn") == 1) & F.col("_first_starts"))
     joined = (

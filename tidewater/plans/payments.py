@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.rides import dedupe_messages
 from tidewater.operators.joins import bounded_broadcast, cogroup, convert_currency
 from tidewater.operators.windows import utc_day
 from tidewater.plans.rides import is_dropoff, rides
@@ -22,7 +23,7 @@ def payments(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Distinct payments (exact repeats share a payment id), restricted to ``columns``."""
     cols = ["payment_id", *[c for c in columns if c != "payment_id"]] if columns else []
     df = read_table(spark, data_dir, PAYMENTS, *cols)
-    return df.dropDuplicates(["payment_id"])
+    return dedupe_messages(df, "payment_id")
 
 
 def exact_mean(value: str) -> F.Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.json_fields import parse_json_object, typed_field
 from tidewater.functions.rides import (
-    RIDE_COLUMNS, decode_ride_messages, decoded_rides, iso_instant,
+    RIDE_COLUMNS, decode_ride_messages, decoded_rides, dedupe_messages, iso_instant,
 )
 from tidewater.operators.aggregates import (
     ordered_concat, sorted_list, top_global, top_n_per_group, top_values_per_group,
@@ -64,7 +64,7 @@ def ride_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def ride_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dead-letter output of decoding: ``message_id, payload, error`` per distinct message."""
     _, rejected = decode_ride_messages(ride_messages(spark, data_dir))
-    return rejected.dropDuplicates(["message_id"])
+    return dedupe_messages(rejected)
 
 
 def ride_message_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from tidewater.functions.sensors import (
     READING_COLUMNS, encode_sensor_line, is_bad, is_finite, iso_millis, parse_sensor_lines,
     parsed_readings, tag_sensor_lines,
 )
+from tidewater.functions.rides import dedupe_messages
 from tidewater.operators.aggregates import top_values_per_group
 from tidewater.operators.routing import tagged_rows, threshold_route, trailing_number
 from tidewater.operators.windows import sessionize, tumbling, utc_day, window_start
@@ -42,7 +43,7 @@ def sensor_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dead-letter output: ``message_id, line, error`` of lines that do not parse."""
     _, rejected = parse_sensor_lines(sensor_lines(spark, data_dir))
-    return rejected.dropDuplicates(["message_id"])
+    return dedupe_messages(rejected)
 
 
 # -- monitor ------------------------------------------------------------------

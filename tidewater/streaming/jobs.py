@@ -148,6 +148,31 @@ def run_relay(spark: SparkSession, topic_dir: str, relay_dir: str, out_dir: str,
     return [q1, q2, q3]
 
 
+def run_ride_pairs_stream(spark: SparkSession, topic_dir: str, pairs_dir: str, incomplete_dir: str,
+                          checkpoint: str, gap_seconds: int = 3600, lateness: str = "15 minutes",
+                          available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
+    """Pickup/drop-off pairs of two-message panes, with incomplete panes as a side output.
+
+    Both outputs are written by one ``foreachBatch`` so the per-ride state is
+    kept once; each micro-batch's rows go to ``<dir>/batch_id=<n>``, replaced
+    as a whole if the batch is retried, so the outputs are exactly-once.
+    """
+    from tidewater.streaming.panes import split_panes, stream_panes
+
+    rides, _ = distinct_ride_stream(spark, topic_dir, max_files)
+    kept = rides.where(~F.col("ride_status").eqNullSafe("enroute"))
+    panes = stream_panes(kept, gap_seconds, lateness)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        pairs, incomplete = split_panes(batch.persist())
+        pairs.write.mode("overwrite").parquet(f"{pairs_dir}/batch_id={batch_id}")
+        incomplete.write.mode("overwrite").parquet(f"{incomplete_dir}/batch_id={batch_id}")
+        batch.unpersist()
+
+    writer = panes.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).start()
+
+
 # -- sensors ----------------------------------------------------------------------
 
 MONITOR_DDL = "factory_code string, window_start timestamp, window_end timestamp, mean double, timestamp string"

@@ -1,0 +1,110 @@
+"""Count-triggered panes of gap sessions on a stream.
+
+Per ride, messages form sessions closed by a gap; inside a session every two
+messages make a pane that is emitted at once (a count trigger that discards
+what it fired).  A session's trailing single message is emitted as an
+incomplete pane when the watermark passes its last message plus the gap.
+
+The state per ride is small and fixed: the current session's start, its last
+time, the next pane number and at most one buffered message.  It is kept by
+``applyInPandasWithState`` with an event-time timeout, so a ride that holds a
+third of all messages still costs one state row; its messages are processed
+in micro-batch order by the task that owns the ride's state partition.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from typing import Any
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tidewater.session import ship_package
+
+PANE_SCHEMA = ("ride_id string, session_start timestamp, pane_no bigint, pickup string, dropoff string, "
+               "complete boolean, message_id bigint")
+STATE_SCHEMA = ("session_start_us long, last_us long, pane_no long, has_pending boolean, "
+                "pending_id long, pending_us long, pending_status string, pending_text string")
+
+
+def _pane(key, start_us, pane_no, rows, complete):
+    pickup = dropoff = None
+    for _, _, status, text in rows:
+        if status == "pickup":
+            pickup = text
+        elif status == "dropoff":
+            dropoff = text
+    return {"ride_id": key, "session_start": pd.Timestamp(start_us, unit="us", tz="UTC"), "pane_no": pane_no,
+            "pickup": pickup, "dropoff": dropoff, "complete": complete,
+            "message_id": None if complete else rows[0][0]}
+
+
+def pane_function(gap_us: int):
+    """The stateful function for ``applyInPandasWithState``."""
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        ride = key[0]
+        out: list[dict[str, Any]] = []
+        if state.hasTimedOut:
+            start_us, _, pane_no, has_pending, pid, pus, pst, ptext = state.get
+            if has_pending:
+                out.append(_pane(ride, start_us, pane_no, [(pid, pus, pst, ptext)], False))
+            state.remove()
+        else:
+            if state.exists:
+                start_us, last_us, pane_no, has_pending, pid, pus, pst, ptext = state.get
+                pending = (pid, pus, pst, ptext) if has_pending else None
+            else:
+                start_us = last_us = pane_no = None
+                pending = None
+            rows = pd.concat(list(batches), ignore_index=True)
+            rows = rows.sort_values(["_us", "message_id"], kind="stable")
+            for mid, us, status, text in zip(rows["message_id"], rows["_us"], rows["ride_status"], rows["timestamp"]):
+                us = int(us)
+                if last_us is None or us - last_us >= gap_us:
+                    if pending is not None:
+                        out.append(_pane(ride, start_us, pane_no, [pending], False))
+                    start_us, pane_no, pending = us, 0, None
+                last_us = max(last_us, us) if last_us is not None else us
+                item = (int(mid), us, status, text)
+                if pending is None:
+                    pending = item
+                else:
+                    out.append(_pane(ride, start_us, pane_no, [pending, item], True))
+                    pane_no, pending = pane_no + 1, None
+            state.update((start_us, last_us, pane_no, pending is not None,
+                          pending[0] if pending else None, pending[1] if pending else None,
+                          pending[2] if pending else None, pending[3] if pending else None))
+            # A session whose gap already lies behind the watermark closes at the next batch.
+            state.setTimeoutTimestamp(max((last_us + gap_us) // 1000, state.getCurrentWatermarkMs() + 1))
+        yield pd.DataFrame(out, columns=[c.split(" ")[0] for c in PANE_SCHEMA.split(", ")])
+
+    return step
+
+
+def stream_panes(kept: DataFrame, gap_seconds: int = 3600, lateness: str = "15 minutes") -> DataFrame:
+    """Panes of two messages per ride session from a stream of kept ride points.
+
+    ``kept`` has ``message_id, publish_time, ride_id, ride_status, timestamp``
+    (en-route points already removed).  ``lateness`` is the watermark delay
+    after which a session with a single buffered message is closed.
+    """
+    ship_package(kept.sparkSession)
+    gap_us = gap_seconds * 1_000_000
+    return (kept.withWatermark("publish_time", lateness)
+            .select("message_id", "publish_time", "ride_id", "ride_status", "timestamp",
+                    F.unix_micros("publish_time").alias("_us"))
+            .groupBy("ride_id")
+            .applyInPandasWithState(pane_function(gap_us), PANE_SCHEMA, STATE_SCHEMA, "append",
+                                    GroupStateTimeout.EventTimeTimeout))
+
+
+def split_panes(panes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(pairs, incomplete)`` of a pane frame, batch or micro-batch."""
+    pairs = panes.where(F.col("complete")).select("ride_id", "session_start", "pane_no", "pickup", "dropoff")
+    incomplete = panes.where(~F.col("complete")).select("ride_id", "session_start", "pane_no", "message_id",
+                                                         "pickup", "dropoff")
+    return pairs, incomplete
