@@ -46,18 +46,19 @@ def iso_instant(text: Column) -> Column:
 def dedupe_messages(messages: DataFrame, key: str = "message_id") -> DataFrame:
     """Keep one copy of each redelivered message.
 
-    Redelivered copies repeat the whole row, so keeping any one row per id is
-    exact.  The shuffle is hash-partitioned on a unique id and cannot skew.
-    A batch frame is grouped by the id with ``first`` of every other column
-    (a partial aggregate before the shuffle drops copies that share a task);
-    a stream uses ``dropDuplicates``, which keeps the seen ids in state.
+    Redelivered copies repeat the whole row, and every column here is a
+    function of the message, so any one row per id is exact.  A batch frame
+    is grouped by the id keeping ``max`` of each other column (all copies
+    agree; a hash aggregate combined map-side, so copies in one task never
+    reach the shuffle, and the shuffle on a unique id cannot skew).  A stream
+    uses ``dropDuplicates`` on the id, which keeps the seen ids in state.
     """
     if messages.isStreaming:
         return messages.dropDuplicates([key])
     others = [c for c in messages.columns if c != key]
     if not others:
         return messages.select(key).distinct()
-    return messages.groupBy(key).agg(*[F.first(c).alias(c) for c in others]).select(*messages.columns)
+    return messages.groupBy(key).agg(*[F.max(c).alias(c) for c in others]).select(*messages.columns)
 
 
 def _tag_payloads(messages: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import materialize
+
 MICROS = 1_000_000
 
 
@@ -50,7 +52,8 @@ def utc_day(ts: Column) -> Column:
 
 def sessionize(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float,
                tiebreak: Sequence[str] = (), bucket_seconds: int = 60,
-               start_col: str = "session_start", seq_col: str = "session_seq") -> DataFrame:
+               start_col: str = "session_start", seq_col: str = "session_seq",
+               reuse_input: bool = True) -> DataFrame:
     """Give each row its gap session and its 1-based position in the session.
 
     Per key, rows are ordered by ``(ts, *tiebreak)``; a row starts a new
@@ -62,12 +65,18 @@ def sessionize(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float,
     ``(key, bucket_seconds bucket)``; a per-bucket summary (first and last
     time, row count, last session start) is scanned per key to carry
     sessions across buckets, and joined back on ``(key, bucket)``.
+
+    Both the rows and their summary are built from the input, so with
+    ``reuse_input`` the input is written once to the shared checkpoint folder
+    (:func:`tidewater.session.materialize`) instead of being computed twice.
     """
     keys = list(keys)
     gap = int(round(gap_seconds * MICROS))
     order = [F.col(ts), *[F.col(c) for c in tiebreak]]
     bucket_cols = [*keys, "_bucket"]
 
+    if reuse_input:
+        df = materialize(df)
     rows = df.withColumn("_us", F.unix_micros(F.col(ts))).withColumn(
         "_bucket", F.floor(F.col("_us") / (bucket_seconds * MICROS)).cast("bigint"))
     in_bucket = Window.partitionBy(*bucket_cols).orderBy(*order)

@@ -43,6 +43,23 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
     return root.rstrip("/")
 
 
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used where a plan reads the same expensive input in two branches (for
+    example rows and their per-bucket summary); it also cuts the lineage, so a
+    lost executor does not force recomputing the input.  Without a configured
+    checkpoint folder the frame is returned as it is and recomputed instead.
+    """
+    spark = df.sparkSession
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if not root or df.isStreaming:
+        return df
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
