@@ -475,6 +475,24 @@ WHERE format = 'json' AND json_valid(line) AND json_type(line) = 'OBJECT'
   AND coalesce(json_type(line, '$.lastname'), 'NULL') IN ('NULL', 'VARCHAR')
 """
 
+PERSON_FILE_QUALITY = _CSV + """
+, js AS (
+  SELECT line_id, file_name, json_extract_string(line, '$.ssn') AS ssn
+  FROM person_lines
+  WHERE format = 'json' AND json_valid(line) AND json_type(line) = 'OBJECT'
+    AND json_type(line, '$.ssn') = 'VARCHAR' AND json_type(line, '$.firstname') = 'VARCHAR'
+    AND coalesce(json_type(line, '$.lastname'), 'NULL') IN ('NULL', 'VARCHAR')),
+ok AS (SELECT line_id, file_name, ssn FROM valid UNION ALL SELECT line_id, file_name, ssn FROM js),
+per_file AS (SELECT file_name, min(format) AS format, count(*) AS n_lines,
+                    count(*) FILTER (WHERE format = 'csv' AND (line_no = 1 OR line = '')) AS n_skipped
+             FROM person_lines GROUP BY file_name)
+SELECT p.file_name, p.format, p.n_lines, coalesce(o.n_valid, 0) AS n_valid,
+       p.n_lines - coalesce(o.n_valid, 0) - p.n_skipped AS n_rejected, p.n_skipped,
+       coalesce(o.n_distinct_ssn, 0) AS n_distinct_ssn
+FROM per_file p LEFT JOIN (SELECT file_name, count(*) AS n_valid, count(DISTINCT ssn) AS n_distinct_ssn
+                           FROM ok GROUP BY file_name) o ON p.file_name = o.file_name
+"""
+
 LOAD_DISCOUNT_TABLE = """
 SELECT passenger, discount FROM fare_discounts
 """
@@ -528,6 +546,7 @@ REFERENCE_SQL = {
     "file_titles_concat": FILE_TITLES_CONCAT,
     "person_json_validate": PERSON_JSON_VALIDATE,
     "person_csv_validate": PERSON_CSV_VALIDATE,
+    "person_file_quality": PERSON_FILE_QUALITY,
     "convert_and_tokenize": CONVERT_AND_TOKENIZE,
     "load_discount_table": LOAD_DISCOUNT_TABLE,
 }
