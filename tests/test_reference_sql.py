@@ -65,6 +65,11 @@ def test_every_statement_has_a_job():
     assert set(REFERENCE_SQL) - staged == set(JOBS)
 
 
+def test_sql_form_of_revenue(spark, sf001):
+    got = rides.taxi_revenue_per_minute_sql(spark, sf001).collect()
+    assert not diff(got, duckdb_rows(sf001, REFERENCE_SQL["taxi_revenue_per_minute"]))
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 def test_matches_reference(spark, request, name, folder):
