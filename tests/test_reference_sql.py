@@ -61,8 +61,7 @@ JOBS = {
 
 
 def test_every_statement_has_a_job():
-    staged = {"convert_and_tokenize", "sensor_readings_to_table"}
-    assert set(REFERENCE_SQL) - staged == set(JOBS)
+    assert set(REFERENCE_SQL) == set(JOBS)
 
 
 def test_sql_form_of_revenue(spark, sf001):

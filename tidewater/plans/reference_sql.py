@@ -464,17 +464,6 @@ PERSON_CSV_VALIDATE = _CSV + """
 SELECT line_id, ssn, firstname, lastname FROM valid
 """
 
-CONVERT_AND_TOKENIZE = _CSV + """
-SELECT ssn, firstname, lastname FROM valid
-UNION ALL
-SELECT json_extract_string(line, '$.ssn'), json_extract_string(line, '$.firstname'),
-       json_extract_string(line, '$.lastname')
-FROM person_lines
-WHERE format = 'json' AND json_valid(line) AND json_type(line) = 'OBJECT'
-  AND json_type(line, '$.ssn') = 'VARCHAR' AND json_type(line, '$.firstname') = 'VARCHAR'
-  AND coalesce(json_type(line, '$.lastname'), 'NULL') IN ('NULL', 'VARCHAR')
-"""
-
 PERSON_FILE_QUALITY = _CSV + """
 , js AS (
   SELECT line_id, file_name, json_extract_string(line, '$.ssn') AS ssn
@@ -537,7 +526,6 @@ REFERENCE_SQL = {
     "sensor_top_readings_per_machine": SENSOR_TOP_READINGS_PER_MACHINE,
     "sensor_partition_by_factory": SENSOR_PARTITION_BY_FACTORY,
     "sensor_tagged_outputs": SENSOR_TAGGED_OUTPUTS,
-    "sensor_readings_to_table": SENSOR_LINE_PARSE,
     "machine_activity_sessions": MACHINE_ACTIVITY_SESSIONS,
     "word_count": WORD_COUNT,
     "word_count_stream": WORD_COUNT_STREAM,
@@ -547,6 +535,5 @@ REFERENCE_SQL = {
     "person_json_validate": PERSON_JSON_VALIDATE,
     "person_csv_validate": PERSON_CSV_VALIDATE,
     "person_file_quality": PERSON_FILE_QUALITY,
-    "convert_and_tokenize": CONVERT_AND_TOKENIZE,
     "load_discount_table": LOAD_DISCOUNT_TABLE,
 }
