@@ -165,3 +165,28 @@ def test_discount_and_currency_streams(spark, sf001, scratch):
     got = spark.read.parquet(f"{scratch}/fares_fx")
     expected = rides.taxi_fares_multi_currency(spark, sf001)
     assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
+
+
+def test_session_and_sql_streams(spark, sf001, scratch):
+    root = f"{scratch}/ordered_topic2"
+    df = spark.read.parquet(f"{sf001}/ride_messages.parquet")
+    cuts = df.selectExpr("percentile_approx(unix_micros(publish_time), array(0.25, 0.5, 0.75))").first()[0]
+    edges = [None, *cuts, None]
+    for lo, hi in zip(edges, edges[1:]):
+        part = df
+        if lo is not None:
+            part = part.where(F.unix_micros("publish_time") >= lo)
+        if hi is not None:
+            part = part.where(F.unix_micros("publish_time") < hi)
+        part.coalesce(1).write.mode("append").parquet(f"{root}/ride_messages.parquet")
+    jobs.run_ride_sessions_stream(spark, root, f"{scratch}/sessions", f"{scratch}/ck_sessions",
+                                  lateness="20 minutes", max_files=1).awaitTermination()
+    got = spark.read.parquet(f"{scratch}/sessions")
+    expected = rides.ride_sessions(spark, sf001)
+    assert got.exceptAll(expected).count() == 0 and got.count() >= 0.9 * expected.count()
+
+    jobs.create_changelog_table(spark, "rev_sql_t", jobs.REVENUE_DDL)
+    jobs.run_revenue_sql_stream(spark, root, "rev_sql_t", f"{scratch}/ck_rev_sql").awaitTermination()
+    got = jobs.latest_rows(spark.table("rev_sql_t"), ["period_start"])
+    expected = rides.taxi_revenue_per_minute(spark, sf001)
+    assert got.count() == expected.count() and got.exceptAll(expected).count() == 0

@@ -173,6 +173,72 @@ def run_ride_pairs_stream(spark: SparkSession, topic_dir: str, pairs_dir: str, i
     return _trigger(writer, available_now).start()
 
 
+def session_window_of(ts: str, gap_seconds: int):
+    """Spark's session window closed by a gap, with events exactly one gap apart split.
+
+    Spark merges an event into a session while it is at most ``gap`` after the
+    last one; the batch rule starts a new session at a gap of exactly ``gap``,
+    so the window gap is one microsecond shorter.
+    """
+    return F.session_window(ts, f"{gap_seconds - 1} seconds 999999 microseconds")
+
+
+def stream_ride_sessions(rides: DataFrame, gap_seconds: int = 3600, lateness: str = "15 minutes") -> DataFrame:
+    """Sessions of pickup and drop-off messages per ride on a stream (append mode).
+
+    A session is emitted once the watermark passes its end; messages later
+    than ``lateness`` behind the newest one are dropped by the watermark.
+    """
+    ends = rides.where(F.col("ride_status").isin("pickup", "dropoff")).withWatermark("publish_time", lateness)
+    sess = ends.groupBy("ride_id", session_window_of("publish_time", gap_seconds).alias("w")).agg(
+        F.max("publish_time").alias("_last"),
+        F.count(F.lit(1)).alias("n_messages"),
+        F.count_if(F.col("ride_status") == "pickup").alias("n_pickups"),
+        F.count_if(F.col("ride_status") == "dropoff").alias("n_dropoffs"))
+    return sess.select("ride_id", F.col("w.start").alias("session_start"),
+                       (F.col("_last") + F.make_dt_interval(secs=F.lit(gap_seconds))).alias("session_end"),
+                       "n_messages", "n_pickups", "n_dropoffs")
+
+
+def run_ride_sessions_stream(spark: SparkSession, topic_dir: str, out_dir: str, checkpoint: str,
+                             gap_seconds: int = 3600, lateness: str = "15 minutes",
+                             available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
+    """Closed ride sessions of the ride topic appended to ``out_dir`` (exactly-once file sink)."""
+    rides, _ = distinct_ride_stream(spark, topic_dir, max_files)
+    sess = stream_ride_sessions(rides, gap_seconds, lateness)
+    writer = sess.writeStream.outputMode("append").format("parquet").option("path", out_dir) \
+        .option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).start()
+
+
+def stream_machine_sessions(readings: DataFrame, gap_seconds: int = 300, lateness: str = "5 minutes") -> DataFrame:
+    """Activity sessions per factory and machine on a stream of parsed readings (append mode)."""
+    from tidewater.functions.sensors import is_finite
+
+    marked = readings.withWatermark("publish_time", lateness)
+    sess = marked.groupBy("factory_code", "machine_id", session_window_of("publish_time", gap_seconds).alias("w")).agg(
+        F.max("publish_time").alias("_last"),
+        F.count(F.lit(1)).alias("n_readings"),
+        F.avg(F.when(is_finite(F.col("value")), F.col("value"))).alias("mean_value"))
+    return sess.select("factory_code", "machine_id", F.col("w.start").alias("session_start"),
+                       (F.col("_last") + F.make_dt_interval(secs=F.lit(gap_seconds))).alias("session_end"),
+                       "n_readings", "mean_value")
+
+
+def run_revenue_sql_stream(spark: SparkSession, topic_dir: str, table: str, checkpoint: str,
+                           available_now: bool = True) -> StreamingQuery:
+    """The revenue query as a Spark SQL statement over a streaming view of decoded rides."""
+    from tidewater.plans.rides import REVENUE_PER_MINUTE_SPARK_SQL
+
+    require_table(spark, table)
+    rides, _ = distinct_ride_stream(spark, topic_dir)
+    rides.select("publish_time", "meter_reading", "ride_status").createOrReplaceTempView("ride_points")
+    per_min = spark.sql(REVENUE_PER_MINUTE_SPARK_SQL)
+    writer = (per_min.writeStream.outputMode("update").foreachBatch(changelog_sink(table))
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now).start()
+
+
 # -- sensors ----------------------------------------------------------------------
 
 MONITOR_DDL = "factory_code string, window_start timestamp, window_end timestamp, mean double, timestamp string"
