@@ -101,3 +101,38 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(path, os.path.relpath(path, root))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+# Settings for large inputs on a cluster.  Adaptive execution coalesces small
+# shuffle partitions, splits skewed join partitions and turns joins into
+# broadcasts at run time once a side is measured small; RocksDB keeps large
+# streaming state (seen message ids, open windows) off the JVM heap.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def apply_scale_settings(spark: SparkSession, shuffle_partitions: int | None = None,
+                         overwrite: bool = False) -> dict[str, str]:
+    """Apply :data:`SCALE_SETTINGS` to a session, keeping values already set unless ``overwrite``.
+
+    ``shuffle_partitions`` should be about the largest stage's shuffle bytes
+    divided by 200 MB, so that every partition fits in executor memory; adaptive
+    execution then merges the small ones.  Returns the settings applied.
+    """
+    applied = {}
+    wanted = dict(SCALE_SETTINGS)
+    if shuffle_partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    for key, value in wanted.items():
+        if overwrite or spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
+            applied[key] = value
+    return applied
