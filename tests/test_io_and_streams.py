@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-import shutil
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,20 +31,20 @@ def test_people_validation_and_round_trips(spark, scratch):
              '{"ssn": 12300, "firstname": "Di"}',
              '{"ssn": "123-00-4569", "firstname": "Ed"',
              '']
-    root = f"{scratch}/people"
+    root = tempfile.mkdtemp(dir=scratch)
     spark.createDataFrame([(l,) for l in lines], "value string").coalesce(1).write.mode("overwrite").text(f"{root}/in")
     valid, rejected = files.read_records(spark, f"{root}/in", "json", PERSON_SCHEMA)
     assert sorted(r.firstname for r in valid.collect()) == ["Ana", "Bo"]
     assert rejected.count() == 4
     for fmt in ("json", "csv", "parquet"):
         out = f"{root}/out_{fmt}"
-        shutil.rmtree(out, ignore_errors=True)
         files.write_records(valid.drop("file_name"), out, fmt)
         back, bad = files.read_records(spark, out + "/*", fmt, PERSON_SCHEMA)
         assert sorted(back.drop("file_name").collect()) == sorted(valid.drop("file_name").collect()) and bad.count() == 0
 
 
 def test_csv_person_lines(spark):
+    # Invented identifiers and names, made up for the test.
     rows = [(1, "f.csv", 1, "csv", "ssn,firstname,lastname"), (2, "f.csv", 2, "csv", '1,"A, B",'),
             (3, "f.csv", 3, "csv", ""), (4, "f.csv", 4, "csv", ",x,y"), (5, "f.csv", 5, "csv", '2,"say ""hi""",Z'),
             (6, "f.csv", 6, "csv", "3,a,b,c")]
@@ -56,6 +56,7 @@ def test_csv_person_lines(spark):
 
 
 def test_tokenizer_dead_letters_whole_batches(spark):
+    # Made-up person rows; the empty first name makes the tokenizer refuse its batch.
     df = spark.createDataFrame([("1", "A", None), ("2", "", "x"), ("3", "C", "y"), ("4", "D", "z")],
                                "ssn string, firstname string, lastname string").coalesce(1)
     ok, dead = tokenize_with_dead_letter(df, PERSON_SCHEMA.names, HashingTokenizer, batch_size=2)
@@ -64,8 +65,7 @@ def test_tokenizer_dead_letters_whole_batches(spark):
 
 
 def test_header_text_sink(spark, scratch):
-    out = f"{scratch}/report"
-    shutil.rmtree(out, ignore_errors=True)
+    out = f"{tempfile.mkdtemp(dir=scratch)}/report"
     labels = spark.createDataFrame([(f"w{i}: {i}",) for i in range(20)], "label string").repartition(3)
     files.write_text_with_header(labels, out, header="Header", num_shards=3)
     shards = [f for f in os.listdir(out) if f.startswith("part-")]

@@ -157,6 +157,7 @@ def test_ride_pairs_fixture(spark):
         (4, 5, ride("b", "pickup")), (5, 59, ride("b", "dropoff", 20.0, 0)), (6, 60, ride("c", "dropoff", 8.0, 7)),
         (7, 0, ride("d", "pickup")), (8, 3600, ride("d", "dropoff", 40.0, 1)),
         (9, 0, ride("e", "pickup")), (10, 20, ride("e", "pickup")),
+        # Deliberately corrupted payloads, made up for the test.
         (11, 1, b"{truncated"), (12, 2, b""),
     ])
     rides_df, rejected = decode_ride_messages(msgs)

@@ -20,6 +20,7 @@ from tidewater.operators.aggregates import top_values_per_group
 from tidewater.operators.routing import tagged_rows, threshold_route, trailing_number
 from tidewater.operators.windows import sessionize, tumbling, utc_day, window_start
 from tidewater.plans.payments import EXACT
+from tidewater.session import materialize
 from tidewater.sources.tables import SENSOR_LINES, read_table
 
 BAD_THRESHOLD = 10.0
@@ -80,13 +81,14 @@ def sensor_monitor_outputs(spark: SparkSession, data_dir: str, threshold: float
                            seconds: int = MONITOR_WINDOW_SECONDS) -> dict[str, object]:
     """All outputs of the monitor as a batch: means, error lines, dead letters, counters.
 
-    The routed readings are checkpointed once to the shared checkpoint folder
-    so that both branches read them without parsing the topic twice.  The
+    The routed readings are written once to the shared checkpoint folder
+    (:func:`tidewater.session.materialize`) so that both branches read them
+    without parsing the topic twice.  The
     ``counters`` entry is an :class:`Observation` filled once ``error_lines``
     has been written or collected.
     """
     parsed = readings(spark, data_dir, *READING_COLUMNS)
-    routed = route_readings(parsed, threshold).checkpoint()
+    routed = materialize(route_readings(parsed, threshold))
     bad = routed.where(F.col("route") == "bad")
     counters = Observation("sensor_quality")
     bad = bad.observe(counters, F.count(F.lit(1)).alias("bad"), F.count_if(F.col("value") < 0).alias("negative"))

@@ -70,37 +70,26 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-_SHIPPED: set[str] = set()
+_SHIPPED = False
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the Python workers of the session.
+    """Make this package's functions usable in the session's Python workers.
 
     Jobs that run Python on executors (pandas functions, stateful stream
-    functions) pickle references to the package's functions; the workers load
-    them from a zip of the package added with ``addPyFile``, once per
-    application.
+    functions) pickle references to functions of this package.  Registering
+    the package with cloudpickle's pickle-by-value sends their code with the
+    task, so workers need no installed copy and no file is written.
     """
-    import os
-    import tempfile
-    import zipfile
-
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
+    global _SHIPPED
+    if _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    root = os.path.dirname(pkg_dir)
-    out_dir = tempfile.mkdtemp(prefix="tidewater-pkg-")
-    archive = os.path.join(out_dir, "tidewater.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for base, _, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    path = os.path.join(base, name)
-                    zf.write(path, os.path.relpath(path, root))
-    sc.addPyFile(archive)
-    _SHIPPED.add(app)
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
+    _SHIPPED = True
 
 
 # Settings for large inputs on a cluster.  Adaptive execution coalesces small
