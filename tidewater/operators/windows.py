@@ -45,6 +45,20 @@ def tumbling(df: DataFrame, ts: str, seconds: int, start: str = "window_start",
     return df.withColumn(end, window_end(F.col(ts), seconds)) if end else df
 
 
+def event_time_from_epoch(seconds: Column) -> Column:
+    """Event time from an epoch-seconds field (integral or fractional)."""
+    return F.timestamp_micros((seconds * MICROS).cast("bigint"))
+
+
+def with_event_time(df: DataFrame, ts: str, lateness: str | None = None) -> DataFrame:
+    """On a stream, declare ``ts`` as event time with a watermark ``lateness`` behind the newest row.
+
+    The watermark is what closes windows in append mode and drops later
+    rows; batch frames are returned unchanged.
+    """
+    return df.withWatermark(ts, lateness) if df.isStreaming and lateness else df
+
+
 def utc_day(ts: Column) -> Column:
     """UTC calendar day of an instant, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / (86400 * MICROS)).cast("int"))

@@ -52,11 +52,18 @@ def materialize(df):
     checkpoint folder the frame is returned as it is and recomputed instead.
     """
     spark = df.sparkSession
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if not root or df.isStreaming:
+    if df.isStreaming:
         return df
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Spark Connect: the server's checkpoint folder is used if it has one.
+        return df.checkpoint(eager=True) if spark.conf.get(CHECKPOINT_CONF, None) else df
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
+    if not root:
+        return df
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return df.checkpoint(eager=True)
 
 

@@ -57,10 +57,13 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     decode every message alone.  Large inputs have many splits and are left
     as they are, so this adds no shuffle at scale.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local context (Spark Connect) leave the scan as it is.
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
