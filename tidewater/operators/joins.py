@@ -55,8 +55,7 @@ def broadcast_join(large: DataFrame, small: DataFrame, on: str | Sequence[str],
     return large.join(bounded_broadcast(small, max_rows), on=keys, how="inner")
 
 
-def cogroup(inputs: Mapping[str, DataFrame], key: str, values: Mapping[str, Column | str],
-            sort_desc: bool = False) -> DataFrame:
+def cogroup(inputs: Mapping[str, DataFrame], key: str, values: Mapping[str, Column | str]) -> DataFrame:
     """One row per key found in any input, with one sorted list per input.
 
     Each input contributes ``values[name]`` under column ``name``.  The inputs

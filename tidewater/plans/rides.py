@@ -18,7 +18,7 @@ from tidewater.functions.rides import (
     RIDE_COLUMNS, decode_ride_messages, decoded_rides, dedupe_messages, iso_instant,
 )
 from tidewater.operators.aggregates import (
-    ordered_concat, sorted_list, top_global, top_n_per_group, top_values_per_group,
+    ordered_concat, sorted_list, top_global, top_values_per_group,
 )
 from tidewater.operators.joins import bounded_broadcast, convert_currency, require_rates
 from tidewater.operators.routing import train_test_route
