@@ -185,6 +185,21 @@ def test_session_and_sql_streams(spark, sf001, scratch):
     expected = rides.ride_sessions(spark, sf001)
     assert got.exceptAll(expected).count() == 0 and got.count() >= 0.9 * expected.count()
 
+    # Out-of-order files: without a watermark every late message still counts.
+    shuffled = f"{scratch}/shuffled_topic"
+    _topic(spark, sf001, shuffled, "ride_messages")
+    _topic(spark, sf001, shuffled, "sensor_lines")
+    jobs.run_ride_sessions_stream(spark, shuffled, f"{scratch}/sessions_all", f"{scratch}/ck_sessions_all",
+                                  max_files=1).awaitTermination()
+    got = jobs.latest_snapshot(spark, f"{scratch}/sessions_all")
+    assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
+    jobs.run_machine_sessions_stream(spark, shuffled, f"{scratch}/machines", f"{scratch}/ck_machines",
+                                     max_files=1).awaitTermination()
+    got = jobs.latest_snapshot(spark, f"{scratch}/machines")
+    expected = sensors.machine_activity_sessions(spark, sf001)
+    assert got.count() == expected.count()
+    assert got.drop("mean_value").exceptAll(expected.drop("mean_value")).count() == 0
+
     jobs.create_changelog_table(spark, "rev_sql_t", jobs.REVENUE_DDL)
     jobs.run_revenue_sql_stream(spark, root, "rev_sql_t", f"{scratch}/ck_rev_sql").awaitTermination()
     got = jobs.latest_rows(spark.table("rev_sql_t"), ["period_start"])

@@ -183,13 +183,17 @@ def session_window_of(ts: str, gap_seconds: int):
     return F.session_window(ts, f"{gap_seconds - 1} seconds 999999 microseconds")
 
 
-def stream_ride_sessions(rides: DataFrame, gap_seconds: int = 3600, lateness: str = "15 minutes") -> DataFrame:
-    """Sessions of pickup and drop-off messages per ride on a stream (append mode).
+def stream_ride_sessions(rides: DataFrame, gap_seconds: int = 3600, lateness: str | None = "15 minutes") -> DataFrame:
+    """Sessions of pickup and drop-off messages per ride on a stream.
 
-    A session is emitted once the watermark passes its end; messages later
-    than ``lateness`` behind the newest one are dropped by the watermark.
+    With ``lateness`` the stream has a watermark and suits append mode: a
+    session is emitted once the watermark passes its end, and messages later
+    than that are dropped.  With ``lateness=None`` there is no watermark and the
+    result suits complete mode, where every message counts however late.
     """
-    ends = rides.where(F.col("ride_status").isin("pickup", "dropoff")).withWatermark("publish_time", lateness)
+    ends = rides.where(F.col("ride_status").isin("pickup", "dropoff"))
+    if lateness:
+        ends = ends.withWatermark("publish_time", lateness)
     sess = ends.groupBy("ride_id", session_window_of("publish_time", gap_seconds).alias("w")).agg(
         F.max("publish_time").alias("_last"),
         F.count(F.lit(1)).alias("n_messages"),
@@ -200,22 +204,54 @@ def stream_ride_sessions(rides: DataFrame, gap_seconds: int = 3600, lateness: st
                        "n_messages", "n_pickups", "n_dropoffs")
 
 
+def snapshot_sink(out_dir: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` writer of complete results: one folder per micro-batch.
+
+    A retried batch overwrites its own folder, so each snapshot is exact;
+    :func:`latest_snapshot` reads the newest.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+    return write
+
+
+def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows of the newest complete snapshot under ``out_dir``."""
+    snaps = spark.read.parquet(out_dir)
+    newest = snaps.agg(F.max("batch_id")).scalar()
+    return snaps.where(F.col("batch_id") == newest).drop("batch_id")
+
+
 def run_ride_sessions_stream(spark: SparkSession, topic_dir: str, out_dir: str, checkpoint: str,
-                             gap_seconds: int = 3600, lateness: str = "15 minutes",
+                             gap_seconds: int = 3600, lateness: str | None = None,
                              available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
-    """Closed ride sessions of the ride topic appended to ``out_dir`` (exactly-once file sink)."""
+    """Ride sessions of the ride topic.
+
+    By default (``lateness=None``) every message counts however late: the
+    query runs in complete mode and writes a snapshot of all sessions per
+    micro-batch (read with :func:`latest_snapshot`); its state and output
+    grow with the number of sessions.  With a ``lateness`` it runs in append
+    mode into ``out_dir`` (an exactly-once file sink), emitting each session
+    once the watermark passes it and bounding the state.
+    """
     rides, _ = distinct_ride_stream(spark, topic_dir, max_files)
     sess = stream_ride_sessions(rides, gap_seconds, lateness)
-    writer = sess.writeStream.outputMode("append").format("parquet").option("path", out_dir) \
-        .option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
+    if lateness:
+        writer = sess.writeStream.outputMode("append").format("parquet").option("path", out_dir)
+    else:
+        writer = sess.writeStream.outputMode("complete").foreachBatch(snapshot_sink(out_dir))
+    return _trigger(writer.option("checkpointLocation", checkpoint), available_now).start()
+
 
+def stream_machine_sessions(readings: DataFrame, gap_seconds: int = 300, lateness: str | None = None) -> DataFrame:
+    """Activity sessions per factory and machine on a stream of parsed readings.
 
-def stream_machine_sessions(readings: DataFrame, gap_seconds: int = 300, lateness: str = "5 minutes") -> DataFrame:
-    """Activity sessions per factory and machine on a stream of parsed readings (append mode)."""
+    ``lateness`` as in :func:`stream_ride_sessions`: None for complete mode
+    (late readings still count), a delay for append mode with a watermark.
+    """
     from tidewater.functions.sensors import is_finite
 
-    marked = readings.withWatermark("publish_time", lateness)
+    marked = readings.withWatermark("publish_time", lateness) if lateness else readings
     sess = marked.groupBy("factory_code", "machine_id", session_window_of("publish_time", gap_seconds).alias("w")).agg(
         F.max("publish_time").alias("_last"),
         F.count(F.lit(1)).alias("n_readings"),
@@ -225,6 +261,17 @@ def stream_machine_sessions(readings: DataFrame, gap_seconds: int = 300, latenes
                        "n_readings", "mean_value")
 
 
+def run_machine_sessions_stream(spark: SparkSession, topic_dir: str, out_dir: str, checkpoint: str,
+                                gap_seconds: int = 300, available_now: bool = True,
+                                max_files: int | None = None) -> StreamingQuery:
+    """Machine activity sessions of the sensor topic, late readings included (complete snapshots)."""
+    lines = read_table_stream(spark, topic_dir, SENSOR_LINES, max_files)
+    readings, _ = parse_sensor_lines(lines)
+    sess = stream_machine_sessions(readings.dropDuplicates(["message_id"]), gap_seconds, None)
+    writer = sess.writeStream.outputMode("complete").foreachBatch(snapshot_sink(out_dir))
+    return _trigger(writer.option("checkpointLocation", checkpoint), available_now).start()
+
+
 def run_revenue_sql_stream(spark: SparkSession, topic_dir: str, table: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     """The revenue query as a Spark SQL statement over a streaming view of decoded rides."""
