@@ -205,3 +205,34 @@ def test_session_and_sql_streams(spark, sf001, scratch):
     got = jobs.latest_rows(spark.table("rev_sql_t"), ["period_start"])
     expected = rides.taxi_revenue_per_minute(spark, sf001)
     assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
+
+
+def test_monitor_and_relay_streams(spark, sf001, scratch):
+    from tidewater.plans import messages
+
+    root = f"{scratch}/topics3"
+    _topic(spark, sf001, root, "sensor_lines")
+    _topic(spark, sf001, root, "ride_messages")
+    spark.sql(f"CREATE TABLE monitor_t ({jobs.MONITOR_DDL}, batch_id bigint) USING parquet")
+    qs = jobs.run_sensor_monitor(spark, root, f"{scratch}/errors", "monitor_t", f"{scratch}/ck_monitor",
+                                 dead_letter_dir=f"{scratch}/monitor_dead")
+    jobs.await_all(qs)
+    got = jobs.latest_rows(spark.table("monitor_t"), ["factory_code", "window_start"]).drop("timestamp")
+    expected = sensors.sensor_monitor(spark, sf001).drop("timestamp")
+    joined = got.join(expected, ["factory_code", "window_start", "window_end"], "full_outer")
+    assert joined.count() == expected.count() == got.count()
+    both_nan = F.isnan(got["mean"]) & F.isnan(expected["mean"])
+    off = F.abs(got["mean"] - expected["mean"]) > 1e-9 * F.greatest(F.lit(1.0), F.abs(expected["mean"]))
+    assert joined.where(~both_nan & off).count() == 0
+    assert spark.read.parquet(f"{scratch}/errors").count() == sensors.sensor_error_lines(spark, sf001).count()
+    metrics = qs["errors"].lastProgress["observedMetrics"]["sensor_quality"]
+    assert metrics["bad"] >= 0 and spark.read.parquet(f"{scratch}/monitor_dead").count() > 0
+
+    qs = jobs.run_relay(spark, root, f"{scratch}/relay", f"{scratch}/positions", f"{scratch}/relay_dead",
+                        f"{scratch}/ck_relay")
+    jobs.await_all(qs)
+    relayed = spark.read.parquet(f"{scratch}/relay")
+    assert relayed.where(F.col("key").isNull() | (F.length("key") != 0)).count() == 0
+    got = spark.read.parquet(f"{scratch}/positions")
+    expected = messages.taxi_message_relay(spark, sf001)
+    assert got.count() == expected.count() and got.exceptAll(expected).count() == 0

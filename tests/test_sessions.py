@@ -72,3 +72,13 @@ def test_panes_of_two(spark):
     df = count_panes(sessionize(_frame(spark, rows), ["key"], "ts", 3600, tiebreak=["id"]))
     panes = sorted((r.id, r.pane_no) for r in df.collect())
     assert panes == [(0, 0), (1, 0), (2, 1), (3, 1), (4, 2)]
+
+
+def test_hot_key_spanning_many_buckets(spark):
+    rng = random.Random(3)
+    rows, t = [], 0
+    for i in range(20000):
+        t += rng.choice([0, 1, 2, 3, 5, 8, 13, 60, 120, 299, 300, 301, 3000]) * 1_000_000 + rng.randrange(1000)
+        rows.append(("hot", t, i))
+    rows += [("cold", j * 400_000_000, 20000 + j) for j in range(50)]
+    _check(spark, rows, 300, 60)
