@@ -66,4 +66,5 @@ def has_field(obj: Column, name: str) -> Column:
 
 
 def is_json_null(obj: Column, name: str) -> Column:
+    """True when the object has key ``name`` with the JSON value null."""
     return F.is_variant_null(F.variant_get(obj, _path(name), "variant"))

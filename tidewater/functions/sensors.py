@@ -84,6 +84,7 @@ def parsed_readings(lines: DataFrame, *columns: str) -> DataFrame:
 
 
 def is_finite(value: Column) -> Column:
+    """Neither NaN nor an infinity."""
     return ~F.isnan(value) & (F.abs(value) != float("inf"))
 
 

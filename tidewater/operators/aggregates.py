@@ -20,18 +20,22 @@ from tidewater.session import ship_package
 
 
 def count_global(df: DataFrame) -> DataFrame:
+    """Number of rows, one row even for an empty input."""
     return df.agg(F.count(F.lit(1)).alias("count"))
 
 
 def count_per_key(df: DataFrame, *keys: str) -> DataFrame:
+    """Number of rows per key."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
 
 
 def sum_per_key(df: DataFrame, value: str, *keys: str) -> DataFrame:
+    """Sum of ``value`` per key (nulls ignored)."""
     return df.groupBy(*keys).agg(F.sum(value).alias("total"))
 
 
 def mean_per_key(df: DataFrame, value: str, *keys: str) -> DataFrame:
+    """Arithmetic mean of ``value`` per key."""
     return df.groupBy(*keys).agg(F.avg(value).alias("mean"))
 
 

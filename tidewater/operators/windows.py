@@ -26,6 +26,7 @@ def window_start(ts: Column, seconds: int) -> Column:
 
 
 def window_end(ts: Column, seconds: int) -> Column:
+    """End (exclusive) of the epoch-aligned window holding ``ts``."""
     size = seconds * MICROS
     return F.timestamp_micros((F.floor(F.unix_micros(ts) / size).cast("bigint") + 1) * size)
 

@@ -37,6 +37,7 @@ def exact_mean(value: str) -> F.Column:
 
 
 def exact_sum(value: F.Column) -> F.Column:
+    """Sum computed as a decimal, so it does not depend on summation order."""
     dec = value.try_cast(EXACT)
     lossy = F.count_if(value.isNotNull() & dec.isNull()) > 0
     return F.when(lossy, F.sum(value)).otherwise(F.sum(dec).cast("double"))
@@ -81,10 +82,12 @@ def payment_conversions(spark: SparkSession, data_dir: str,
 
 
 def payment_currency_convert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment in each currency of the rate table; unknown currencies are left out."""
     return payment_conversions(spark, data_dir)[0]
 
 
 def payment_currency_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dead letters of the conversion: payments whose currency is not in the rate table."""
     return payment_conversions(spark, data_dir)[1]
 
 
@@ -121,6 +124,7 @@ def payment_daily_totals(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def payment_daily_totals_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment totals per UTC day and currency, in the currency and in USD."""
     return payment_daily_totals(spark, data_dir)[0]
 
 
@@ -156,6 +160,7 @@ def payment_windowed_rates(spark: SparkSession, data_dir: str, currency: str = "
 
 
 def payment_windowed_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """USD payments converted with the single rate tick of their covering rate window."""
     return payment_windowed_rates(spark, data_dir)[0]
 
 

@@ -33,6 +33,7 @@ def is_dropoff() -> Column:
 
 
 def is_pickup() -> Column:
+    """Status exactly ``pickup``."""
     return F.col("ride_status") == "pickup"
 
 
@@ -41,6 +42,7 @@ RIDE_GAP_SECONDS = 3600
 
 
 def ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message envelopes of the ride topic."""
     return read_table(spark, data_dir, RIDE_MESSAGES, "message_id", "publish_time", "payload")
 
 
@@ -139,6 +141,7 @@ def taxi_revenue_per_minute_converted(spark: SparkSession, data_dir: str,
 
 
 def discount_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored passenger-count discount table."""
     return read_table(spark, data_dir, FARE_DISCOUNTS, "passenger", "discount")
 
 
@@ -185,6 +188,7 @@ def taxi_fares_multi_currency(spark: SparkSession, data_dir: str,
 # -- per-key aggregates -------------------------------------------------------
 
 def fare_total_per_passenger_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop-off fare total, count and mean per passenger count (null counts form a group)."""
     drops = rides(spark, data_dir, "passenger_count", "meter_reading", where=is_dropoff(), statuses=("dropoff",))
     return drops.groupBy("passenger_count").agg(
         F.sum("meter_reading").alias("total_fare"),
@@ -194,6 +198,7 @@ def fare_total_per_passenger_count(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def points_per_ride(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per ride with the first and last message time, to size and date each ride."""
     pts = rides(spark, data_dir, "ride_id", "publish_time")
     return pts.groupBy("ride_id").agg(
         F.count(F.lit(1)).alias("n_points"),
@@ -226,6 +231,7 @@ def ride_point_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_fares_per_passenger_count(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+    """The ``n`` largest drop-off fares per passenger count, as a descending list."""
     drops = rides(spark, data_dir, "passenger_count", "meter_reading",
                   where=is_dropoff() & F.col("meter_reading").isNotNull(),
                   statuses=("dropoff",))
@@ -234,6 +240,7 @@ def top_fares_per_passenger_count(spark: SparkSession, data_dir: str, n: int = 2
 
 
 def top_fares_global(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` largest drop-off fares overall with their messages, ties broken by message id."""
     drops = rides(spark, data_dir, "ride_id", "meter_reading",
                   where=is_dropoff() & F.col("meter_reading").isNotNull(),
                   statuses=("dropoff",))

@@ -28,6 +28,7 @@ MONITOR_WINDOW_SECONDS = 10
 
 
 def sensor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message envelopes of the sensor topic."""
     return read_table(spark, data_dir, SENSOR_LINES, "message_id", "publish_time", "line")
 
 
@@ -66,6 +67,7 @@ def error_lines(bad: DataFrame) -> DataFrame:
 
 
 def route_readings(parsed: DataFrame, threshold: float = BAD_THRESHOLD) -> DataFrame:
+    """Add ``route``: ``bad`` below the threshold, ``good`` otherwise."""
     return parsed.withColumn("route", threshold_route(F.col("value"), threshold))
 
 
@@ -139,6 +141,7 @@ def sensor_quality_counters(spark: SparkSession, data_dir: str, threshold: float
 # -- aggregates -----------------------------------------------------------------
 
 def sensor_mean_per_machine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean and extremes of the finite readings of each machine."""
     parsed = readings(spark, data_dir, "factory_code", "machine_id", "value")
     finite = parsed.where(is_finite(F.col("value")))
     return finite.groupBy("factory_code", "machine_id").agg(
@@ -150,6 +153,7 @@ def sensor_mean_per_machine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_readings_per_window(spark: SparkSession, data_dir: str, seconds: int = MONITOR_WINDOW_SECONDS) -> DataFrame:
+    """Readings and total of finite values per 10-second window over all factories."""
     parsed = readings(spark, data_dir, "publish_time", "value")
     windowed = tumbling(parsed, "publish_time", seconds)
     return windowed.groupBy("window_start", "window_end").agg(
@@ -159,6 +163,7 @@ def sensor_readings_per_window(spark: SparkSession, data_dir: str, seconds: int
 
 
 def sensor_factory_daily_summary(spark: SparkSession, data_dir: str, threshold: float = BAD_THRESHOLD) -> DataFrame:
+    """Per factory and UTC day: readings, bad and negative ones, mean of good ones, largest value."""
     parsed = readings(spark, data_dir, "publish_time", "factory_code", "value")
     v = F.col("value")
     good_finite = is_finite(v) & (v >= threshold)
@@ -202,6 +207,7 @@ def sensor_mean_mergeable(spark: SparkSession, data_dir: str, threshold: float =
 
 
 def sensor_top_readings_per_machine(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """The ``n`` highest finite readings of each machine, as a descending list."""
     parsed = readings(spark, data_dir, "factory_code", "machine_id", "value")
     finite = parsed.where(is_finite(F.col("value")))
     return top_values_per_group(finite, ["factory_code", "machine_id"], "value", n, tiebreak=["message_id"])
@@ -209,6 +215,7 @@ def sensor_top_readings_per_machine(spark: SparkSession, data_dir: str, n: int =
 
 def approx_sensor_median_per_factory(spark: SparkSession, data_dir: str, threshold: float = BAD_THRESHOLD,
                                      accuracy: int = 10000) -> DataFrame:
+    """Approximate hourly median of good readings per factory, from mergeable quantile sketches."""
     parsed = readings(spark, data_dir, "publish_time", "factory_code", "value")
     v = F.col("value")
     good = parsed.where(is_finite(v) & (v >= threshold))
@@ -246,6 +253,7 @@ def factory_partitions(spark: SparkSession, data_dir: str, n: int = 4) -> tuple[
 
 
 def sensor_partition_by_factory(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
+    """Parsed readings with their output index, the factory number modulo ``n``."""
     return factory_partitions(spark, data_dir, n)[0]
 
 

@@ -57,6 +57,7 @@ def latest_rows(changes: DataFrame, keys: Sequence[str], version: str = "batch_i
 
 
 def require_table(spark: SparkSession, table: str) -> None:
+    """Fail unless ``table`` exists; the stream jobs never create their targets."""
     if not spark.catalog.tableExists(table):
         raise RuntimeError(f"table {table} does not exist; the job never creates it")
 
@@ -364,6 +365,7 @@ def run_word_count_stream(spark: SparkSession, topic_dir: str, table: str, check
 
 
 def await_all(queries) -> None:
+    """Wait for one query, a list or a dict of queries to finish."""
     for q in (queries.values() if isinstance(queries, dict) else queries if isinstance(queries, list) else [queries]):
         q.awaitTermination()
 
