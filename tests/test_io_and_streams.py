@@ -200,6 +200,13 @@ def test_session_and_sql_streams(spark, sf001, scratch):
     assert got.count() == expected.count()
     assert got.drop("mean_value").exceptAll(expected.drop("mean_value")).count() == 0
 
+    jobs.await_all(jobs.run_decode_stream(spark, root, f"{scratch}/points", f"{scratch}/points_dead",
+                                          f"{scratch}/ck_points"))
+    got = spark.read.parquet(f"{scratch}/points")
+    expected = rides.ride_message_decode(spark, sf001)
+    assert got.count() == expected.count() and got.exceptAll(expected.select(*got.columns)).count() == 0
+    assert spark.read.parquet(f"{scratch}/points_dead").count() == rides.ride_message_rejects(spark, sf001).count()
+
     jobs.create_changelog_table(spark, "rev_sql_t", jobs.REVENUE_DDL)
     jobs.run_revenue_sql_stream(spark, root, "rev_sql_t", f"{scratch}/ck_rev_sql").awaitTermination()
     got = jobs.latest_rows(spark.table("rev_sql_t"), ["period_start"])

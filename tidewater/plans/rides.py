@@ -111,21 +111,29 @@ def taxi_revenue_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_per_window(drops, 60).select("period_start", "total_cost", "total_rides")
 
 
-# The revenue query in Spark SQL, over views ``ride_points`` (decoded) and nothing else.
+# The revenue query in Spark SQL over a view of decoded ride points; {points} names the view.
 REVENUE_PER_MINUTE_SPARK_SQL = """
 SELECT window.start AS period_start,
        SUM(meter_reading) AS total_cost,
        COUNT(*) AS total_rides
-FROM ride_points
+FROM {points}
 WHERE ride_status = 'dropoff'
 GROUP BY window(publish_time, '1 minute')
 """
 
 
+def revenue_sql(spark: SparkSession, points: DataFrame) -> DataFrame:
+    """Run the revenue statement over ``points`` registered under a view name of its own."""
+    import uuid
+
+    view = f"ride_points_{uuid.uuid4().hex[:12]}"
+    points.select("publish_time", "meter_reading", "ride_status").createOrReplaceTempView(view)
+    return spark.sql(REVENUE_PER_MINUTE_SPARK_SQL.format(points=view))
+
+
 def taxi_revenue_per_minute_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same result through ``spark.sql`` on a temporary view of decoded rides."""
-    rides(spark, data_dir, "publish_time", "meter_reading", "ride_status").createOrReplaceTempView("ride_points")
-    return spark.sql(REVENUE_PER_MINUTE_SPARK_SQL)
+    return revenue_sql(spark, rides(spark, data_dir, "publish_time", "meter_reading", "ride_status"))
 
 
 def taxi_revenue_per_minute_converted(spark: SparkSession, data_dir: str,

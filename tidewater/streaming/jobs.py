@@ -276,12 +276,11 @@ def run_machine_sessions_stream(spark: SparkSession, topic_dir: str, out_dir: st
 def run_revenue_sql_stream(spark: SparkSession, topic_dir: str, table: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     """The revenue query as a Spark SQL statement over a streaming view of decoded rides."""
-    from tidewater.plans.rides import REVENUE_PER_MINUTE_SPARK_SQL
+    from tidewater.plans.rides import revenue_sql
 
     require_table(spark, table)
     rides, _ = distinct_ride_stream(spark, topic_dir)
-    rides.select("publish_time", "meter_reading", "ride_status").createOrReplaceTempView("ride_points")
-    per_min = spark.sql(REVENUE_PER_MINUTE_SPARK_SQL)
+    per_min = revenue_sql(spark, rides)
     writer = (per_min.writeStream.outputMode("update").foreachBatch(changelog_sink(table))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
