@@ -243,3 +243,30 @@ def test_monitor_and_relay_streams(spark, sf001, scratch):
     got = spark.read.parquet(f"{scratch}/positions")
     expected = messages.taxi_message_relay(spark, sf001)
     assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
+
+
+def test_aggregate_streams_count_late_rows(spark, sf001, scratch):
+    from tidewater.plans import text as text_jobs
+
+    root = f"{scratch}/topics4"
+    for name in ("ride_messages", "sensor_lines", "text_lines"):
+        _topic(spark, sf001, root, name)
+    cases = [
+        (lambda: jobs.distinct_ride_stream(spark, root, 1)[0], rides.distinct_rides_per_window,
+         "period_start timestamp, active_rides double, n_messages bigint", ["period_start"],
+         rides.approx_distinct_rides_per_minute(spark, sf001)),
+        (lambda: jobs.parsed_reading_stream(spark, root, 1), sensors.readings_per_window,
+         "window_start timestamp, window_end timestamp, n_readings bigint, total_value double", ["window_start"],
+         sensors.sensor_readings_per_window(spark, sf001)),
+        (lambda: jobs.text_line_stream(spark, root, 1), text_jobs.words_per_hour,
+         "hour_start timestamp, n_words bigint, distinct_words double", ["hour_start"],
+         text_jobs.approx_distinct_words_per_hour(spark, sf001)),
+    ]
+    for i, (source, aggregate, ddl, keys, expected) in enumerate(cases):
+        table = f"agg_stream_{i}"
+        jobs.create_changelog_table(spark, table, ddl)
+        jobs.run_aggregate_stream(source(), aggregate, table, f"{scratch}/ck_agg_{i}").awaitTermination()
+        got = jobs.latest_rows(spark.table(table), keys)
+        assert got.count() == expected.count()
+        exact = [c for c in got.columns if c not in ("total_value",)]
+        assert got.select(*exact).exceptAll(expected.select(*exact)).count() == 0

@@ -171,17 +171,21 @@ def taxi_discounted_fares(spark: SparkSession, data_dir: str) -> DataFrame:
                          "discount")
 
 
-def discounted_revenue_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-minute drop-off fares before and after the passenger-count discount."""
-    drops = rides(spark, data_dir, "publish_time", "passenger_count", "meter_reading", where=is_dropoff(), statuses=("dropoff",))
-    joined = join_discounts(drops, discount_table(spark, data_dir))
-    return (joined.withColumn("period_start", window_start(F.col("publish_time"), 60))
+def discounted_revenue(joined: DataFrame, seconds: int = 60) -> DataFrame:
+    """Per-window fare totals before and after discount over drop-offs joined to discounts."""
+    return (joined.withColumn("period_start", window_start(F.col("publish_time"), seconds))
             .groupBy("period_start")
             .agg(F.sum("meter_reading").alias("total_before_discount"),
                  F.sum(F.col("meter_reading") * F.col("discount")).alias("total_after_discount"),
                  F.count(F.lit(1)).alias("total_rides")))
 
 
+def discounted_revenue_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-minute drop-off fares before and after the passenger-count discount."""
+    drops = rides(spark, data_dir, "publish_time", "passenger_count", "meter_reading", where=is_dropoff(), statuses=("dropoff",))
+    return discounted_revenue(join_discounts(drops, discount_table(spark, data_dir)))
+
+
 def taxi_fares_multi_currency(spark: SparkSession, data_dir: str,
                               targets: Sequence[str] = DEFAULT_TARGETS) -> DataFrame:
     """Every drop-off fare in USD and in each target currency."""
@@ -278,10 +282,13 @@ def write_train_test(split: DataFrame, out_dir: str) -> None:
 
 # -- sketches -----------------------------------------------------------------
 
-def approx_distinct_rides_per_minute(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct rides per minute; sketches merge map-side."""
-    pts = rides(spark, data_dir, "ride_id", "publish_time")
-    per_min = pts.withColumn("period_start", window_start(F.col("publish_time"), 60)).groupBy("period_start").agg(
+def distinct_rides_per_window(points: DataFrame, seconds: int = 60, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct rides and exact message count per window.
+
+    The sketches are order- and merge-independent, so the estimate is the
+    same however the messages are partitioned or batched.
+    """
+    per_min = points.withColumn("period_start", window_start(F.col("publish_time"), seconds)).groupBy("period_start").agg(
         F.approx_count_distinct("ride_id", rsd).cast("double").alias("active_rides"),
         F.count(F.lit(1)).alias("n_messages"),
         F.count("ride_id").alias("_with_ride"),
@@ -289,6 +296,11 @@ def approx_distinct_rides_per_minute(spark: SparkSession, data_dir: str, rsd: fl
     return per_min.where(F.col("_with_ride") > 0).drop("_with_ride")
 
 
+def approx_distinct_rides_per_minute(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct active rides per minute; sketches merge map-side."""
+    return distinct_rides_per_window(rides(spark, data_dir, "ride_id", "publish_time"), 60, rsd)
+
+
 def approx_fare_quantiles_per_hour(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Median and 95th percentile of drop-off fares per hour from mergeable quantile sketches."""
     drops = rides(spark, data_dir, "publish_time", "meter_reading",

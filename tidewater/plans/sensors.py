@@ -152,9 +152,8 @@ def sensor_mean_per_machine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sensor_readings_per_window(spark: SparkSession, data_dir: str, seconds: int = MONITOR_WINDOW_SECONDS) -> DataFrame:
-    """Readings and total of finite values per 10-second window over all factories."""
-    parsed = readings(spark, data_dir, "publish_time", "value")
+def readings_per_window(parsed: DataFrame, seconds: int = MONITOR_WINDOW_SECONDS) -> DataFrame:
+    """Reading count and total of finite values per tumbling window over all factories."""
     windowed = tumbling(parsed, "publish_time", seconds)
     return windowed.groupBy("window_start", "window_end").agg(
         F.count(F.lit(1)).alias("n_readings"),
@@ -162,6 +161,11 @@ def sensor_readings_per_window(spark: SparkSession, data_dir: str, seconds: int
     )
 
 
+def sensor_readings_per_window(spark: SparkSession, data_dir: str, seconds: int = MONITOR_WINDOW_SECONDS) -> DataFrame:
+    """Readings and total of finite values per 10-second window over all factories."""
+    return readings_per_window(readings(spark, data_dir, "publish_time", "value"), seconds)
+
+
 def sensor_factory_daily_summary(spark: SparkSession, data_dir: str, threshold: float = BAD_THRESHOLD) -> DataFrame:
     """Per factory and UTC day: readings, bad and negative ones, mean of good ones, largest value."""
     parsed = readings(spark, data_dir, "publish_time", "factory_code", "value")

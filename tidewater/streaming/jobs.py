@@ -363,6 +363,32 @@ def run_word_count_stream(spark: SparkSession, topic_dir: str, table: str, check
     return _trigger(writer, available_now).start()
 
 
+def run_aggregate_stream(source: DataFrame, aggregate: Callable[[DataFrame], DataFrame], table: str,
+                         checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Run a windowed aggregate over a stream into change-log ``table``, late rows included.
+
+    ``aggregate`` is the same frame-to-frame function the batch job uses; the
+    stream runs without a watermark in update mode, so every message counts
+    however late, and :func:`latest_rows` folds the table into the result.
+    """
+    spark = source.sparkSession
+    require_table(spark, table)
+    writer = (aggregate(source).writeStream.outputMode("update").foreachBatch(changelog_sink(table))
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now).start()
+
+
+def parsed_reading_stream(spark: SparkSession, topic_dir: str, max_files: int | None = None) -> DataFrame:
+    """Parsed readings of the sensor topic, each message id once."""
+    readings, _ = parse_sensor_lines(read_table_stream(spark, topic_dir, SENSOR_LINES, max_files))
+    return readings.dropDuplicates(["message_id"])
+
+
+def text_line_stream(spark: SparkSession, topic_dir: str, max_files: int | None = None) -> DataFrame:
+    """Lines of the text topic, each line id once."""
+    return read_table_stream(spark, topic_dir, TEXT_LINES, max_files).dropDuplicates(["line_id"])
+
+
 def await_all(queries) -> None:
     """Wait for one query, a list or a dict of queries to finish."""
     for q in (queries.values() if isinstance(queries, dict) else queries if isinstance(queries, list) else [queries]):
