@@ -90,7 +90,7 @@ def rate_columns(rates: DataFrame, targets: Sequence[str], src: str = "src", dst
     missing.  The target list is an argument because columns must be known
     when the plan is built.
     """
-    return rates.groupBy(src).pivot(dst, list(targets)).agg(F.first(rate))
+    return rates.groupBy(src).pivot(dst, list(targets)).agg(F.max(rate))
 
 
 def require_rates(rates: DataFrame, base: str, targets: Sequence[str]) -> None:

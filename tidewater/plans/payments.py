@@ -95,7 +95,7 @@ def usd_rate_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(src, usd_rate)``: one row per currency convertible to USD."""
     rates = read_table(spark, data_dir, EXCHANGE_RATES)
     return (rates.where(F.col("dst") == "USD")
-            .groupBy("src").agg(F.first("rate").alias("usd_rate")))
+            .groupBy("src").agg(F.max("rate").alias("usd_rate")))
 
 
 def payments_in_usd(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
