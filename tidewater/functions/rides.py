@@ -71,26 +71,34 @@ def _tag_payloads(messages: DataFrame) -> DataFrame:
     )
 
 
-def decode_ride_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def tag_ride_messages(messages: DataFrame) -> DataFrame:
+    """Every message with its typed ride fields, ``event_time``, ``_ok`` and ``error``.
+
+    The payload is parsed once in a projection; ``_ok`` marks payloads that
+    are UTF-8 JSON objects and ``error`` says why the others are not.
+    """
+    tagged = _tag_payloads(messages)
+    fields = [typed_field(F.col("_obj"), name, kind).alias(name) for name, kind in RIDE_FIELDS]
+    decoded = tagged.select("message_id", "publish_time", "payload", F.col("_obj").isNotNull().alias("_ok"),
+                            F.coalesce("_error", F.lit("undecodable payload")).alias("error"), *fields)
+    return decoded.withColumn("event_time", iso_instant(F.col("timestamp")))
+
+
+def decode_ride_messages(messages: DataFrame, distinct: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split ride messages into typed ride points and rejected payloads.
 
     Returns ``(rides, rejected)``.  ``rides`` has :data:`RIDE_COLUMNS`; a
     field that is absent, null or of the wrong JSON type is null.
     ``rejected`` has ``message_id, payload, error`` for payloads that are
-    empty, not UTF-8, not JSON or not a JSON object.  The input is used as
-    given; call :func:`dedupe_messages` first to drop redelivered copies.
+    empty, not UTF-8, not JSON or not a JSON object.  With ``distinct``
+    redelivered copies are dropped first; the split is applied after that,
+    so the optimizer cannot move the payload parse into a filter.
     """
-    tagged = _tag_payloads(messages)
-    fields = [typed_field(F.col("_obj"), name, kind).alias(name) for name, kind in RIDE_FIELDS]
-    rides = (
-        tagged.where(F.col("_obj").isNotNull())
-        .select("message_id", "publish_time", *fields)
-        .withColumn("event_time", iso_instant(F.col("timestamp")))
-        .select(*RIDE_COLUMNS)
-    )
-    rejected = tagged.where(F.col("_obj").isNull()).select(
-        "message_id", "payload", F.coalesce("_error", F.lit("undecodable payload")).alias("error")
-    )
+    tagged = tag_ride_messages(messages)
+    if distinct:
+        tagged = dedupe_messages(tagged)
+    rides = tagged.where(F.col("_ok")).select(*RIDE_COLUMNS)
+    rejected = tagged.where(~F.col("_ok")).select("message_id", "payload", "error")
     return rides, rejected
 
 

@@ -65,8 +65,8 @@ def ride_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ride_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dead-letter output of decoding: ``message_id, payload, error`` per distinct message."""
-    _, rejected = decode_ride_messages(ride_messages(spark, data_dir))
-    return dedupe_messages(rejected)
+    _, rejected = decode_ride_messages(ride_messages(spark, data_dir), distinct=True)
+    return rejected
 
 
 def ride_message_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,8 +72,7 @@ def create_changelog_table(spark: SparkSession, table: str, ddl: str) -> None:
 def distinct_ride_stream(spark: SparkSession, topic_dir: str, max_files: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Decoded ride points of a ride topic stream, each message id once, and the rejects."""
     msgs = read_table_stream(spark, topic_dir, RIDE_MESSAGES, max_files)
-    rides, rejected = decode_ride_messages(msgs)
-    return rides.dropDuplicates(["message_id"]), rejected.dropDuplicates(["message_id"])
+    return decode_ride_messages(msgs, distinct=True)
 
 
 REVENUE_DDL = "period_start timestamp, total_cost double, total_rides bigint"
