@@ -1,0 +1 @@
+"""The jobs, one function per query, each taking (spark, tables_folder)."""
