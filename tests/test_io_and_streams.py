@@ -270,3 +270,16 @@ def test_aggregate_streams_count_late_rows(spark, sf001, scratch):
         assert got.count() == expected.count()
         exact = [c for c in got.columns if c not in ("total_value",)]
         assert got.select(*exact).exceptAll(expected.select(*exact)).count() == 0
+
+
+def test_top_words_from_streamed_counts(spark, sf001, scratch):
+    from tidewater.plans import text as text_jobs
+
+    root = f"{scratch}/topics5"
+    _topic(spark, sf001, root, "text_lines")
+    jobs.create_changelog_table(spark, "hour_words_t", "hour_start timestamp, word string, est_count bigint")
+    jobs.run_aggregate_stream(jobs.text_line_stream(spark, root, 1), text_jobs.hourly_word_counts, "hour_words_t",
+                              f"{scratch}/ck_hour_words").awaitTermination()
+    got = text_jobs.top_words(jobs.latest_rows(spark.table("hour_words_t"), ["hour_start", "word"]))
+    expected = text_jobs.approx_top_words_per_hour(spark, sf001)
+    assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
