@@ -103,6 +103,10 @@ def test_streams_equal_batch_and_survive_restart(spark, sf001, scratch):
     got = jobs.latest_rows(spark.table("rev_t"), ["period_start"])
     expected = rides.taxi_revenue_per_minute(spark, sf001)
     assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
+    rates = spark.read.parquet(f"{sf001}/exchange_rates.parquet")
+    converted = rides.revenue_in_currencies(got, rates)
+    expected = rides.taxi_revenue_per_minute_converted(spark, sf001)
+    assert converted.count() == expected.count() and converted.exceptAll(expected).count() == 0
 
     spark.sql(f"CREATE TABLE readings_t ({jobs.READINGS_DDL}) USING parquet")
     jobs.await_all(jobs.run_readings_to_table(spark, root, "readings_t", f"{scratch}/ck_rd"))

@@ -137,16 +137,27 @@ def taxi_revenue_per_minute_sql(spark: SparkSession, data_dir: str) -> DataFrame
     return revenue_sql(spark, rides(spark, data_dir, "publish_time", "meter_reading", "ride_status"))
 
 
+def revenue_in_currencies(per_window: DataFrame, rates: DataFrame,
+                          targets: Sequence[str] = DEFAULT_TARGETS) -> DataFrame:
+    """Per-window USD revenue (``period_start, total_cost, total_rides``) in each target currency.
+
+    Works on the batch result or on the folded change log of the revenue
+    stream; the USD rate row is broadcast after a bounded count.
+    """
+    require_rates(rates, "USD", targets)
+    usd = per_window.withColumnRenamed("total_cost", "total_cost_usd")
+    conv = convert_currency(usd, F.lit("USD"), rates, targets)
+    return conv.select("period_start", "total_rides", "total_cost_usd",
+                       *[(F.col("total_cost_usd") * F.col(f"_rate_{t}")).alias(f"total_cost_{t}") for t in targets])
+
+
 def taxi_revenue_per_minute_converted(spark: SparkSession, data_dir: str,
                                       targets: Sequence[str] = DEFAULT_TARGETS) -> DataFrame:
     """Per-minute drop-off revenue in USD and in each target currency."""
     rates = read_table(spark, data_dir, EXCHANGE_RATES)
     require_rates(rates, "USD", targets)
     drops = rides(spark, data_dir, "publish_time", "meter_reading", where=is_dropoff(), statuses=("dropoff",))
-    per_min = revenue_per_window(drops, 60).withColumnRenamed("total_cost", "total_cost_usd")
-    conv = convert_currency(per_min, F.lit("USD"), rates, targets)
-    return conv.select("period_start", "total_rides", "total_cost_usd",
-                       *[(F.col("total_cost_usd") * F.col(f"_rate_{t}")).alias(f"total_cost_{t}") for t in targets])
+    return revenue_in_currencies(revenue_per_window(drops, 60), rates, targets)
 
 
 def discount_table(spark: SparkSession, data_dir: str) -> DataFrame:
