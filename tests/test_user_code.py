@@ -62,3 +62,37 @@ def test_word_count_report_job(spark, scratch):
             assert content.startswith("Header\n\n")
             labels += [l for l in content[len("Header\n\n"):].split("\n") if l]
     assert sorted(labels) == sorted(["✧･ﾟaﾟ･✧: 1", "❀･ﾟ✧･ﾟbﾟ･✧ﾟ･❀: 3", "✧･ﾟcﾟ･✧: 1"])
+
+
+def test_command_line_and_conversion(spark, scratch):
+    import json
+    import tempfile
+
+    import pytest
+
+    from tidewater.__main__ import main
+    from tidewater.plans.persons import HashingTokenizer, convert_and_tokenize
+
+    root = tempfile.mkdtemp(dir=scratch)
+    spark.createDataFrame([("x y x",)], "value string").coalesce(1).write.text(f"{root}/texts")
+    assert main(["word-count-report", "--input", f"{root}/texts", "--output", f"{root}/report", "--header", "H"]) == 0
+    assert spark.read.text(f"{root}/report").where("value = 'H'").count() >= 1
+
+    # Invented identifiers and names, made up for the test.
+    schema = {"fields": [{"name": "ssn", "type": "STRING", "mode": "REQUIRED"},
+                         {"name": "firstname", "type": "STRING", "mode": "REQUIRED"},
+                         {"name": "lastname", "type": "STRING", "mode": "NULLABLE"}]}
+    spark.createDataFrame([(json.dumps(schema),)], "value string").coalesce(1).write.text(f"{root}/schema")
+    spark.createDataFrame([('{"ssn": "900-00-0001", "firstname": "Ana"}',), ('{"firstname": "NoSsn"}',)],
+                          "value string").coalesce(1).write.text(f"{root}/json")
+    spark.createDataFrame([("ssn,firstname,lastname",), ("900-00-0002,Bo,Lund",), ("",), (",x,y",)],
+                          "value string").coalesce(1).write.text(f"{root}/csv")
+    for fmt in ("json", "csv"):
+        counts = convert_and_tokenize(spark, f"{root}/schema", f"{root}/{fmt}", fmt, f"{root}/out_{fmt}", "parquet",
+                                      dead_letter_dir=f"{root}/dead_{fmt}", client_factory=HashingTokenizer)
+        assert counts == {"written": 1, "dead_lettered": 1}
+        row = spark.read.parquet(f"{root}/out_{fmt}").first()
+        assert len(row.ssn) == 16
+    with pytest.raises(ValueError):
+        main(["convert", "--schema", f"{root}/schema", "--input", f"{root}/json", "--input-format", "xml",
+              "--output", f"{root}/never", "--output-format", "parquet"])
