@@ -116,8 +116,28 @@ def status_prefilter(statuses: Sequence[str]) -> Column:
     return test
 
 
+def _occurrences(text: Column, needle: str) -> Column:
+    return (F.length(text) - F.length(F.replace(text, F.lit(needle), F.lit("")))) / len(needle)
+
+
+def surely_status(status: str) -> Column:
+    """True only for payloads that either fail to decode or decode to exactly ``status``.
+
+    Without a backslash a JSON string cannot hold a double quote, so the text
+    ``"ride_status": "<status>"`` is a key and its value; with a single ``{``
+    there is no nested object, and with a single ``"ride_status"`` there is no
+    second key.  Such a payload, if it decodes at all, has that status, so a
+    job that drops the status (and undecodable payloads) may skip parsing it.
+    """
+    text = F.col("payload").cast("string")
+    return (~text.contains("\\")
+            & (_occurrences(text, "{") == 1)
+            & (_occurrences(text, '"ride_status"') == 1)
+            & text.contains(f'"ride_status": "{status}"'))
+
+
 def decoded_rides(messages: DataFrame, *columns: str, where: Column | None = None,
-                  statuses: Sequence[str] = ()) -> DataFrame:
+                  statuses: Sequence[str] = (), skip_status: str | None = None) -> DataFrame:
     """Distinct messages decoded into ride points, undecodable ones skipped.
 
     Each payload is parsed once, in a projection ahead of the
@@ -127,10 +147,13 @@ def decoded_rides(messages: DataFrame, *columns: str, where: Column | None = Non
     de-duplicating after decoding is exact, and the shuffle carries only
     ``columns`` (``message_id`` is always kept).  ``statuses`` adds an exact
     raw-text pre-filter (see :func:`status_prefilter`) for jobs that keep
-    only those statuses.
+    only those statuses; ``skip_status`` one (see :func:`surely_status`) for
+    jobs that drop that status.
     """
     if statuses:
         messages = messages.where(status_prefilter(statuses))
+    if skip_status:
+        messages = messages.where(~surely_status(skip_status))
     tagged = _tag_payloads(messages)
     fields = [typed_field(F.col("_obj"), name, kind).alias(name) for name, kind in RIDE_FIELDS]
     decoded = tagged.select("message_id", "publish_time", F.col("_obj").isNotNull().alias("_ok"), *fields)

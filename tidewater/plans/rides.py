@@ -48,13 +48,14 @@ def ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rides(spark: SparkSession, data_dir: str, *columns: str, where: Column | None = None,
-          statuses: tuple[str, ...] = ()) -> DataFrame:
+          statuses: tuple[str, ...] = (), skip_status: str | None = None) -> DataFrame:
     """Distinct, decodable ride points of the table, restricted to ``columns``.
 
     ``statuses`` lets a job that keeps only those statuses skip parsing most
     other messages (an exact pre-filter on the raw payload).
     """
-    return decoded_rides(ride_messages(spark, data_dir), *columns, where=where, statuses=statuses)
+    return decoded_rides(ride_messages(spark, data_dir), *columns, where=where, statuses=statuses,
+                         skip_status=skip_status)
 
 
 # -- decoding -----------------------------------------------------------------
@@ -347,7 +348,7 @@ def ride_panes(spark: SparkSession, data_dir: str, gap_seconds: int = RIDE_GAP_S
     and a session's trailing single message can be told apart.
     """
     kept = rides(spark, data_dir, "ride_id", "publish_time", "ride_status", "timestamp",
-                 where=~F.col("ride_status").eqNullSafe("enroute"))
+                 where=~F.col("ride_status").eqNullSafe("enroute"), skip_status="enroute")
     panes = count_panes(sessionize(kept, ["ride_id"], "publish_time", gap_seconds, tiebreak=["message_id"]))
     order = F.struct("publish_time", "message_id")
     return panes.groupBy("ride_id", "session_start", "pane_no").agg(
