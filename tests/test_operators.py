@@ -205,3 +205,32 @@ def test_deduplicated_frames_compose_with_set_operations(spark, sf001):
     once = dedupe_messages(raw)
     assert once.count() == raw.select("message_id").distinct().count()
     assert once.exceptAll(once).count() == 0
+
+
+def test_enroute_exclusion_is_exact(spark):
+    from tidewater.functions.rides import status_prefilter, surely_status, tag_ride_messages
+
+    # Made-up payloads probing the raw-text rules.
+    payloads = [
+        '{"ride_id": "a", "ride_status": "enroute"}',
+        '{"ride_id": "a", "ride_status": "enroute"',
+        '{"ride_id": "a", "meta": {"ride_status": "enroute"}}',
+        '{"ride_id": "a", "note": "{", "ride_status": "enroute"}',
+        '{"ride_id": "a", "note": "\\"ride_status\\": \\"enroute\\"", "ride_status": "pickup"}',
+        '{"ride_status": "enroute", "ride_status": "dropoff"}',
+        '{"ride_status":"enroute"}',
+        '{"ride_status": "Enroute"}',
+        '{"ride_status": "enroute2"}',
+        '{"ride_status": "dropoff", "note": "enroute"}',
+        '{"ride_status": "drop\\u006fff"}',
+    ]
+    rows = [(i, dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc), p.encode()) for i, p in enumerate(payloads)]
+    df = spark.createDataFrame(rows, "message_id long, publish_time timestamp, payload binary")
+    tagged = tag_ride_messages(df).select("message_id", "_ok", "ride_status")
+    flags = df.select("message_id", surely_status("enroute").alias("skip"),
+                      status_prefilter(["dropoff"]).alias("maybe_dropoff"))
+    for r in tagged.join(flags, "message_id").collect():
+        if r.skip:
+            assert not r._ok or r.ride_status == "enroute", payloads[r.message_id]
+        if r._ok and r.ride_status == "dropoff":
+            assert r.maybe_dropoff, payloads[r.message_id]
