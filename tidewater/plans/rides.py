@@ -389,8 +389,9 @@ def taxi_late_message_report(spark: SparkSession, data_dir: str, window_seconds:
                              delay_seconds: int = 0, block_rows: int = 100_000) -> DataFrame:
     """Ride messages that arrive after their revenue window was already emitted.
 
-    Arrival order is the order of rows in the topic's files
-    (``_metadata.file_name``, ``_metadata.row_index``).  A streaming revenue
+    Arrival order is the order of rows within each of the topic's files
+    (``_metadata.file_path``, ``_metadata.row_index``); each file is one
+    arrival sequence.  A streaming revenue
     query emits a window once its watermark, the greatest publish time seen so
     far minus ``delay_seconds``, passes the window's end; a message is late if
     the watermark at its arrival already had.  The running maximum over the
@@ -400,7 +401,7 @@ def taxi_late_message_report(spark: SparkSession, data_dir: str, window_seconds:
     """
     raw = spark.read.parquet(f"{data_dir.rstrip('/')}/{RIDE_MESSAGES}.parquet").select(
         "message_id", "publish_time",
-        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.row_index").alias("row_index"))
     raw = raw.withColumn("block", F.floor(F.col("row_index") / block_rows).cast("bigint"))
     in_block = Window.partitionBy("file_name", "block").orderBy("row_index")
