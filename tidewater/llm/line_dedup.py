@@ -8,6 +8,7 @@ its order.  Only hashes are shuffled for the counts, never texts.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -88,21 +89,21 @@ def _without_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
 
 def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
                       min_chars: int = MIN_KEY_CHARS, keep_first: bool = False) -> DataFrame:
-    """Every row of ``docs(doc_id, text)`` with what remains: ``doc_id, n_lines, n_dropped, kept``.
+    """``docs`` with a column ``lines``: struct of ``n_lines``, ``n_dropped`` and the text ``kept``.
 
     A null or empty text is one empty line, which is always kept.  Rows that
     repeat a document id count as documents of their own and are all returned.
     Rows without an id are returned unchanged and not counted.
     """
-    docs = docs.select("doc_id", "text")
     dropped = shared_lines(docs.where(F.col("doc_id").isNotNull()), min_documents, min_chars, keep_first)
-    return (docs.join(dropped, "doc_id", "left")
-            .select("doc_id", _without_lines("text", "lines").alias("result"))
-            .select("doc_id", "result.*"))
+    # A name that no column of the documents can clash with by accident.
+    found = f"shared_lines_{uuid.uuid4().hex}"
+    return (docs.join(dropped.withColumnRenamed("lines", found), "doc_id", "left")
+            .withColumn("lines", _without_lines("text", found)).drop(found))
 
 
 def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line counts and the digest of the remaining text of every document."""
     kept = drop_shared_lines(tables.read(spark, data_dir, "documents", "doc_id", "text"))
-    return kept.select("doc_id", "n_lines", "n_dropped",
-                       F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+    return kept.select("doc_id", "lines.n_lines", "lines.n_dropped",
+                       F.sha2(F.col("lines.kept").cast("binary"), 256).alias("kept_sha256"))

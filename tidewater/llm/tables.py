@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import ship_package
 from tidewater.sources.tables import table_path
 
 
 def read(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
-    """Table ``name`` of ``data_dir``, only the named columns."""
+    """Table ``name`` of ``data_dir``, only the named columns, for functions that run on executors."""
+    ship_package(spark)
     return spark.read.parquet(table_path(data_dir, name)).select(*columns)
 
 
