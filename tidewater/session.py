@@ -8,7 +8,10 @@ with the executor that wrote it, so the library never falls back to one.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -77,26 +80,27 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-_SHIPPED = False
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package's functions usable in the session's Python workers.
+    """Make this package importable in the session's Python workers.
 
     Jobs that run Python on executors (pandas functions, stateful stream
-    functions) pickle references to functions of this package.  Registering
-    the package with cloudpickle's pickle-by-value sends their code with the
-    task, so workers need no installed copy and no file is written.
+    functions) refer to functions of this package.  Spark sends an archive of
+    it to every executor once per application, so that nothing has to be
+    installed there.
     """
-    global _SHIPPED
-    if _SHIPPED:
+    context = spark.sparkContext
+    if context.applicationId in _SHIPPED:
         return
-    import sys
-
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
-    _SHIPPED = True
+    package = Path(__file__).parent
+    archive = Path(tempfile.mkdtemp(prefix=f"{package.name}-")) / f"{package.name}.zip"
+    with zipfile.ZipFile(archive, "w") as out:
+        for source in sorted(package.rglob("*.py")):
+            out.write(source, source.relative_to(package.parent))
+    context.addPyFile(str(archive))
+    _SHIPPED.add(context.applicationId)
 
 
 # Settings for large inputs on a cluster.  Adaptive execution coalesces small
