@@ -47,8 +47,13 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self._tokenizer = Tokenizer.from_file(path)
+        # Lower-case letters need no normalising and no splitting, which take most of the time.
+        self._letters = Tokenizer.from_file(path)
+        self._letters.normalizer = None
+        self._letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self._ids: dict[str, bytes] = {"": b""}
 
     def encode(self, text: str) -> bytes:
@@ -66,21 +71,29 @@ class WordTokenizer:
 
     def _learn(self, words: set[str]) -> None:
         known = self._ids
-        parts = {word: _plain_parts(word) for word in words}
-        new = list({part for found in parts.values() for part in found if part not in known})
-        for part, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        plain, parts = {}, set()
+        for word in words:
+            if found := _plain_parts(word):
+                plain[word] = found
+                parts.update(found)
+        self._encode(self._letters, [part for part in parts if part not in known])
+        for word, (body, mark) in plain.items():
+            known[word] = known[body] + known[mark]
+        self._encode(self._tokenizer, [word for word in words if word not in plain])
+
+    def _encode(self, tokenizer, words: list[str]) -> None:
+        for word, encoding in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
             ids = encoding.ids
-            known[part] = struct.pack(f"<{len(ids)}I", *ids)
-        for word, found in parts.items():
-            known[word] = b"".join([known[part] for part in found])
+            self._ids[word] = struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _plain_parts(word: str) -> tuple[str, ...]:
-    """A word's parts that the tokenizer treats alone: its letters, and one closing mark."""
+def _plain_parts(word: str) -> tuple[str, str] | None:
+    """A word's letters in lower case and its closing mark, which the tokenizer treats apart.
+
+    None for anything but Latin letters, whose lower case needs no context.
+    """
     body, mark = (word[:-1], word[-1]) if word[-1:] in {".", ",", ";", ":", "!", "?"} else (word, "")
-    if body.isalpha() and max(body) < "ɐ":  # Latin letters, whose lower case needs no context
-        return (body.lower(), mark) if mark else (body.lower(),)
-    return (word,)
+    return (body.lower(), mark) if body.isalpha() and max(body) < "ɐ" and "İ" not in body else None
 
 
 @lru_cache(maxsize=2)
