@@ -29,7 +29,7 @@ STEP_TOKENS = 16 * WINDOW          # tokens of one step group
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 1_500_000
 _ID_BYTES = 4
 _PER_PARTITION = 1 << 40           # sequence ids that each partition may use
 
@@ -66,20 +66,25 @@ class WordTokenizer:
             if len(known) > _CACHED_WORDS:
                 known.clear()
                 known[""] = b""
-            self._learn({word for word in words if word not in known})
-            return b"".join([known[word] for word in words])
+            new = self._learn({word for word in words if word not in known})
+            return b"".join([known[word] if word in known else new[word] for word in words])
+
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        """Encode new words; returns those that are not remembered.
 
-    def _learn(self, words: set[str]) -> None:
+        Most words are rare, so the forms of a word with capitals or a closing
+        mark are remembered only once its letters have been seen before.
+        """
         known = self._ids
-        plain, parts = {}, set()
-        for word in words:
-            if found := _plain_parts(word):
-                plain[word] = found
-                parts.update(found)
-        self._encode(self._letters, [part for part in parts if part not in known])
-        for word, (body, mark) in plain.items():
-            known[word] = known[body] + known[mark]
+        plain = {word: found for word in words if (found := _plain_parts(word))}
+        new = {part for parts in plain.values() for part in parts if part not in known}
+        self._encode(self._letters, list(new))
         self._encode(self._tokenizer, [word for word in words if word not in plain])
+        rare = {}
+        for word, (body, mark) in plain.items():
+            if word not in known:
+                (rare if body in new else known)[word] = known[body] + known[mark]
+        return rare
 
     def _encode(self, tokenizer, words: list[str]) -> None:
         for word, encoding in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
