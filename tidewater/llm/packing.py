@@ -29,7 +29,7 @@ STEP_TOKENS = 16 * WINDOW          # tokens of one step group
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-_CACHED_WORDS = 1_500_000
+_CACHED_WORDS = 400_000            # in each of two generations
 _ID_BYTES = 4
 _PER_PARTITION = 1 << 40           # sequence ids that each partition may use
 
@@ -54,7 +54,9 @@ class WordTokenizer:
         self._letters = Tokenizer.from_file(path)
         self._letters.normalizer = None
         self._letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        # Two generations: words that are still in use move on from the older one.
         self._ids: dict[str, bytes] = {"": b""}
+        self._older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
@@ -64,8 +66,8 @@ class WordTokenizer:
             return b"".join([known[word] for word in words])
         except KeyError:
             if len(known) > _CACHED_WORDS:
-                known.clear()
-                known[""] = b""
+                self._older, self._ids = known, {"": b""}
+                known = self._ids
             new = self._learn({word for word in words if word not in known})
             return b"".join([known[word] if word in known else new[word] for word in words])
 
@@ -76,8 +78,10 @@ class WordTokenizer:
         mark are remembered only once its letters have been seen before.
         """
         known = self._ids
+        words -= self._recall(words)
         plain = {word: found for word in words if (found := _plain_parts(word))}
         new = {part for parts in plain.values() for part in parts if part not in known}
+        new -= self._recall(new)
         self._encode(self._letters, list(new))
         self._encode(self._tokenizer, [word for word in words if word not in plain])
         rare = {}
@@ -86,6 +90,13 @@ class WordTokenizer:
                 (rare if body in new else known)[word] = known[body] + known[mark]
         return rare
 
+    def _recall(self, words: set[str]) -> set[str]:
+        """Move words over from the older generation; returns those it had."""
+        found = {word for word in words if word in self._older}
+        for word in found:
+            self._ids[word] = self._older[word]
+        return found
+
     def _encode(self, tokenizer, words: list[str]) -> None:
         for word, encoding in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
             ids = encoding.ids

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 # Texts are hashed in slices of about this many bytes, which bounds the memory
 # of the 8-byte intermediates; a longer text is a slice of its own.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
