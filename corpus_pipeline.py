@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.llm import (
     decontamination, line_dedup, near_duplicates, packing, tables, toxicity,
 )
-from tidewater.session import run_dir, ship_package
+from tidewater.session import run_dir
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,6 +28,7 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that ten or more documents share from all but the first of them."""
+    tables.prepare(spark)
     kept = line_dedup.drop_shared_lines(docs, keep_first=True)
     return (kept.withColumn("text", F.col("lines.kept"))
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -36,6 +37,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of every group of near duplicates."""
+    tables.prepare(spark)
     classes = near_duplicates.near_duplicate_classes(docs)
     return docs.join(classes.where("doc_id != class_id").select("doc_id"), "doc_id", "left_anti")
 
@@ -49,6 +51,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the remaining documents into training sequences."""
+    tables.prepare(spark)
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
 
 
@@ -63,7 +66,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``sf_dir``; returns the packed sequences."""
-    ship_package(spark)
+    tables.prepare(spark)
     folder = run_dir(spark, "corpus-pipeline")
     docs = spark.read.parquet(tables.table_path(sf_dir, "documents"))
     for name, stage in STAGES:

@@ -29,7 +29,7 @@ STEP_TOKENS = 16 * WINDOW          # tokens of one step group
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-_CACHED_WORDS = 400_000            # in each of two generations
+_CACHED_WORDS = 350_000            # in each of two generations
 _ID_BYTES = 4
 _PER_PARTITION = 1 << 40           # sequence ids that each partition may use
 

@@ -9,9 +9,20 @@ from tidewater.session import ship_package
 from tidewater.sources.tables import table_path
 
 
-def read(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
-    """Table ``name`` of ``data_dir``, only the named columns, for functions that run on executors."""
+# Rows that executors hand to Python at a time.  Texts may be long, and a worker
+# holds all texts of a batch in memory.
+BATCH_ROWS = 500
+
+
+def prepare(spark: SparkSession) -> None:
+    """Let the session run this package's functions on executors, in batches of bounded memory."""
     ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
+def read(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
+    """Table ``name`` of ``data_dir``, only the named columns, in a session that is prepared."""
+    prepare(spark)
     return spark.read.parquet(table_path(data_dir, name)).select(*columns)
 
 
