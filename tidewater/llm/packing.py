@@ -29,7 +29,7 @@ STEP_TOKENS = 16 * WINDOW          # tokens of one step group
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-_CACHED_WORDS = 350_000            # in each of two generations
+_CACHED_WORDS = 250_000            # in each of two generations
 _ID_BYTES = 4
 _PER_PARTITION = 1 << 40           # sequence ids that each partition may use
 
@@ -114,6 +114,8 @@ def _plain_parts(word: str) -> tuple[str, str] | None:
 
 @lru_cache(maxsize=2)
 def _tokenizer(path: str) -> WordTokenizer:
+    # Spark runs one task per core; a thread pool in each would only take memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordTokenizer(path)
 
 
