@@ -198,9 +198,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     an id have a null class, and rows that repeat one have that document's
     least class.  Needs a checkpoint folder (``spark.checkpoint.dir``).
     """
-    context = docs.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(checkpoint_root(docs.sparkSession))
+    checkpoint_root(docs.sparkSession)
     sketches = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
                 .mapInArrow(_sketch_rows, "doc_id bigint, content binary, runs bigint, sketch array<bigint>")
                 .checkpoint())
