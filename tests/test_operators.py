@@ -1,4 +1,4 @@
-"""Operators on the small inline examples (countries, scores, jobs, rates ...)."""
+"""Operators on small invented rows."""
 
 from __future__ import annotations
 
@@ -8,87 +8,71 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.functions.json_fields import parse_json_object
+from tidewater.functions.persons import PERSON_SCHEMA, csv_fields
 from tidewater.functions.rides import decode_ride_messages
 from tidewater.functions.sensors import parse_sensor_lines
 from tidewater.operators import aggregates as A
 from tidewater.operators import joins as J
 from tidewater.operators import routing as R
+from tidewater.sources.files import read_records, write_records
+from tidewater.sources.tables import DUPLICATE_KEYS_CONF
 from tidewater.operators.windows import sessionize, count_panes, tumbling, window_start
 
-COUNTRIES = [("China", 1389, "Asia"), ("India", 1311, "Asia"), ("Indonesia", 273, "Asia"), ("Japan", 126, "Asia"),
-             ("USA", 331, "America"), ("Brazil", 212, "America"), ("Egypt", 102, "Africa"), ("Ghana", 31, "Africa"),
-             ("Spain", 47, "Europe"), ("Ireland", 5, "Europe"), ("Australia", 25, "Oceania")]
+# Invented depots: name, parcels handled, region.
+DEPOTS = [("d1", 40, "north"), ("d2", 75, "north"), ("d3", 12, "north"), ("d4", 90, "south"), ("d5", 8, "south"),
+          ("d6", 33, "west")]
 
 
 @pytest.fixture
-def countries(spark):
-    return spark.createDataFrame(COUNTRIES, "country string, population long, continent string")
+def depots(spark):
+    return spark.createDataFrame(DEPOTS, "depot string, parcels long, region string")
 
 
-def test_counts_sums_means(countries):
-    assert A.count_global(countries).first()["count"] == 11
-    counts = dict(A.count_per_key(countries, "continent").collect())
-    assert counts == {"Asia": 4, "America": 2, "Africa": 2, "Europe": 2, "Oceania": 1}
-    sums = dict(A.sum_per_key(countries, "population", "continent").collect())
-    assert sums == {"Asia": 3099, "America": 543, "Africa": 133, "Europe": 52, "Oceania": 25}
-    means = dict(A.mean_per_key(countries, "population", "continent").collect())
-    assert means["Asia"] == 774.75 and means["Oceania"] == 25.0
+def test_top_per_key(depots):
+    top = {r.region: r.top_values for r in A.top_values_per_group(depots, ["region"], "parcels", 2).collect()}
+    assert top == {"north": [75, 40], "south": [90, 8], "west": [33]}
 
 
-def test_top_per_key(countries):
-    top = {r.continent: r.top_values for r in A.top_values_per_group(countries, ["continent"], "population", 2).collect()}
-    assert top == {"Asia": [1389, 1311], "America": [331, 212], "Africa": [102, 31], "Europe": [47, 5], "Oceania": [25]}
-
-
-def test_top_per_key_plans_partial_limit(countries):
-    plan = A.top_n_per_group(countries, ["continent"], [F.col("population").desc()], 2)._jdf.queryExecution().executedPlan().toString()
+def test_top_per_key_plans_partial_limit(depots):
+    plan = A.top_n_per_group(depots, ["region"], [F.col("parcels").desc()], 2)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
 
 
-def test_top_global(countries):
-    rows = A.top_global(countries, [F.col("population").desc(), F.col("country")], 3).collect()
-    assert [(r["rank"], r.country) for r in rows] == [(1, "China"), (2, "India"), (3, "USA")]
+def test_top_global(depots):
+    rows = A.top_global(depots, [F.col("parcels").desc(), F.col("depot")], 3).collect()
+    assert [(r["rank"], r.depot) for r in rows] == [(1, "d4"), (2, "d2"), (3, "d1")]
 
 
-def test_scores_windows(spark):
-    scores = spark.createDataFrame(
-        [("Marina", 1000, 0), ("Cristina", 2000, 10), ("Cristina", 2000, 50), ("Cristina", 2000, 80),
-         ("Juan", 2000, 90), ("Juan", 1000, 100), ("Marina", 3000, 110)], "player string, score long, t long")
-    scores = scores.withColumn("ts", F.timestamp_seconds("t"))
-    w = tumbling(scores, "ts", 60)
-    per_key = {(r.window_start.second + 60 * r.window_start.minute, r.player): r.total
-               for r in w.groupBy("window_start", "player").agg(F.sum("score").alias("total")).collect()}
-    assert per_key == {(0, "Marina"): 1000, (0, "Cristina"): 4000, (60, "Cristina"): 2000, (60, "Juan"): 3000,
-                       (60, "Marina"): 3000}
-    totals = sorted(r.total for r in w.groupBy("window_start").agg(F.sum("score").alias("total")).collect())
-    assert totals == [5000, 8000]
+def test_tumbling_totals(spark):
+    scans = spark.createDataFrame([("a", 3, 5), ("b", 4, 29), ("a", 5, 30), ("a", 6, 59), ("b", 7, 60)],
+                                  "belt string, weight long, t long").withColumn("ts", F.timestamp_seconds("t"))
+    totals = {(int(r.window_start.timestamp()), r.belt): r.total
+              for r in tumbling(scans, "ts", 30).groupBy("window_start", "belt")
+              .agg(F.sum("weight").alias("total")).collect()}
+    assert totals == {(0, "a"): 3, (0, "b"): 4, (30, "a"): 11, (60, "b"): 7}
 
 
 @pytest.fixture
-def jobs_hobbies(spark):
-    jobs = spark.createDataFrame([("John", "Data Scientist"), ("Rebecca", "Full Stack Engineer"),
-                                  ("John", "Data Engineer"), ("Alice", "CEO"), ("Charles", "Web Designer"),
-                                  ("Ruben", "Tech Writer")], "name string, job string")
-    hobbies = spark.createDataFrame([("John", "Baseball"), ("Rebecca", "Football"), ("John", "Piano"),
-                                     ("Rebecca", "Acting"), ("Alice", "Photoshop"), ("Charles", "Coding"),
-                                     ("Rebecca", "Reading")], "name string, hobbie string")
-    return jobs, hobbies
-
-
-def test_cogroup(jobs_hobbies):
-    jobs, hobbies = jobs_hobbies
-    got = {r.name: (r.jobs, r.hobbies) for r in J.cogroup({"jobs": jobs, "hobbies": hobbies}, "name",
-                                                          {"jobs": "job", "hobbies": "hobbie"}).collect()}
-    assert got["John"] == (["Data Engineer", "Data Scientist"], ["Baseball", "Piano"])
-    assert got["Ruben"] == (["Tech Writer"], [])
-    assert len(got) == 5
-
-
-def test_inner_and_broadcast_join_agree(jobs_hobbies):
-    jobs, hobbies = jobs_hobbies
-    a = J.inner_join(jobs, hobbies, "name")
-    b = J.broadcast_join(jobs, hobbies, "name")
-    assert a.count() == 9 and sorted(a.collect()) == sorted(b.collect())
+def routes_drivers(spark):
+    routes = spark.createDataFrame([("van1", "harbour"), ("van1", "airport"), ("van2", "harbour"), ("van3", "mill")],
+                                   "van string, route string")
+    drivers = spark.createDataFrame([("van1", "Ode"), ("van1", "Bix"), ("van2", "Tam"), ("van4", "Lu")],
+                                    "van string, driver string")
+    return routes, drivers
+
+
+def test_cogroup(routes_drivers):
+    routes, drivers = routes_drivers
+    got = {r.van: (r.routes, r.drivers) for r in J.cogroup({"routes": routes, "drivers": drivers}, "van",
+                                                          {"routes": "route", "drivers": "driver"}).collect()}
+    assert got == {"van1": (["airport", "harbour"], ["Bix", "Ode"]), "van2": (["harbour"], ["Tam"]),
+                   "van3": (["mill"], []), "van4": ([], ["Lu"])}
+
+
+def test_inner_and_broadcast_join_agree(routes_drivers):
+    a, b = J.inner_join(*routes_drivers, "van"), J.broadcast_join(*routes_drivers, "van")
+    assert a.count() == 5 and sorted(a.collect()) == sorted(b.collect())
     assert "BroadcastHashJoin" in b._jdf.queryExecution().executedPlan().toString()
 
 
@@ -100,16 +84,12 @@ def test_null_safe_join(spark):
 
 
 def test_currency_convert(spark):
-    amounts = spark.createDataFrame([("USD", 2.728281), ("EUR", 3.141592), ("CHF", 1729.0)], "currency string, amount double")
-    rates = spark.createDataFrame(
-        [("USD", "CHF", 0.966), ("USD", "EUR", 0.912), ("USD", "USD", 1.0), ("EUR", "CHF", 1.05), ("EUR", "EUR", 1.0),
-         ("EUR", "USD", 1.09), ("CHF", "CHF", 1.0), ("CHF", "EUR", 0.944), ("CHF", "USD", 1.035)],
-        "src string, dst string, rate double")
-    conv = J.convert_currency(amounts, F.col("currency"), rates, ["CHF", "EUR", "USD"])
-    got = {r.currency: (r.amount * r._rate_CHF, r.amount * r._rate_EUR, r.amount * r._rate_USD) for r in conv.collect()}
-    assert got["USD"] == pytest.approx((2.635519446, 2.488192272, 2.728281))
-    assert got["EUR"] == pytest.approx((3.2986716, 3.141592, 3.42433528))
-    assert got["CHF"] == pytest.approx((1729, 1632.176, 1789.515))
+    amounts = spark.createDataFrame([("USD", 10.0), ("SEK", 200.0)], "currency string, amount double")
+    rates = spark.createDataFrame([("USD", "SEK", 8.0), ("USD", "USD", 1.0), ("SEK", "USD", 0.25), ("SEK", "SEK", 1.0)],
+                                  "src string, dst string, rate double")
+    conv = J.convert_currency(amounts, F.col("currency"), rates, ["SEK", "USD"])
+    got = {r.currency: (r.amount * r._rate_SEK, r.amount * r._rate_USD) for r in conv.collect()}
+    assert got == {"USD": (80.0, 10.0), "SEK": (200.0, 50.0)}
     with pytest.raises(ValueError):
         J.require_rates(rates, "USD", ["GBP"])
 
@@ -142,6 +122,38 @@ def test_mergeable_mean_ignores_partitioning(spark):
     assert dict((r.k, r.result) for r in keyed.collect()) == {0: 49.0, 1: 50.0}
 
 
+def test_mergeable_mean_of_nothing_is_one_null(spark):
+    nothing = spark.range(5).select(F.col("id").cast("double").alias("v")).where("v < 0")
+    assert [r.result for r in A.mergeable_aggregate(nothing, "v", [], A.MEAN).collect()] == [None]
+
+
+def test_json_object_is_alone_in_its_text(spark):
+    # Made-up payloads, some deliberately malformed.
+    texts = ['{"a": 1}', ' {"a": 1}\n', '{"z": 1, "z": 2}', '{"a": 1} x', '{"a": 1}{"b": 2}', '{"a": 1}] y', "[1]", ""]
+    spark.conf.set(DUPLICATE_KEYS_CONF, "true")
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i for r in df.where(parse_json_object(F.col("t")).isNotNull()).collect()}
+    assert got == {0, 1, 2}
+
+
+@pytest.mark.parametrize("line, fields", [
+    (",a,b", ["", "a", "b"]), ("a,,", ["a", "", ""]), ('1,"A, ""x""", c ', ["1", 'A, "x"', " c "]),
+    ('1,"Ana"x,R', None), ('"' + "q" * 1_000_000 + '",b', ["q" * 1_000_000, "b"]), ("," * 100_000, [""] * 100_001),
+])
+def test_csv_fields_of_any_length(spark, line, fields):
+    df = spark.createDataFrame([(line,)], "line string")
+    assert df.select(csv_fields(F.col("line"))).first()[0] == fields
+
+
+def test_csv_output_reads_back_unchanged(spark, scratch):
+    rows = [("1", " Ana ", 'say "hi", you'), ("2", "b", None), ("ssn", "firstname", "lastname")]
+    df = spark.createDataFrame(rows, "ssn string, firstname string, lastname string")
+    write_records(df, f"{scratch}/csv-round-trip", "csv")
+    valid, rejected = read_records(spark, f"{scratch}/csv-round-trip/*.csv", "csv", PERSON_SCHEMA)
+    assert rejected.count() == 0
+    assert sorted(tuple(r)[1:] for r in valid.collect()) == rows
+
+
 def _envelope(spark, rows):
     data = [(i, dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=s),
              json.dumps(p).encode() if isinstance(p, dict) else p) for i, s, p in rows]

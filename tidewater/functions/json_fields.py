@@ -18,10 +18,16 @@ _FLOATING = ["FLOAT", "DOUBLE"]
 _OBJECT_START = r"^[ \t\n\r]*\{"
 
 
+# Spark's parser stops after the first value, so each text is parsed as the first
+# element of an array that ends in this mark; text after the value hides the mark.
+_END_MARK = "end of the parsed text"
+
+
 def parse_json_object(text: Column) -> Column:
-    """VARIANT of ``text`` if it is a single JSON object, else null."""
-    parsed = F.try_parse_json(text)
-    return F.when(text.rlike(_OBJECT_START), parsed)
+    """VARIANT of ``text`` if it is a single JSON object with nothing after it, else null."""
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END_MARK}"]')))
+    whole = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
+    return F.when(text.rlike(_OBJECT_START) & whole, F.variant_get(parsed, "$[0]", "variant"))
 
 
 def json_error(raw: Column, text: Column, parsed: Column) -> Column:

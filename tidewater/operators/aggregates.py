@@ -19,26 +19,6 @@ from pyspark.sql import functions as F
 from tidewater.session import ship_package
 
 
-def count_global(df: DataFrame) -> DataFrame:
-    """Number of rows, one row even for an empty input."""
-    return df.agg(F.count(F.lit(1)).alias("count"))
-
-
-def count_per_key(df: DataFrame, *keys: str) -> DataFrame:
-    """Number of rows per key."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
-
-
-def sum_per_key(df: DataFrame, value: str, *keys: str) -> DataFrame:
-    """Sum of ``value`` per key (nulls ignored)."""
-    return df.groupBy(*keys).agg(F.sum(value).alias("total"))
-
-
-def mean_per_key(df: DataFrame, value: str, *keys: str) -> DataFrame:
-    """Arithmetic mean of ``value`` per key."""
-    return df.groupBy(*keys).agg(F.avg(value).alias("mean"))
-
-
 def ordered_concat(value: Column, order: Sequence[Column], sep: str = ". ") -> Column:
     """Non-null ``value`` joined by ``sep`` in ``order``; ``''`` when there is none.
 
@@ -111,6 +91,10 @@ MEAN = CombineFn(
 )
 
 
+# Keys for which a task holds accumulators at a time.
+MAX_OPEN_KEYS = 100_000
+
+
 def mergeable_aggregate(df: DataFrame, value: str, keys: Sequence[str], fn: CombineFn,
                         result_type: str = "double", out: str = "result") -> DataFrame:
     """Apply a user :class:`CombineFn` per key with partial accumulation.
@@ -127,15 +111,21 @@ def mergeable_aggregate(df: DataFrame, value: str, keys: Sequence[str], fn: Comb
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict[tuple, list[float]] = {}
+
+        def rows() -> pd.DataFrame:
+            return pd.DataFrame([[*k, acc] for k, acc in accs.items()], columns=keys + ["_acc"])
+
         for pdf in batches:
+            if len(accs) >= MAX_OPEN_KEYS:  # a key's accumulators are merged later anyway
+                yield rows()
+                accs.clear()
             if keys:
                 for k, grp in pdf.groupby(keys, dropna=False, sort=False):
                     k = k if isinstance(k, tuple) else (k,)
                     accs[k] = fn.add(accs.get(k, fn.create()), grp[value])
             elif len(pdf):
                 accs[()] = fn.add(accs.get((), fn.create()), pdf[value])
-        rows = [list(k) + [acc] for k, acc in accs.items()]
-        yield pd.DataFrame(rows, columns=keys + ["_acc"])
+        yield rows()
 
     ship_package(df.sparkSession)
     partial = df.select(*keys, value).mapInPandas(partials, acc_schema)
@@ -149,6 +139,7 @@ def mergeable_aggregate(df: DataFrame, value: str, keys: Sequence[str], fn: Comb
 
     if keys:
         return partial.groupBy(*keys).applyInPandas(finish, final_schema)
-    # A global aggregate: all partials (one per task) form one group.
+    # A global aggregate: all partials (one per task) form one group, which exists without rows too.
+    partial = partial.union(df.sparkSession.createDataFrame([(fn.create(),)], acc_schema))
     return partial.groupBy(F.lit(0).alias("_g")).applyInPandas(
         lambda pdf: finish(pdf), final_schema)

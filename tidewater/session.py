@@ -3,7 +3,7 @@
 Jobs that write intermediate tables, stream checkpoints or dead-letter
 folders put them under the cluster's shared checkpoint folder, read from
 ``spark.checkpoint.dir``.  A machine-local temporary folder would vanish
-with the executor that wrote it, so the library never falls back to one.
+with the executor that wrote it, so only sessions on one machine use one.
 """
 
 from __future__ import annotations
@@ -21,17 +21,22 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: jobs that need durable scratch
-    space must run on a session configured with a shared folder.
+    A session on one machine may go without: it gets a temporary folder.  On a
+    cluster the folder must be configured, as all executors have to reach it.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    context = spark.sparkContext
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = context.getCheckpointDir()
+    if not root and context.master.startswith("local") and "cluster" not in context.master:
+        root = tempfile.mkdtemp(prefix="tidewater-checkpoints-")
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; configure a shared folder for "
             "checkpoints and intermediate tables"
         )
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -50,23 +55,13 @@ def materialize(df):
     """Write ``df`` once to the shared checkpoint folder and read it back.
 
     Used where a plan reads the same expensive input in two branches (for
-    example rows and their per-bucket summary); it also cuts the lineage, so a
-    lost executor does not force recomputing the input.  Without a configured
-    checkpoint folder the frame is returned as it is and recomputed instead.
+    example rows and their per-bucket summary), and where rows must not be
+    computed twice; it also cuts the lineage, so a lost executor does not force
+    recomputing the input.  Streams are returned as they are.
     """
-    spark = df.sparkSession
     if df.isStreaming:
         return df
-    try:
-        context = spark.sparkContext
-    except Exception:
-        # Spark Connect: the server's checkpoint folder is used if it has one.
-        return df.checkpoint(eager=True) if spark.conf.get(CHECKPOINT_CONF, None) else df
-    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
-    if not root:
-        return df
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(root)
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
@@ -75,11 +70,6 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Render and parse timestamps in UTC, as the message times are stored."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 _SHIPPED: set[str] = set()
 
 

@@ -37,11 +37,6 @@ def write_kafka_stream(envelope: DataFrame, bootstrap_servers: str, topic: str,
             .start())
 
 
-def inline_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A small table from literal rows under an explicit schema."""
-    return spark.createDataFrame(list(rows), schema)
-
-
 def _uniform(seed: int, salt: int) -> Column:
     """A uniform number in (0, 1) from the row id, the seed and a salt."""
     h = F.xxhash64(F.lit(seed), F.col("id"), F.lit(salt))

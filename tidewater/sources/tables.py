@@ -31,40 +31,20 @@ SCHEMAS = {
 }
 
 
+# JSON payloads may repeat a field; the last one counts, as JSON parsers usually have it.
+DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Topic tables whose rows are decoded or parsed one by one after the scan.
-MESSAGE_TABLES = {RIDE_MESSAGES, SENSOR_LINES, TEXT_LINES, PERSON_LINES}
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir``; with ``columns``, only those.
-
-    Message tables are spread over all task slots when the scan yields fewer
-    splits than that (see :func:`spread_small_scan`).
-    """
+    """Read table ``name`` from ``data_dir``; with ``columns``, only those."""
+    spark.conf.set(DUPLICATE_KEYS_CONF, "true")
     df = spark.read.parquet(table_path(data_dir, name))
-    df = df.select(*columns) if columns else df
-    return spread_small_scan(df) if name in MESSAGE_TABLES else df
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over all task slots if the scan has fewer splits.
-
-    A file written as one row group is read by one task, which would then
-    decode every message alone.  Large inputs have many splits and are left
-    as they are, so this adds no shuffle at scale.
-    """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local context (Spark Connect) leave the scan as it is.
-        return df
-    return df.repartition(slots) if splits < slots else df
+    return df.select(*columns) if columns else df
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
