@@ -19,7 +19,7 @@ from tidewater.streaming import jobs
 def test_unknown_format_fails_before_io(spark, scratch):
     with pytest.raises(ValueError):
         convert_and_tokenize(spark, "/nonexistent/schema.json", "/nonexistent/*", "xml",
-                             f"{scratch}/never", "parquet")
+                             f"{scratch}/never", "parquet", f"{scratch}/never_dead")
     assert not os.path.exists(f"{scratch}/never")
 
 
@@ -109,13 +109,13 @@ def test_streams_equal_batch_and_survive_restart(spark, sf001, scratch):
     assert converted.count() == expected.count() and converted.exceptAll(expected).count() == 0
 
     spark.sql(f"CREATE TABLE readings_t ({jobs.READINGS_DDL}) USING parquet")
-    jobs.await_all(jobs.run_readings_to_table(spark, root, "readings_t", f"{scratch}/ck_rd"))
-    jobs.await_all(jobs.run_readings_to_table(spark, root, "readings_t", f"{scratch}/ck_rd"))
+    jobs.await_all(jobs.run_readings_to_table(spark, root, "readings_t", f"{scratch}/ck_rd", f"{scratch}/rd_dead"))
+    jobs.await_all(jobs.run_readings_to_table(spark, root, "readings_t", f"{scratch}/ck_rd", f"{scratch}/rd_dead"))
     expected = sensors.sensor_line_parse(spark, sf001)
     got = spark.table("readings_t")
     assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
     with pytest.raises(RuntimeError):
-        jobs.run_readings_to_table(spark, root, "no_such_table_t", f"{scratch}/ck_none")
+        jobs.run_readings_to_table(spark, root, "no_such_table_t", f"{scratch}/ck_none", f"{scratch}/rd_dead")
 
     jobs.create_changelog_table(spark, "words_t", jobs.WORDS_DDL)
     jobs.run_word_count_stream(spark, root, "words_t", f"{scratch}/ck_wc", max_files=1).awaitTermination()
@@ -134,25 +134,26 @@ def test_plans_prune_and_stay_in_the_jvm(spark, sf001):
     assert "BroadcastHashJoin" in plan
 
 
-def test_ride_pairs_stream_equals_batch_for_in_order_arrival(spark, sf001, scratch):
-    root = f"{scratch}/ordered_topic"
+def test_ride_streams_equal_batch_in_any_order(spark, sf001, scratch):
+    root = f"{scratch}/shuffled_topic"
     df = spark.read.parquet(f"{sf001}/ride_messages.parquet")
-    cuts = df.selectExpr("percentile_approx(unix_micros(publish_time), array(0.25, 0.5, 0.75))").first()[0]
-    edges = [None, *cuts, None]
-    for lo, hi in zip(edges, edges[1:]):
-        part = df
-        if lo is not None:
-            part = part.where(F.unix_micros("publish_time") >= lo)
-        if hi is not None:
-            part = part.where(F.unix_micros("publish_time") < hi)
-        part.coalesce(1).write.mode("append").parquet(f"{root}/ride_messages.parquet")
-    jobs.run_ride_pairs_stream(spark, root, f"{scratch}/pairs", f"{scratch}/incomplete",
-                               f"{scratch}/ck_pairs", max_files=1).awaitTermination()
-    got = spark.read.parquet(f"{scratch}/pairs").drop("batch_id")
-    expected = rides.taxi_ride_pairs(spark, sf001)
-    assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
-    flushed = spark.read.parquet(f"{scratch}/incomplete").drop("batch_id")
-    assert flushed.select("message_id").exceptAll(rides.incomplete_panes(spark, sf001).select("message_id")).count() == 0
+    for part in range(3):  # each file holds messages of all times
+        df.where(F.pmod(F.xxhash64("message_id", F.lit(1)), F.lit(3)) == part).coalesce(1).write.mode(
+            "append").parquet(f"{root}/ride_messages.parquet")
+    jobs.run_ride_pairs_stream(spark, root, f"{scratch}/panes", f"{scratch}/ck_pairs", max_files=1).awaitTermination()
+    pairs, incomplete = jobs.current_ride_panes(spark, f"{scratch}/panes")
+    for got, expected in ((pairs, rides.taxi_ride_pairs(spark, sf001)),
+                          (incomplete, rides.incomplete_panes(spark, sf001))):
+        assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+
+    jobs.run_live_positions(spark, root, f"{scratch}/live", f"{scratch}/ck_live", max_files=1).awaitTermination()
+    latest = {}
+    for r in rides.rides(spark, sf001, "ride_id", "publish_time", "latitude", "longitude", "ride_status",
+                         "passenger_count", where=rides.has_position()).collect():
+        if r.ride_id not in latest or (r.publish_time, r.message_id) > latest[r.ride_id][:2]:
+            latest[r.ride_id] = (r.publish_time, r.message_id, r.latitude, r.longitude, r.ride_status, r.passenger_count)
+    got = {r.ride_id: tuple(r)[1:] for r in jobs.live_positions(spark, f"{scratch}/live").collect()}
+    assert got == {ride: (row[0], *row[2:]) for ride, row in latest.items()}
 
 
 def test_discount_and_currency_streams(spark, sf001, scratch):

@@ -70,8 +70,8 @@ def test_cogroup(routes_drivers):
                    "van3": (["mill"], []), "van4": ([], ["Lu"])}
 
 
-def test_inner_and_broadcast_join_agree(routes_drivers):
-    a, b = J.inner_join(*routes_drivers, "van"), J.broadcast_join(*routes_drivers, "van")
+def test_inner_and_lookup_join_agree(routes_drivers):
+    a, b = J.inner_join(*routes_drivers, "van"), J.lookup_join(*routes_drivers, "van")
     assert a.count() == 5 and sorted(a.collect()) == sorted(b.collect())
     assert "BroadcastHashJoin" in b._jdf.queryExecution().executedPlan().toString()
 

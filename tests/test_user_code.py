@@ -95,4 +95,4 @@ def test_command_line_and_conversion(spark, scratch):
         assert len(row.ssn) == 16
     with pytest.raises(ValueError):
         main(["convert", "--schema", f"{root}/schema", "--input", f"{root}/json", "--input-format", "xml",
-              "--output", f"{root}/never", "--output-format", "parquet"])
+              "--output", f"{root}/never", "--output-format", "parquet", "--dead-letter", f"{root}/never_dead"])

@@ -4,7 +4,8 @@
     python -m tidewater convert --schema schema.json --input 'people/*.json' --input-format json \\
         --output out/people --output-format parquet --dead-letter out/rejected
     python -m tidewater sensor-monitor --subscription topics --error-topic topics/errors \\
-        --output-table sensor_means --checkpoint /shared/checkpoints/monitor
+        --output-table sensor_means --checkpoint /shared/checkpoints/monitor \\
+        --dead-letter topics/rejected
 
 The Spark session comes from the environment (``spark-submit`` or a default
 local session).
@@ -34,14 +35,14 @@ def _parser() -> argparse.ArgumentParser:
     cv.add_argument("--input-format", required=True)
     cv.add_argument("--output", required=True)
     cv.add_argument("--output-format", required=True)
-    cv.add_argument("--dead-letter", default=None)
+    cv.add_argument("--dead-letter", required=True)
 
     sm = sub.add_parser("sensor-monitor", help="run the sensor monitor stream")
     sm.add_argument("--subscription", required=True, help="folder holding sensor_lines files")
     sm.add_argument("--error-topic", required=True)
     sm.add_argument("--output-table", required=True)
     sm.add_argument("--checkpoint", required=True)
-    sm.add_argument("--dead-letter", default=None)
+    sm.add_argument("--dead-letter", required=True)
     sm.add_argument("--once", action="store_true", help="process what is there and stop")
     return p
 

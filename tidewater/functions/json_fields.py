@@ -48,8 +48,9 @@ def _path(name: str) -> str:
 def typed_field(obj: Column, name: str, kind: str) -> Column:
     """Field ``name`` of VARIANT object ``obj`` as ``kind``, or null.
 
-    ``kind`` is ``string``, ``bigint``, ``double`` or ``boolean``.  An integral
-    JSON number is accepted for a double; any other type mismatch gives null.
+    ``kind`` is ``string``, ``bigint``, ``double``, ``boolean`` or a decimal type.
+    Any JSON number is accepted for a double or decimal; other type mismatches
+    give null.
     """
     node = F.variant_get(obj, _path(name), "variant")
     json_type = F.schema_of_variant(node)
@@ -57,7 +58,7 @@ def typed_field(obj: Column, name: str, kind: str) -> Column:
         ok = json_type == "STRING"
     elif kind == "bigint":
         ok = json_type.isin(_INTEGRAL)
-    elif kind == "double":
+    elif kind == "double" or kind.startswith("decimal"):
         ok = json_type.isin(_INTEGRAL + _FLOATING) | json_type.startswith("DECIMAL")
     elif kind == "boolean":
         ok = json_type == "BOOLEAN"

@@ -34,13 +34,15 @@ RIDE_COLUMNS = [
     "passenger_count",
 ]
 
-# ISO-8601 date and time with a UTC designator or a numeric offset.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+# ISO-8601 date and time, seconds optional, with a UTC designator or a numeric offset.
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)\z"
 
 
 def iso_instant(text: Column) -> Column:
     """Instant of an ISO-8601 time text with its offset applied, else null."""
-    return F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(text))
+    with_seconds = F.when(F.substring(text, 17, 1) == ":", text).otherwise(
+        F.concat(F.substring(text, 1, 16), F.lit(":00"), F.substring(text, 17, 6)))
+    return F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(with_seconds))
 
 
 def dedupe_messages(messages: DataFrame, key: str = "message_id") -> DataFrame:

@@ -1,9 +1,9 @@
 """Joins, co-grouping and lookups against small tables.
 
-A side is broadcast only after a bounded count proves it small
-(:func:`bounded_broadcast`); otherwise the join is left to the planner,
-which shuffles both sides (and adaptive execution may still switch to a
-broadcast, or split skewed partitions, at run time).
+No join carries a broadcast hint.  The planner ships a side to every task only
+if its size in bytes is below ``spark.sql.autoBroadcastJoinThreshold``, judged
+from statistics or, with adaptive execution, from the bytes measured at run
+time; larger sides are shuffled and skewed partitions split.
 """
 
 from __future__ import annotations
@@ -13,22 +13,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup side may have to be broadcast.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(small)`` if it has at most ``max_rows`` rows, else ``small``.
-
-    The count reads at most ``max_rows + 1`` rows, so the check stays cheap
-    even when the side turns out to be large.
-    """
-    if small.isStreaming:
-        return small
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
-
-
 def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str],
                null_safe: bool = False) -> DataFrame:
     """Many-to-many inner equi-join: every matching pair, unmatched rows dropped.
@@ -48,11 +32,9 @@ def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str],
     return left.join(r, cond, "inner").drop(*[f"_r_{k}" for k in keys])
 
 
-def broadcast_join(large: DataFrame, small: DataFrame, on: str | Sequence[str],
-                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Inner join that ships the small side to every task when it is proven small."""
-    keys = [on] if isinstance(on, str) else list(on)
-    return large.join(bounded_broadcast(small, max_rows), on=keys, how="inner")
+def lookup_join(large: DataFrame, small: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Inner join with a lookup table, which is sent to every task while it is small."""
+    return large.join(small, on=[on] if isinstance(on, str) else list(on), how="inner")
 
 
 def cogroup(inputs: Mapping[str, DataFrame], key: str, values: Mapping[str, Column | str]) -> DataFrame:
@@ -109,8 +91,8 @@ def convert_currency(df: DataFrame, currency: Column, rates: DataFrame, targets:
                      prefix: str = "_rate_", how: str = "inner") -> DataFrame:
     """Attach the rate from each row's currency to every target currency.
 
-    The pivoted rate table has one row per source currency, so it is
-    broadcast after a bounded count and the large side is never shuffled.
+    The pivoted rate table has one row per source currency, so the large side
+    is not shuffled.
     Adds one ``prefix + target`` column per target, null where the pair is
     missing.  With ``how="inner"`` rows whose currency is not a source drop;
     with ``"left"`` they stay with null rates.
@@ -118,5 +100,4 @@ def convert_currency(df: DataFrame, currency: Column, rates: DataFrame, targets:
     pivot = rate_columns(rates, targets)
     pivot = pivot.select(F.col("src").alias("_src"),
                          *[F.col(f"`{t}`").alias(f"{prefix}{t}") for t in targets])
-    pivot = bounded_broadcast(pivot)
     return df.join(pivot, currency == pivot["_src"], how).drop("_src")

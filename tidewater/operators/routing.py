@@ -20,10 +20,11 @@ def index_route(index: Column, n: int) -> Column:
         F.raise_error(F.format_string(f"output index %s outside 0..{n - 1}", index.cast("string"))).cast("int"))
 
 
-def trailing_number(text: Column) -> Column:
-    """Integer made of the trailing decimal digits of ``text``, or null if none."""
-    digits = F.regexp_extract(text, r"(\d+)$", 1)
-    return F.when(digits != "", digits.try_cast("decimal(38,0)"))
+def trailing_number_modulo(text: Column, n: int) -> Column:
+    """Remainder by ``n`` of the trailing decimal digits of ``text``, however many; null if none."""
+    digits = F.regexp_extract_all(F.regexp_extract(text, r"(\d+)$", 1), F.lit(r"(\d)"), 1)
+    remainder = F.aggregate(digits, F.lit(0).cast("bigint"), lambda r, d: (r * 10 + d.cast("bigint")) % n)
+    return F.when(F.size(digits) > 0, remainder)
 
 
 def split_outputs(routed: DataFrame, route: str, names: Sequence) -> dict:

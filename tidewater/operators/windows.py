@@ -79,7 +79,8 @@ def sessionize(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float,
     Works on any key skew: rows are ordered only within
     ``(key, bucket_seconds bucket)``; a per-bucket summary (first and last
     time, row count, last session start) is scanned per key to carry
-    sessions across buckets, and joined back on ``(key, bucket)``.
+    sessions across buckets, and joined back on ``(key, bucket)``, by which the
+    rows are partitioned already.
 
     Both the rows and their summary are built from the input, so with
     ``reuse_input`` the input is written once to the shared checkpoint folder
@@ -94,20 +95,26 @@ def sessionize(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float,
         df = materialize(df)
     rows = df.withColumn("_us", F.unix_micros(F.col(ts))).withColumn(
         "_bucket", F.floor(F.col("_us") / (bucket_seconds * MICROS)).cast("bigint"))
-    in_bucket = Window.partitionBy(*bucket_cols).orderBy(*order)
+    # One column for the key and bucket keeps the rows where they are from the first window to the
+    # join.  The struct is never null and null fields compare equal, so a null key is a group of its own.
+    rows = rows.withColumn("_link", F.struct(*[F.col(c) for c in bucket_cols]))
+    in_bucket = Window.partitionBy("_link").orderBy(*order)
+    upto_row = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = (
         rows.withColumn("_rn", F.row_number().over(in_bucket))
         .withColumn("_prev", F.lag("_us").over(in_bucket))
         .withColumn("_inner_start", (F.col("_rn") > 1) & (F.col("_us") - F.col("_prev") >= gap))
+        .withColumn("_start_rn", F.max(F.when(F.col("_inner_start"), F.col("_rn"))).over(upto_row))
+        .withColumn("_start_us", F.max(F.when(F.col("_inner_start"), F.col("_us"))).over(upto_row))
     )
 
-    buckets = rows.groupBy(*bucket_cols).agg(
+    buckets = rows.groupBy("_link").agg(
         F.min("_us").alias("_first_us"),
         F.max("_us").alias("_last_us"),
         F.count(F.lit(1)).alias("_n"),
-        F.max(F.when(F.col("_inner_start"), F.col("_rn"))).alias("_inner_rn"),
-        F.max(F.when(F.col("_inner_start"), F.col("_us"))).alias("_inner_us"),
-    )
+        F.max("_start_rn").alias("_inner_rn"),
+        F.max("_start_us").alias("_inner_us"),
+    ).select("*", *[F.col("_link")[c].alias(c) for c in bucket_cols])
     by_key = Window.partitionBy(*keys).orderBy("_bucket")
     before = by_key.rowsBetween(Window.unboundedPreceding, -1)
     upto = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -125,29 +132,18 @@ def sessionize(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float,
     buckets = (
         buckets.withColumn("_upto_end", F.sum("_tail").over(in_grp))
         .withColumn("_prev_rows", F.lag("_upto_end").over(by_key))
-        .select(*bucket_cols, "_first_starts", "_carried_us", "_prev_rows")
+        .select("_link", "_first_starts", "_first_us", "_carried_us", "_prev_rows")
     )
 
-    # Join on a struct of the key and bucket: the struct is never null and
-    # null fields compare equal, so a null key is a group of its own.
-    link = F.struct(*[F.col(c) for c in bucket_cols]).alias("_link")
-    summary = buckets.select(link, "_first_starts", "_carried_us", "_prev_rows")
-    joined = rows.withColumn("_link", F.struct(*[F.col(c) for c in bucket_cols])).join(
-        summary, "_link", "inner").drop("_link")
-    upto_row = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    true_start = F.col("_inner_start") | ((F.col("_rn") == 1) & F.col("_first_starts"))
-    joined = (
-        joined.withColumn("_start_rn", F.max(F.when(true_start, F.col("_rn"))).over(upto_row))
-        .withColumn("_start_us", F.max(F.when(true_start, F.col("_us"))).over(upto_row))
-    )
+    joined = rows.join(buckets, "_link")
     started_here = F.col("_start_rn").isNotNull()
-    out = joined.withColumn(
-        start_col, F.timestamp_micros(F.when(started_here, F.col("_start_us")).otherwise(F.col("_carried_us")))
-    ).withColumn(
-        seq_col, F.when(started_here, F.col("_rn") - F.col("_start_rn") + 1)
-        .otherwise(F.col("_prev_rows") + F.col("_rn")).cast("bigint")
-    )
-    return out.drop("_us", "_bucket", "_rn", "_prev", "_inner_start", "_first_starts",
+    out = joined.withColumn(start_col, F.timestamp_micros(
+        F.when(started_here, F.col("_start_us")).when(F.col("_first_starts"), F.col("_first_us"))
+        .otherwise(F.col("_carried_us")))
+    ).withColumn(seq_col, (
+        F.when(started_here, F.col("_rn") - F.col("_start_rn") + 1).when(F.col("_first_starts"), F.col("_rn"))
+        .otherwise(F.col("_prev_rows") + F.col("_rn"))).cast("bigint"))
+    return out.drop("_us", "_bucket", "_link", "_rn", "_prev", "_inner_start", "_first_starts", "_first_us",
                     "_carried_us", "_prev_rows", "_start_rn", "_start_us")
 
 

@@ -11,6 +11,11 @@ from tidewater.sources.tables import RIDE_MESSAGES, SENSOR_LINES, read_table
 
 ENVELOPE = ["source", "message_id", "publish_time", "payload"]
 
+# Quoted strings of a literal, with either quote.
+_STRINGS = r"""\"[^\"\\]*+(?:\\.[^\"\\]*+)*+\"|'[^'\\]*+(?:\\.[^'\\]*+)*+'"""
+# The same, capturing what stands between the quotes, where it needs no other escaping in JSON.
+_QUOTED = r"""\"([^\"\\]*+(?:\\.[^\"\\]*+)*+)\"|'([^'\"\\]*+)'"""
+
 
 def message_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ride and sensor envelopes as one collection; every row kept, repeats included."""
@@ -29,16 +34,23 @@ def relay_records(messages: DataFrame) -> DataFrame:
 def tag_relay_values(records: DataFrame, *keep: str) -> DataFrame:
     """Every relayed record with its decoded position fields and an ``error`` (null when it decodes).
 
-    Values are JSON texts.  A JSON object is also a Python literal unless it
-    holds ``true``, ``false`` or ``null``, which Python spells differently, so
-    such values are rejected.  A value decodes when it is a mapping with
-    numeric ``latitude`` and ``longitude`` and an integer ``passenger_count``.
+    Values are Python literals.  A JSON object is one too unless it holds
+    ``true``, ``false`` or ``null`` outside its strings, which Python spells
+    differently, so such values are rejected.  Strings may have single quotes.
+    A value decodes when it is a mapping with numeric ``latitude`` and
+    ``longitude`` and an integer ``passenger_count``.
     """
     text = F.col("value").cast("string")
-    obj = F.when(F.is_valid_utf8(text), parse_json_object(text))
-    parsed = records.select(*keep, "value", obj.alias("_obj"))
-    shape = F.schema_of_variant(F.col("_obj"))
-    non_python = shape.rlike(r"(^|[<:, ])(BOOLEAN|VOID)([>, ]|$)")
+    as_json = text
+    for python, json in (("None", "null"), ("True", "true"), ("False", "false")):
+        as_json = F.replace(as_json, F.lit(python), F.lit(json))  # strings are not read, so they may change
+    as_json = F.regexp_replace(as_json, _QUOTED, '"$1$2"')
+    obj = F.when(F.is_valid_utf8(text), F.coalesce(
+        parse_json_object(text), F.when(text.contains("'"), parse_json_object(as_json))))
+    bare = F.regexp_replace(text, _STRINGS, "")
+    parsed = records.select(*keep, "value", obj.alias("_obj"),
+                            bare.rlike(r"\b(true|false|null)\b").alias("_not_python"))
+    non_python = F.col("_not_python")
     lat = typed_field(F.col("_obj"), "latitude", "double")
     lon = typed_field(F.col("_obj"), "longitude", "double")
     pax = typed_field(F.col("_obj"), "passenger_count", "bigint")

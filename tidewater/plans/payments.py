@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.rides import dedupe_messages
-from tidewater.operators.joins import bounded_broadcast, cogroup, convert_currency
+from tidewater.operators.joins import cogroup, convert_currency
 from tidewater.operators.windows import utc_day
 from tidewater.plans.rides import is_dropoff, rides
 from tidewater.sources.tables import EXCHANGE_RATES, PAYMENTS, RATE_TICKS, read_table
@@ -71,7 +71,7 @@ def payment_conversions(spark: SparkSession, data_dir: str,
     rates = read_table(spark, data_dir, EXCHANGE_RATES)
     joined = convert_currency(pays, F.col("currency"), rates, targets, how="left")
     known = rates.select(F.col("src").alias("_known")).distinct()
-    tagged = joined.join(bounded_broadcast(known), joined["currency"] == F.col("_known"), "left")
+    tagged = joined.join(known, joined["currency"] == F.col("_known"), "left")
     converted = tagged.where(F.col("_known").isNotNull()).select(
         "payment_id", F.col("currency").alias("Original"),
         *[(F.col("amount") * F.col(f"_rate_{t}")).alias(t) for t in targets])
@@ -101,7 +101,7 @@ def usd_rate_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def payments_in_usd(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Payments with their USD rate (null if unconvertible) and converted amount."""
     pays = payments(spark, data_dir, "currency", "amount", *columns)
-    usd = bounded_broadcast(usd_rate_table(spark, data_dir))
+    usd = usd_rate_table(spark, data_dir)
     joined = pays.join(usd, pays["currency"] == usd["src"], "left").drop("src")
     return joined.withColumn("convertible", F.col("usd_rate").isNotNull() & F.col("amount").isNotNull()) \
         .withColumn("amount_usd", F.when(F.col("convertible"), F.col("amount") * F.col("usd_rate")))
@@ -136,8 +136,7 @@ def payment_windowed_rates(spark: SparkSession, data_dir: str, currency: str = "
     the ``rate_seconds`` window holding the main window's last instant.  A
     rate covers its whole window and is never carried forward.  Returns
     ``(converted, rejected)``; payments whose rate window has no tick or
-    several are rejected.  Rate windows are few (one per ``rate_seconds``), so
-    the per-window table is broadcast after a bounded count.
+    several are rejected.
     """
     pays = payments(spark, data_dir, "currency", "amount", "paid_at").where(
         (F.col("currency") == "USD") & F.col("amount").isNotNull())
@@ -149,7 +148,7 @@ def payment_windowed_rates(spark: SparkSession, data_dir: str, currency: str = "
         F.col("currency") == currency)
     per_window = ticks.groupBy(F.floor(F.unix_micros("tick_time") / rate_us).cast("bigint").alias("_rate_window")).agg(
         F.count(F.lit(1)).alias("_ticks"), F.first("rate").alias("rate"))
-    joined = pays.join(bounded_broadcast(per_window), "_rate_window", "left")
+    joined = pays.join(per_window, "_rate_window", "left")
     single = F.coalesce(F.col("_ticks"), F.lit(0)) == 1
     converted = joined.where(single).select(
         "payment_id", "paid_at", "amount", "rate", (F.col("amount") * F.col("rate")).alias("amount_converted"))

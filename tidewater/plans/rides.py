@@ -14,15 +14,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.json_fields import parse_json_object, typed_field
+from tidewater.functions.persons import DeclaredSchema, Field, tag_json_lines
 from tidewater.functions.rides import (
-    RIDE_COLUMNS, decode_ride_messages, decoded_rides, iso_instant,
+    RIDE_COLUMNS, decode_ride_messages, decoded_rides, dedupe_messages, iso_instant,
 )
 from tidewater.operators.aggregates import (
     ordered_concat, sorted_list, top_global, top_values_per_group,
 )
-from tidewater.operators.joins import bounded_broadcast, convert_currency, require_rates
+from tidewater.operators.joins import convert_currency, require_rates
 from tidewater.operators.routing import train_test_route
 from tidewater.operators.windows import count_panes, sessionize, tumbling, window_start
+from tidewater.session import materialize, run_dir
+from tidewater.sources.files import TIMESTAMP_FORMAT, check_format, load_into_table, write_records
 from tidewater.sources.tables import (
     EXCHANGE_RATES, FARE_DISCOUNTS, RIDE_MESSAGES, read_table,
 )
@@ -135,7 +138,8 @@ def revenue_sql(spark: SparkSession, points: DataFrame) -> DataFrame:
 
 def taxi_revenue_per_minute_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same result through ``spark.sql`` on a temporary view of decoded rides."""
-    return revenue_sql(spark, rides(spark, data_dir, "publish_time", "meter_reading", "ride_status"))
+    return revenue_sql(spark, rides(spark, data_dir, "publish_time", "meter_reading", "ride_status",
+                                    where=is_dropoff(), statuses=("dropoff",)))
 
 
 def revenue_in_currencies(per_window: DataFrame, rates: DataFrame,
@@ -143,7 +147,7 @@ def revenue_in_currencies(per_window: DataFrame, rates: DataFrame,
     """Per-window USD revenue (``period_start, total_cost, total_rides``) in each target currency.
 
     Works on the batch result or on the folded change log of the revenue
-    stream; the USD rate row is broadcast after a bounded count.
+    stream.
     """
     require_rates(rates, "USD", targets)
     usd = per_window.withColumnRenamed("total_cost", "total_cost_usd")
@@ -169,10 +173,9 @@ def discount_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_discounts(drops: DataFrame, discounts: DataFrame) -> DataFrame:
     """Drop-offs joined to the discount table on passenger count (SQL equality).
 
-    The discount table is tiny and proven so before it is broadcast; the ride
-    side keeps its partitioning.  A repeated discount row repeats the message.
+    A repeated discount row repeats the message.
     """
-    return drops.join(bounded_broadcast(discounts), drops["passenger_count"] == discounts["passenger"], "inner")
+    return drops.join(discounts, drops["passenger_count"] == discounts["passenger"], "inner")
 
 
 def taxi_discounted_fares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,6 +296,103 @@ def write_train_test(split: DataFrame, out_dir: str) -> None:
     split.write.mode("errorifexists").partitionBy("split").parquet(out_dir)
 
 
+# -- distances ------------------------------------------------------------------
+
+EARTH_RADIUS_KM = 6371.0088
+
+
+def great_circle_km(start: Column, end: Column) -> Column:
+    """Distance between two ``latitude, longitude`` structs in degrees, by the haversine formula; null if one is."""
+    lat1, lat2 = F.radians(start["latitude"]), F.radians(end["latitude"])
+    half = F.radians(end["longitude"] - start["longitude"]) / 2
+    chord = F.pow(F.sin((lat2 - lat1) / 2), 2) + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin(half), 2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(chord > 1, F.lit(1.0)).otherwise(chord)))
+
+
+def distance_driven(points: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Kilometres between consecutive positions of each ride, in order of publish time and message id.
+
+    Rows are ordered within ``(ride, time bucket)`` only; the steps between
+    buckets are added from one row per bucket, so a ride with very many
+    messages spreads over many tasks.
+    """
+    at = F.struct("latitude", "longitude")
+    points = points.select("ride_id", "publish_time", "message_id", at.alias("at"),
+                           window_start(F.col("publish_time"), bucket_seconds).alias("bucket"))
+    in_order = Window.partitionBy("ride_id", "bucket").orderBy("publish_time", "message_id")
+    steps = points.withColumn("km", great_circle_km(F.lag("at").over(in_order), F.col("at")))
+    place = F.struct("publish_time", "message_id", "at")
+    buckets = steps.groupBy("ride_id", "bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("km").alias("km"), F.min(place).alias("first"), F.max(place).alias("last"))
+    previous = F.lag("last").over(Window.partitionBy("ride_id").orderBy("bucket"))
+    joined = buckets.withColumn("between", great_circle_km(previous["at"], F.col("first.at")))
+    zero = F.lit(0.0)
+    return joined.groupBy("ride_id").agg(
+        F.sum("n").alias("n_points"),
+        F.sum(F.coalesce("km", zero) + F.coalesce("between", zero)).alias("distance_km"))
+
+
+def has_position() -> Column:
+    """A ride message that says which ride is where."""
+    return F.col("ride_id").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+
+
+def ride_distance_driven(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of positions and kilometres driven of every ride, to compare with its meter."""
+    return distance_driven(rides(spark, data_dir, "ride_id", "publish_time", "latitude", "longitude",
+                                 where=has_position()))
+
+
+# -- conversion -----------------------------------------------------------------
+
+RIDE_RECORD_SCHEMA = DeclaredSchema((
+    Field("ride_id", "STRING", True), Field("latitude", "FLOAT", True), Field("longitude", "FLOAT", True),
+    Field("timestamp", "TIMESTAMP", True), Field("ride_status", "STRING", True),
+    Field("point_idx", "INTEGER", False), Field("meter_reading", "FLOAT", False),
+    Field("passenger_count", "INTEGER", False)))
+
+
+def convert_messages(messages: DataFrame, schema: DeclaredSchema, output_dir: str, output_format: str,
+                     dead_letter_dir: str) -> None:
+    """Write the JSON payloads of distinct messages under a declared schema in a chosen format.
+
+    The output has ``message_id`` and the declared fields with their types.
+    Messages that break the schema go to ``dead_letter_dir`` as Parquet:
+    ``message_id, payload, error``.  An unknown format fails before anything
+    is read.
+    """
+    check_format(output_format)
+    text = F.col("payload").cast("string")
+    lines = messages.select("message_id", "payload", F.when(F.is_valid_utf8(text), text).alias("line"))
+    tagged = tag_json_lines(lines, schema, prefix="f_")
+    # Only rejected payloads are carried on.
+    tagged = materialize(dedupe_messages(tagged.select(
+        "message_id", *[f"f_{name}" for name in schema.names], "f_error",
+        F.when(F.col("f_error").isNotNull(), F.col("payload")).alias("payload"))))
+    valid = tagged.where(F.col("f_error").isNull())
+    write_records(valid.select("message_id", *[F.col(f"f_{name}").alias(name) for name in schema.names]),
+                  output_dir, output_format)
+    tagged.where(F.col("f_error").isNotNull()).select(
+        "message_id", "payload", F.col("f_error").alias("error")).write.parquet(dead_letter_dir)
+
+
+def convert_typed_records(spark: SparkSession, data_dir: str, schema: DeclaredSchema = RIDE_RECORD_SCHEMA,
+                          output_format: str = "parquet", output_dir: str | None = None) -> DataFrame:
+    """Ride records converted to typed files, read back.
+
+    The files go to ``output_dir``, by default a new folder under the shared
+    checkpoint folder: records to ``records`` and dead letters to ``rejected``.
+    """
+    output_dir = output_dir or run_dir(spark, "typed-records")
+    messages = read_table(spark, data_dir, RIDE_MESSAGES, "message_id", "payload")
+    convert_messages(messages, schema, f"{output_dir}/records", output_format, f"{output_dir}/rejected")
+    columns = ", ".join(["message_id bigint", *[f"`{f.name}` {f.spark_type}" for f in schema.fields]])
+    reader = spark.read.schema(columns).format(output_format.lower())
+    if output_format.lower() in ("json", "csv"):
+        reader = reader.options(timestampFormat=TIMESTAMP_FORMAT, header=True, escape='"')
+    return reader.load(f"{output_dir}/records")
+
+
 # -- sketches -----------------------------------------------------------------
 
 def distinct_rides_per_window(points: DataFrame, seconds: int = 60, rsd: float = 0.01) -> DataFrame:
@@ -342,13 +442,18 @@ def ride_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = RIDE_GA
 
 
 def ride_panes(spark: SparkSession, data_dir: str, gap_seconds: int = RIDE_GAP_SECONDS) -> DataFrame:
-    """Two-message panes of one-hour sessions, en-route points removed.
+    """Two-message panes of one-hour sessions, en-route points removed."""
+    kept = rides(spark, data_dir, "ride_id", "publish_time", "ride_status", "timestamp",
+                 where=~F.col("ride_status").eqNullSafe("enroute"), skip_status="enroute")
+    return panes_of_two(kept, gap_seconds)
+
+
+def panes_of_two(kept: DataFrame, gap_seconds: int = RIDE_GAP_SECONDS) -> DataFrame:
+    """Panes of ``kept(ride_id, publish_time, message_id, ride_status, timestamp)``.
 
     One row per pane with its message count, so complete panes (two messages)
     and a session's trailing single message can be told apart.
     """
-    kept = rides(spark, data_dir, "ride_id", "publish_time", "ride_status", "timestamp",
-                 where=~F.col("ride_status").eqNullSafe("enroute"), skip_status="enroute")
     panes = count_panes(sessionize(kept, ["ride_id"], "publish_time", gap_seconds, tiebreak=["message_id"]))
     order = F.struct("publish_time", "message_id")
     return panes.groupBy("ride_id", "session_start", "pane_no").agg(
@@ -389,15 +494,14 @@ def taxi_late_message_report(spark: SparkSession, data_dir: str, window_seconds:
                              delay_seconds: int = 0, block_rows: int = 100_000) -> DataFrame:
     """Ride messages that arrive after their revenue window was already emitted.
 
-    Arrival order is the order of rows within each of the topic's files
-    (``_metadata.file_path``, ``_metadata.row_index``); each file is one
-    arrival sequence.  A streaming revenue
+    Messages arrive in the order of the topic's file names and of the rows in
+    each file (``_metadata.file_path``, ``_metadata.row_index``).  A streaming revenue
     query emits a window once its watermark, the greatest publish time seen so
     far minus ``delay_seconds``, passes the window's end; a message is late if
     the watermark at its arrival already had.  The running maximum over the
     arrival order is computed in blocks of ``block_rows`` so that no task
-    holds more than one block: a per-block maximum is scanned across blocks
-    and joined back.  Returns one row per late delivery with its lateness.
+    holds more than one block: only the maxima of all blocks, one row each, are
+    scanned in a single sequence and joined back.  Returns one row per late delivery with its lateness.
     """
     raw = spark.read.parquet(f"{data_dir.rstrip('/')}/{RIDE_MESSAGES}.parquet").select(
         "message_id", "publish_time",
@@ -408,8 +512,8 @@ def taxi_late_message_report(spark: SparkSession, data_dir: str, window_seconds:
     earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
     rows = raw.withColumn("_max_in_block", F.max(F.unix_micros("publish_time")).over(earlier))
     blocks = raw.groupBy("file_name", "block").agg(F.max(F.unix_micros("publish_time")).alias("_bmax"))
-    by_file = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_max_before", F.max("_bmax").over(by_file)).select("file_name", "block", "_max_before")
+    arrived = Window.orderBy("file_name", "block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_max_before", F.max("_bmax").over(arrived)).select("file_name", "block", "_max_before")
     seen = rows.join(blocks, ["file_name", "block"]).withColumn(
         "_max_seen", F.greatest("_max_in_block", "_max_before"))
     watermark_us = F.col("_max_seen") - delay_seconds * 1_000_000
@@ -439,9 +543,6 @@ def load_discount_table(spark: SparkSession, data_dir: str, table: str | None =
     """
     import uuid
 
-    from tidewater.functions.persons import DeclaredSchema
-    from tidewater.sources.files import load_into_table
-
     name = table or f"fare_discounts_{uuid.uuid4().hex[:12]}"
     load_into_table(discount_table(spark, data_dir), name, DeclaredSchema.from_compact(DISCOUNT_SCHEMA_TEXT))
     return spark.table(name)

@@ -17,7 +17,7 @@ from tidewater.functions.sensors import (
 )
 from tidewater.functions.rides import dedupe_messages
 from tidewater.operators.aggregates import top_values_per_group
-from tidewater.operators.routing import tagged_rows, threshold_route, trailing_number
+from tidewater.operators.routing import tagged_rows, threshold_route, trailing_number_modulo
 from tidewater.operators.windows import sessionize, tumbling, utc_day, window_start
 from tidewater.plans.payments import EXACT
 from tidewater.session import materialize
@@ -245,12 +245,11 @@ def machine_activity_sessions(spark: SparkSession, data_dir: str, gap_seconds: i
 def factory_partitions(spark: SparkSession, data_dir: str, n: int = 4) -> tuple[DataFrame, DataFrame]:
     """Readings with their output index (factory number modulo ``n``), and dead letters."""
     parsed = readings(spark, data_dir, "factory_code", "machine_id", "value")
-    number = trailing_number(F.col("factory_code"))
-    tagged = parsed.withColumn("_number", number)
-    routed = tagged.where(F.col("_number").isNotNull()).select(
+    tagged = parsed.withColumn("_index", trailing_number_modulo(F.col("factory_code"), n))
+    routed = tagged.where(F.col("_index").isNotNull()).select(
         "message_id", "factory_code", "machine_id", "value",
-        F.pmod(F.col("_number"), F.lit(n)).cast("int").alias("output_index"))
-    rejected = tagged.where(F.col("_number").isNull()).select(
+        F.col("_index").cast("int").alias("output_index"))
+    rejected = tagged.where(F.col("_index").isNull()).select(
         "message_id", "factory_code", "machine_id", "value",
         F.lit("factory code has no trailing number").alias("error"))
     return routed, rejected

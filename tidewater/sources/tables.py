@@ -60,3 +60,11 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     # The glob matches both a single file and a folder of files named like the table.
     return reader.load(table_path(data_dir, name) + "*")
+
+
+def topic_stream(spark: SparkSession, topic: str | DataFrame, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Messages of a topic: a streaming frame with the columns of table ``name``, or a folder of its files."""
+    if isinstance(topic, DataFrame):
+        return topic
+    return read_table_stream(spark, topic, name, max_files_per_trigger)

@@ -19,18 +19,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.functions.rides import decode_ride_messages
+from tidewater.functions.rides import decode_ride_messages, status_prefilter, surely_status
 from tidewater.functions.sensors import parse_sensor_lines
 from tidewater.plans.messages import decode_relay_values, relay_records
-from tidewater.plans.rides import is_dropoff, join_discounts, revenue_per_window
+from tidewater.plans.rides import has_position, is_dropoff, join_discounts, panes_of_two, revenue_per_window
 from tidewater.plans.sensors import error_lines, good_means, route_readings
 from tidewater.plans.text import word_count_windows
-from tidewater.operators.joins import convert_currency
-from tidewater.sources.tables import RIDE_MESSAGES, SENSOR_LINES, TEXT_LINES, read_table_stream
+from tidewater.operators.joins import convert_currency, require_rates
+from tidewater.sources.tables import RIDE_MESSAGES, SENSOR_LINES, TEXT_LINES, topic_stream
 from tidewater.session import run_dir
 
 
@@ -69,27 +69,38 @@ def create_changelog_table(spark: SparkSession, table: str, ddl: str) -> None:
 
 # -- rides ------------------------------------------------------------------------
 
-def distinct_ride_stream(spark: SparkSession, topic_dir: str, max_files: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Decoded ride points of a ride topic stream, each message id once, and the rejects."""
-    msgs = read_table_stream(spark, topic_dir, RIDE_MESSAGES, max_files)
-    return decode_ride_messages(msgs, distinct=True)
+def distinct_ride_stream(spark: SparkSession, topic_dir: str | DataFrame, max_files: int | None = None,
+                         keep: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Decoded ride points of a ride topic stream, each message id once, and the rejects.
+
+    ``keep`` is a test on the raw payload; the state that recognises copies
+    holds only the ids of messages that pass it.
+    """
+    msgs = topic_stream(spark, topic_dir, RIDE_MESSAGES, max_files)
+    return decode_ride_messages(msgs if keep is None else msgs.where(keep), distinct=True)
+
+
+def distinct_dropoffs(spark: SparkSession, topic_dir: str | DataFrame, max_files: int | None = None) -> DataFrame:
+    """Drop-off messages of a ride topic stream, each id once."""
+    rides, _ = distinct_ride_stream(spark, topic_dir, max_files, status_prefilter(["dropoff"]))
+    return rides.where(is_dropoff())
 
 
 REVENUE_DDL = "period_start timestamp, total_cost double, total_rides bigint"
 
 
-def run_revenue_stream(spark: SparkSession, topic_dir: str, table: str, checkpoint: str,
+def run_revenue_stream(spark: SparkSession, topic_dir: str | DataFrame, table: str, checkpoint: str,
                        available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Per-minute drop-off revenue from the ride topic into change-log ``table``."""
     require_table(spark, table)
-    rides, _ = distinct_ride_stream(spark, topic_dir, max_files)
-    per_min = revenue_per_window(rides.where(is_dropoff()).select("publish_time", "meter_reading"), 60)
+    drops = distinct_dropoffs(spark, topic_dir, max_files)
+    per_min = revenue_per_window(drops.select("publish_time", "meter_reading"), 60)
     writer = (per_min.writeStream.outputMode("update").foreachBatch(changelog_sink(table))
               .option("checkpointLocation", checkpoint).queryName(f"revenue_{table}"))
     return _trigger(writer, available_now).start()
 
 
-def run_decode_stream(spark: SparkSession, topic_dir: str, out_dir: str, dead_letter_dir: str, checkpoint: str,
+def run_decode_stream(spark: SparkSession, topic_dir: str | DataFrame, out_dir: str, dead_letter_dir: str, checkpoint: str,
                       available_now: bool = True) -> list[StreamingQuery]:
     """Typed ride points and dead letters of the ride topic, each to its own folder."""
     rides, rejected = distinct_ride_stream(spark, topic_dir)
@@ -100,25 +111,24 @@ def run_decode_stream(spark: SparkSession, topic_dir: str, out_dir: str, dead_le
     return [q1, q2]
 
 
-def run_discounted_fares_stream(spark: SparkSession, topic_dir: str, discounts: DataFrame, table: str,
+def run_discounted_fares_stream(spark: SparkSession, topic_dir: str | DataFrame, discounts: DataFrame, table: str,
                                 checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Stream-static join of drop-offs with the stored discount table, appended to ``table``."""
     require_table(spark, table)
-    rides, _ = distinct_ride_stream(spark, topic_dir)
-    drops = rides.where(is_dropoff()).select("message_id", "ride_id", "passenger_count", "meter_reading")
-    joined = join_discounts(drops, F.broadcast(discounts)).select(
+    drops = distinct_dropoffs(spark, topic_dir).select("message_id", "ride_id", "passenger_count", "meter_reading")
+    joined = join_discounts(drops, discounts).select(
         "message_id", "ride_id", "passenger_count", "meter_reading",
         (F.col("meter_reading") * F.col("discount")).alias("meter_after_discount"), "discount")
     writer = joined.writeStream.option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).toTable(table)
 
 
-def run_multi_currency_stream(spark: SparkSession, topic_dir: str, rates: DataFrame, out_dir: str,
+def run_multi_currency_stream(spark: SparkSession, topic_dir: str | DataFrame, rates: DataFrame, out_dir: str,
                               checkpoint: str, targets: Sequence[str] = ("EUR", "CHF"),
                               available_now: bool = True) -> StreamingQuery:
-    """Every drop-off fare in each target currency, appended to ``out_dir``."""
-    rides, _ = distinct_ride_stream(spark, topic_dir)
-    drops = rides.where(is_dropoff()).select("message_id", "ride_id", "meter_reading")
+    """Every drop-off fare in each target currency, appended to ``out_dir``; fails if a rate is missing."""
+    require_rates(rates, "USD", targets)
+    drops = distinct_dropoffs(spark, topic_dir).select("message_id", "ride_id", "meter_reading")
     conv = convert_currency(drops, F.lit("USD"), rates, targets).select(
         "message_id", "ride_id", "meter_reading",
         *[(F.col("meter_reading") * F.col(f"_rate_{t}")).alias(f"meter_reading_{t}") for t in targets])
@@ -126,7 +136,7 @@ def run_multi_currency_stream(spark: SparkSession, topic_dir: str, rates: DataFr
     return _trigger(writer, available_now).start()
 
 
-def run_relay(spark: SparkSession, topic_dir: str, relay_dir: str, out_dir: str, dead_letter_dir: str,
+def run_relay(spark: SparkSession, topic_dir: str | DataFrame, relay_dir: str, out_dir: str, dead_letter_dir: str,
               checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
     """Relay every ride message to a second topic under an empty key, then read it back.
 
@@ -134,7 +144,7 @@ def run_relay(spark: SparkSession, topic_dir: str, relay_dir: str, out_dir: str,
     file sink standing in for the second topic); step two reads that topic as
     a stream and decodes positions, dead-lettering values that do not decode.
     """
-    msgs = read_table_stream(spark, topic_dir, RIDE_MESSAGES).dropDuplicates(["message_id"])
+    msgs = topic_stream(spark, topic_dir, RIDE_MESSAGES).dropDuplicates(["message_id"])
     q1 = _trigger(relay_records(msgs).writeStream.format("parquet").option("path", relay_dir)
                   .option("checkpointLocation", f"{checkpoint}/relay"), available_now).start()
     if available_now:
@@ -148,31 +158,94 @@ def run_relay(spark: SparkSession, topic_dir: str, relay_dir: str, out_dir: str,
     return [q1, q2, q3]
 
 
-def run_ride_pairs_stream(spark: SparkSession, topic_dir: str, pairs_dir: str, incomplete_dir: str,
-                          checkpoint: str, gap_seconds: int = 3600, lateness: str = "15 minutes",
-                          available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
-    """Pickup/drop-off pairs of two-message panes, with incomplete panes as a side output.
+PANES_DDL = ("ride_id string, session_start timestamp, pane_no bigint, n_messages bigint, pickup string, "
+             "dropoff string, first_message_id bigint")
 
-    Both outputs are written by one ``foreachBatch`` so the per-ride state is
-    kept once; each micro-batch's rows go to ``<dir>/batch_id=<n>``, replaced
-    as a whole if the batch is retried, so the outputs are exactly-once.
-    """
-    from tidewater.streaming.panes import split_panes, stream_panes
 
-    rides, _ = distinct_ride_stream(spark, topic_dir, max_files)
-    kept = rides.where(~F.col("ride_status").eqNullSafe("enroute"))
-    panes = stream_panes(kept, gap_seconds, lateness)
+def _create_changes(spark: SparkSession, out_dir: str, ddl: str) -> None:
+    """An empty first version, so that a topic without messages has a readable result."""
+    spark.createDataFrame([], ddl).write.mode("ignore").parquet(f"{out_dir}/batch_id=-1")
+
+
+def run_ride_pairs_stream(spark: SparkSession, topic_dir: str | DataFrame, out_dir: str, checkpoint: str,
+                          gap_seconds: int = 3600, available_now: bool = True,
+                          max_files: int | None = None) -> StreamingQuery:
+    """Two-message panes of every ride, kept up to date in whatever order messages arrive.
+
+    The state holds the pickup, drop-off and other messages of each ride except
+    en-route ones, as a set, so copies do not count.  Each micro-batch writes
+    all panes of the rides it changed to ``<out_dir>/batch_id=<n>``, replaced as
+    a whole if the batch is retried; :func:`current_ride_panes` reads the newest
+    version of every ride.  A pair appears as soon as both messages are there,
+    and a late message corrects the panes after it.
+    """
+    _create_changes(spark, out_dir, PANES_DDL)
+    msgs = topic_stream(spark, topic_dir, RIDE_MESSAGES, max_files).where(~surely_status("enroute"))
+    rides, _ = decode_ride_messages(msgs)
+    per_ride = rides.where(~F.col("ride_status").eqNullSafe("enroute")).groupBy("ride_id").agg(
+        F.collect_set(F.struct("publish_time", "message_id", "ride_status", "timestamp")).alias("messages"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        pairs, incomplete = split_panes(batch.persist())
-        pairs.write.mode("overwrite").parquet(f"{pairs_dir}/batch_id={batch_id}")
-        incomplete.write.mode("overwrite").parquet(f"{incomplete_dir}/batch_id={batch_id}")
-        batch.unpersist()
+        panes = panes_of_two(batch.select("ride_id", F.inline("messages")), gap_seconds)
+        panes.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+
+    writer = per_ride.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).start()
+
 
-    writer = panes.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
+def current_ride_panes(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """``(pairs, incomplete)`` of the newest panes that :func:`run_ride_pairs_stream` wrote."""
+    changes = spark.read.schema(f"{PANES_DDL}, batch_id bigint").parquet(out_dir)
+    newest = F.max("batch_id").over(Window.partitionBy("ride_id"))
+    panes = changes.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest"))
+    pairs = panes.where(F.col("n_messages") == 2).select("ride_id", "session_start", "pane_no", "pickup", "dropoff")
+    incomplete = panes.where(F.col("n_messages") < 2).select(
+        "ride_id", "session_start", "pane_no", F.col("first_message_id").alias("message_id"), "pickup", "dropoff")
+    return pairs, incomplete
+
+
+def taxi_ride_pairs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup and drop-off pairs after the ride topic has been read as a stream."""
+    root = run_dir(spark, "streams/ride-pairs")
+    run_ride_pairs_stream(spark, data_dir, f"{root}/panes", f"{root}/checkpoint").awaitTermination()
+    return current_ride_panes(spark, f"{root}/panes")[0]
+
+
+POSITIONS_DDL = ("ride_id string, publish_time timestamp, message_id bigint, latitude double, longitude double, "
+                 "ride_status string, passenger_count bigint")
+
+
+def run_live_positions(spark: SparkSession, topic_dir: str | DataFrame, out_dir: str, checkpoint: str,
+                       available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
+    """The latest position of every ride, updated as messages arrive.
+
+    The state is one row per ride.  The greatest publish time and message id
+    win, so late messages and copies never replace a newer position.  Each
+    micro-batch writes the rides it touched to ``<out_dir>/batch_id=<n>``;
+    :func:`live_positions` reads the newest row of every ride.
+    """
+    _create_changes(spark, out_dir, POSITIONS_DDL)
+    rides, _ = decode_ride_messages(topic_stream(spark, topic_dir, RIDE_MESSAGES, max_files))
+    latest = rides.where(has_position()).groupBy("ride_id").agg(F.max(F.struct(
+        "publish_time", "message_id", "latitude", "longitude", "ride_status", "passenger_count")).alias("latest"))
+    writer = (latest.select("ride_id", "latest.*").writeStream.outputMode("update")
+              .foreachBatch(snapshot_sink(out_dir)).option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
 
 
+def live_positions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per ride: where it was last seen, its status and passengers."""
+    changes = spark.read.schema(f"{POSITIONS_DDL}, batch_id bigint").parquet(out_dir)
+    return latest_rows(changes, ["ride_id"]).drop("message_id")
+
+
+def ride_live_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last known position of every ride after the ride topic has been read as a stream."""
+    root = run_dir(spark, "streams/live-positions")
+    run_live_positions(spark, data_dir, f"{root}/positions", f"{root}/checkpoint").awaitTermination()
+    return live_positions(spark, f"{root}/positions")
+
+
 def session_window_of(ts: str, gap_seconds: int):
     """Spark's session window closed by a gap, with events exactly one gap apart split.
 
@@ -222,7 +295,7 @@ def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
     return snaps.where(F.col("batch_id") == newest).drop("batch_id")
 
 
-def run_ride_sessions_stream(spark: SparkSession, topic_dir: str, out_dir: str, checkpoint: str,
+def run_ride_sessions_stream(spark: SparkSession, topic_dir: str | DataFrame, out_dir: str, checkpoint: str,
                              gap_seconds: int = 3600, lateness: str | None = None,
                              available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Ride sessions of the ride topic.
@@ -234,7 +307,7 @@ def run_ride_sessions_stream(spark: SparkSession, topic_dir: str, out_dir: str,
     mode into ``out_dir`` (an exactly-once file sink), emitting each session
     once the watermark passes it and bounding the state.
     """
-    rides, _ = distinct_ride_stream(spark, topic_dir, max_files)
+    rides, _ = distinct_ride_stream(spark, topic_dir, max_files, status_prefilter(["pickup", "dropoff"]))
     sess = stream_ride_sessions(rides, gap_seconds, lateness)
     if lateness:
         writer = sess.writeStream.outputMode("append").format("parquet").option("path", out_dir)
@@ -261,25 +334,24 @@ def stream_machine_sessions(readings: DataFrame, gap_seconds: int = 300, latenes
                        "n_readings", "mean_value")
 
 
-def run_machine_sessions_stream(spark: SparkSession, topic_dir: str, out_dir: str, checkpoint: str,
+def run_machine_sessions_stream(spark: SparkSession, topic_dir: str | DataFrame, out_dir: str, checkpoint: str,
                                 gap_seconds: int = 300, available_now: bool = True,
                                 max_files: int | None = None) -> StreamingQuery:
     """Machine activity sessions of the sensor topic, late readings included (complete snapshots)."""
-    lines = read_table_stream(spark, topic_dir, SENSOR_LINES, max_files)
+    lines = topic_stream(spark, topic_dir, SENSOR_LINES, max_files)
     readings, _ = parse_sensor_lines(lines)
     sess = stream_machine_sessions(readings.dropDuplicates(["message_id"]), gap_seconds, None)
     writer = sess.writeStream.outputMode("complete").foreachBatch(snapshot_sink(out_dir))
     return _trigger(writer.option("checkpointLocation", checkpoint), available_now).start()
 
 
-def run_revenue_sql_stream(spark: SparkSession, topic_dir: str, table: str, checkpoint: str,
+def run_revenue_sql_stream(spark: SparkSession, topic_dir: str | DataFrame, table: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     """The revenue query as a Spark SQL statement over a streaming view of decoded rides."""
     from tidewater.plans.rides import revenue_sql
 
     require_table(spark, table)
-    rides, _ = distinct_ride_stream(spark, topic_dir)
-    per_min = revenue_sql(spark, rides)
+    per_min = revenue_sql(spark, distinct_dropoffs(spark, topic_dir))
     writer = (per_min.writeStream.outputMode("update").foreachBatch(changelog_sink(table))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
@@ -292,8 +364,8 @@ READINGS_DDL = ("message_id bigint, publish_time timestamp, source_timestamp str
                 "machine_id string, variable_name string, value double")
 
 
-def run_sensor_monitor(spark: SparkSession, subscription_dir: str, error_topic_dir: str, output_table: str,
-                       checkpoint: str, dead_letter_dir: str | None = None, threshold: float = 10.0,
+def run_sensor_monitor(spark: SparkSession, subscription_dir: str | DataFrame, error_topic_dir: str,
+                       output_table: str, checkpoint: str, dead_letter_dir: str, threshold: float = 10.0,
                        seconds: int = 10, available_now: bool = True) -> dict[str, StreamingQuery]:
     """The sensor monitor as three streaming queries over one replayable topic.
 
@@ -307,7 +379,7 @@ def run_sensor_monitor(spark: SparkSession, subscription_dir: str, error_topic_d
     without losing or repeating messages.
     """
     require_table(spark, output_table)
-    lines = read_table_stream(spark, subscription_dir, SENSOR_LINES)
+    lines = topic_stream(spark, subscription_dir, SENSOR_LINES)
     readings, rejected = parse_sensor_lines(lines)
     routed = route_readings(readings.dropDuplicates(["message_id"]), threshold)
     means = good_means(routed.where(F.col("route") == "good"), seconds).select(
@@ -318,32 +390,28 @@ def run_sensor_monitor(spark: SparkSession, subscription_dir: str, error_topic_d
         "sensor_quality", F.count(F.lit(1)).alias("bad"), F.count_if(F.col("value") < 0).alias("negative"))
     q_errors = _trigger(error_lines(bad).writeStream.format("parquet").option("path", error_topic_dir)
                         .option("checkpointLocation", f"{checkpoint}/errors"), available_now).start()
-    out = {"means": q_means, "errors": q_errors}
-    if dead_letter_dir:
-        out["rejected"] = _trigger(rejected.dropDuplicates(["message_id"]).writeStream.format("parquet")
-                                   .option("path", dead_letter_dir)
-                                   .option("checkpointLocation", f"{checkpoint}/rejected"), available_now).start()
-    return out
+    q_rejected = _trigger(rejected.dropDuplicates(["message_id"]).writeStream.format("parquet")
+                          .option("path", dead_letter_dir)
+                          .option("checkpointLocation", f"{checkpoint}/rejected"), available_now).start()
+    return {"means": q_means, "errors": q_errors, "rejected": q_rejected}
 
 
-def run_readings_to_table(spark: SparkSession, topic_dir: str, table: str, checkpoint: str,
-                          dead_letter_dir: str | None = None, available_now: bool = True) -> list[StreamingQuery]:
+def run_readings_to_table(spark: SparkSession, topic_dir: str | DataFrame, table: str, checkpoint: str,
+                          dead_letter_dir: str, available_now: bool = True) -> list[StreamingQuery]:
     """Append parsed readings to an existing table; refuse to start if it is missing.
 
     The table's file sink commits each micro-batch through its metadata log,
     so readers see every message exactly once, also across a restart.
     """
     require_table(spark, table)
-    lines = read_table_stream(spark, topic_dir, SENSOR_LINES)
+    lines = topic_stream(spark, topic_dir, SENSOR_LINES)
     readings, rejected = parse_sensor_lines(lines)
     q = _trigger(readings.dropDuplicates(["message_id"]).writeStream
                  .option("checkpointLocation", f"{checkpoint}/readings"), available_now).toTable(table)
-    queries = [q]
-    if dead_letter_dir:
-        queries.append(_trigger(rejected.dropDuplicates(["message_id"]).writeStream.format("parquet")
-                                .option("path", dead_letter_dir)
-                                .option("checkpointLocation", f"{checkpoint}/rejected"), available_now).start())
-    return queries
+    dead = _trigger(rejected.dropDuplicates(["message_id"]).writeStream.format("parquet")
+                    .option("path", dead_letter_dir)
+                    .option("checkpointLocation", f"{checkpoint}/rejected"), available_now).start()
+    return [q, dead]
 
 
 # -- text -------------------------------------------------------------------------
@@ -351,11 +419,11 @@ def run_readings_to_table(spark: SparkSession, topic_dir: str, table: str, check
 WORDS_DDL = "window_start timestamp, word string, count bigint"
 
 
-def run_word_count_stream(spark: SparkSession, topic_dir: str, table: str, checkpoint: str,
+def run_word_count_stream(spark: SparkSession, topic_dir: str | DataFrame, table: str, checkpoint: str,
                           available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Word frequencies per minute of publish time into change-log ``table``."""
     require_table(spark, table)
-    lines = read_table_stream(spark, topic_dir, TEXT_LINES, max_files).dropDuplicates(["line_id"])
+    lines = topic_stream(spark, topic_dir, TEXT_LINES, max_files).dropDuplicates(["line_id"])
     counts = word_count_windows(lines.select("text", "publish_time"), 60)
     writer = (counts.writeStream.outputMode("update").foreachBatch(changelog_sink(table))
               .option("checkpointLocation", checkpoint))
@@ -377,15 +445,15 @@ def run_aggregate_stream(source: DataFrame, aggregate: Callable[[DataFrame], Dat
     return _trigger(writer, available_now).start()
 
 
-def parsed_reading_stream(spark: SparkSession, topic_dir: str, max_files: int | None = None) -> DataFrame:
+def parsed_reading_stream(spark: SparkSession, topic_dir: str | DataFrame, max_files: int | None = None) -> DataFrame:
     """Parsed readings of the sensor topic, each message id once."""
-    readings, _ = parse_sensor_lines(read_table_stream(spark, topic_dir, SENSOR_LINES, max_files))
+    readings, _ = parse_sensor_lines(topic_stream(spark, topic_dir, SENSOR_LINES, max_files))
     return readings.dropDuplicates(["message_id"])
 
 
-def text_line_stream(spark: SparkSession, topic_dir: str, max_files: int | None = None) -> DataFrame:
+def text_line_stream(spark: SparkSession, topic_dir: str | DataFrame, max_files: int | None = None) -> DataFrame:
     """Lines of the text topic, each line id once."""
-    return read_table_stream(spark, topic_dir, TEXT_LINES, max_files).dropDuplicates(["line_id"])
+    return topic_stream(spark, topic_dir, TEXT_LINES, max_files).dropDuplicates(["line_id"])
 
 
 def await_all(queries) -> None:
