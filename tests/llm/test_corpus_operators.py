@@ -11,6 +11,7 @@ import urllib.parse
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -163,6 +164,26 @@ def test_near_duplicates_join_edits_but_not_reordered_or_other_texts(prepared):
     assert [got[i] for i in (30, 31, 33, 34, 35)] == [30, 31, 33, 34, 35]
 
 
+@pytest.mark.parametrize("original", [0, 400])
+def test_copies_alike_only_to_their_original_are_one_class(prepared, original):
+    base = np.random.default_rng(3).integers(0, 10**6, 300).astype(str)
+    texts = []
+    for copy in range(400):
+        edited = base.copy()
+        edited[np.random.default_rng(copy).choice(300, 6, replace=False)] = f"edit{copy}"
+        texts.append(" ".join(edited))
+    texts.insert(original, " ".join(base))
+    runs = near_duplicates._text_runs(pa.array(texts))
+    linked, grown = {original}, True
+    while grown:
+        grown = {i for i in range(401) if i not in linked
+                 and any(near_duplicates.similarity(runs[i], runs[j]) for j in linked)}
+        linked |= grown
+    got = near_duplicates.near_duplicate_classes(frame(prepared, list(enumerate(texts)))).collect()
+    assert len(linked) > 300
+    assert {r.doc_id for r in got if r.class_id == min(linked)} == linked
+
+
 def test_similarity_aligns_in_order():
     runs = np.arange(1, 101, dtype=np.uint64)
     assert near_duplicates.similarity(runs, runs[5:]) == 0.95
@@ -200,8 +221,6 @@ def test_classifiers_on_held_out_labels(prepared, sf001):
 
 
 def test_word_hashes_do_not_depend_on_position():
-    import pyarrow as pa
-
     (_, data, offsets), = text_arrays.byte_slices(pa.array(["Abc x abc", None, "abc"]))
     starts, ends = text_arrays.word_bounds(data, offsets)
     hashes = text_arrays.span_hashes(data, starts, ends)

@@ -6,9 +6,9 @@ in their text order, so two sketches agree when the texts agree in content and
 in order.  Candidates that share a sketch value are verified by aligning their
 runs within a band, and classes are the connected groups of verified pairs.
 
-Groups of any size are safe: exact copies are one representative, and each
-member of a crowded sketch value meets its most central document and its
-closest neighbour instead of all others.
+Exact copies are one representative.  Under a crowded sketch value all documents
+are compared with a few central ones, then with more of them, until every two
+are in one class, compared, or known to be too far apart.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,7 @@ RUN_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 12      # hash functions, each giving one value
 KEPT_RUNS = 3      # smallest runs that make up a value
+CENTRE_GROWTH = 4  # each step takes so many times the centres of the one before
 
 _MULTIPLIERS = np.random.default_rng(5).integers(0, 2**63, SKETCHES, np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -117,9 +118,9 @@ def _sketch_rows(batches):
              pa.array(sketches, pa.list_(pa.int64()))], ["doc_id", "content", "runs", "sketch"])
 
 
-@F.arrow_udf(T.BooleanType())
-def _alike(first: pa.Array, second: pa.Array) -> pa.Array:
-    return pa.array([similarity(a, b) > 0 for a, b in zip(_text_runs(first), _text_runs(second))], pa.bool_())
+@F.arrow_udf(T.DoubleType())
+def _similarity(first: pa.Array, second: pa.Array) -> pa.Array:
+    return pa.array([similarity(a, b, 0.0) for a, b in zip(_text_runs(first), _text_runs(second))], pa.float64())
 
 
 def _neighbours(batches):
@@ -134,30 +135,82 @@ def _neighbours(batches):
             [pa.array(c, pa.int64()) for c in columns], ["a", "b", "runs_a", "runs_b"])
 
 
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` to verify, from ``doc_id, runs, sketch`` of different texts.
+def _ordered_pairs(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs ``a < b``, without those whose lengths differ by more than the similarity allows."""
+    return (pairs.where("a != b")
+            .where(F.least("runs_a", "runs_b") >= SIMILARITY * F.greatest("runs_a", "runs_b"))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs(a, b)`` with the similarity of their texts as ``share``."""
+    return (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+            .select("a", "b", _similarity("text_a", "text_b").alias("share")).checkpoint())
 
-    Under each sketch value every document is paired with the one that shares
-    the most values with others, which is the original where all else are its
-    edited copies, and with the next one in the order of their least values.
+
+def linked_classes(sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Classes of the different texts in ``sketches(doc_id, runs, sketch)``, as of :func:`connected_classes`.
+
+    Under each sketch value every document is first compared with the one that
+    shares the most values with others, and with the next one in the order of
+    their least values.  Values that still hold several classes take further
+    centres, until all their documents have been one.
     """
     values = sketches.select("doc_id", "runs", F.array_min("sketch").alias("least"),
                              F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     crowded = values.join(shared, "value").checkpoint()
     weight = crowded.groupBy("doc_id").agg(F.sum("size").alias("weight"))
-    central = (crowded.join(weight, "doc_id").groupBy("value")
-               .agg(F.max(F.struct("weight", "doc_id", "runs")).alias("central")))
-    stars = crowded.join(central, "value").select(
-        F.col("doc_id").alias("a"), F.col("central.doc_id").alias("b"),
-        F.col("runs").alias("runs_a"), F.col("central.runs").alias("runs_b"))
+    ranked = crowded.join(weight, "doc_id").withColumn("rank", F.struct("weight", "doc_id"))
+    central = ranked.groupBy("value").agg(F.max(F.struct("rank", "runs")).alias("central"))
+    stars = ranked.join(central, "value").select(
+        "value", "doc_id", "runs", "size", "rank", F.col("central.rank.doc_id").alias("centre"),
+        F.col("central.runs").alias("centre_runs")).checkpoint()
     chains = (crowded.repartitionByRange("value", "least", "doc_id")
               .sortWithinPartitions("value", "least", "doc_id").select("value", "doc_id", "runs")
               .mapInArrow(_neighbours, "a bigint, b bigint, runs_a bigint, runs_b bigint"))
-    # Texts whose lengths differ by more than the similarity allows cannot reach it.
-    return (stars.unionByName(chains).where("a != b")
-            .where(F.least("runs_a", "runs_b") >= SIMILARITY * F.greatest("runs_a", "runs_b"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    compared = _compared(_ordered_pairs(stars.select(
+        F.col("doc_id").alias("a"), F.col("centre").alias("b"), F.col("runs").alias("runs_a"),
+        F.col("centre_runs").alias("runs_b")).unionByName(chains)), texts)
+    classes = connected_classes(compared.where(F.col("share") >= SIMILARITY).select("a", "b"))
+
+    # One minus the similarity is a metric: two texts differ at least by the
+    # difference of their distances from the first centre.
+    members = (stars.where("size > 2")
+               .withColumn("a", F.least("doc_id", "centre")).withColumn("b", F.greatest("doc_id", "centre"))
+               .join(compared, ["a", "b"], "left")
+               .select("value", "doc_id", "runs", "size", "rank", (1 - F.col("share")).alias("distance")))
+    done, step = 1, 1
+    while True:
+        members = (members.join(classes, "doc_id", "left")
+                   .withColumn("class", F.coalesce("class_id", "doc_id")).drop("class_id"))
+        undecided = (members.where(F.col("size") > done + 1).groupBy("value")
+                     .agg(F.min("class").alias("least"), F.max("class").alias("greatest"))
+                     .where("least < greatest").select("value"))
+        members = members.join(undecided, "value", "left_semi").checkpoint()
+        if members.isEmpty():
+            return classes
+        if done == 1:
+            texts = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").checkpoint()
+        step *= CENTRE_GROWTH
+        place = F.row_number().over(Window.partitionBy("value").orderBy(F.desc("rank")))
+        centres = (members.withColumn("place", place).where((F.col("place") <= done + step) & (F.col("place") > done))
+                   .select("value", *[F.col(c).alias(f"centre_{c}") for c in ("doc_id", "runs", "rank", "class", "distance")]))
+        apart = F.abs(F.col("distance") - F.col("centre_distance")) > 1 - SIMILARITY + 1e-9
+        pairs = (members.join(centres, "value")
+                 .where((F.col("rank") < F.col("centre_rank")) & (F.col("class") != F.col("centre_class"))
+                        & ~F.coalesce(apart, F.lit(False)))
+                 .select(F.col("doc_id").alias("a"), F.col("centre_doc_id").alias("b"),
+                         F.col("runs").alias("runs_a"), F.col("centre_runs").alias("runs_b")))
+        found = _compared(_ordered_pairs(pairs).join(compared, ["a", "b"], "left_anti"), texts)
+        compared = compared.unionByName(found)
+        links = found.where(F.col("share") >= SIMILARITY).select("a", "b")
+        if not links.isEmpty():
+            classes = connected_classes(links.unionByName(classes.select(
+                F.col("doc_id").alias("a"), F.col("class_id").alias("b"))))
+        members = members.drop("class")
+        done += step
 
 
 def connected_classes(pairs: DataFrame) -> DataFrame:
@@ -205,13 +258,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     distinct = (sketches.where("doc_id is not null").groupBy("content")
                 .agg(F.min(F.struct("doc_id", "runs", "sketch")).alias("first"),
                      F.count(F.lit(1)).alias("copies")))
-    candidates = candidate_pairs(distinct.select("first.*"))
-    texts = docs.select("doc_id", "text").where("doc_id is not null")
-    links = (candidates
-             .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-             .where(_alike("text_a", "text_b")).select("a", "b"))
-    classes = connected_classes(links)
+    classes = linked_classes(distinct.select("first.*"), docs.select("doc_id", "text").where("doc_id is not null"))
     first = distinct.select("content", "copies", F.col("first.doc_id").alias("doc_id"))
     labelled = (first.join(classes, "doc_id", "left")
                 .select("content", "copies", F.coalesce("class_id", "doc_id").alias("class_id")))
