@@ -80,6 +80,19 @@ def test_secrets_in_nested_encodings_map_to_their_span(wrap):
     assert secret_scan.scan(SECRET) == ([("assign", 0, 18)],) * 2
 
 
+@pytest.mark.parametrize("width", [16, 60, 70, 76])
+def test_secret_at_the_end_of_wrapped_base64(width):
+    encoded = base64.b64encode(("x y " * 40 + SECRET).encode()).decode()
+    for cut in range(3):
+        block = "\n".join(re.findall(f".{{1,{width}}}", encoded[cut * 4:]))
+        assert secret_scan.scan(f"key: {block[:width]}{block[width:]}\n\nend")[1] == [("assign", 5, 5 + len(block))]
+
+
+def test_every_encoded_part_of_a_path_is_scanned():
+    first, second = (base64.b64encode(s.encode()).decode().rstrip("=") for s in ("nothing to see here", SECRET))
+    assert secret_scan.scan(f"{first}/{second}")[1] == [("assign", len(first) + 1, len(first) + 1 + len(second))]
+
+
 def test_self_reproducing_encoding_ends():
     assert secret_scan.scan("%25" * 2000 + " %%%2525")[1] == []
 

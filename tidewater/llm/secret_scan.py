@@ -11,7 +11,6 @@ the original text.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import lzma
 import re
@@ -39,8 +38,12 @@ _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _NESTED_PERCENT = re.compile(r"%(?:25)+(?=[0-9A-Fa-f]{2})")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|\\U[0-9A-Fa-f]{8}|\\u\{[0-9A-Fa-f]{1,6}\}|(?:\\x[0-9A-Fa-f]{2})+")
 # The shortest secret, an assignment to "token", has 14 characters: 19 in base64.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{19,}={0,2}")
-_WRAPPED_LINES = (64, 76)  # line lengths at which encoders break base64
+MIN_BASE64_CHARS = 19
+# One long token, or lines of a wrapped one; padding ends either.
+_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{19,}|[A-Za-z0-9+/_-]{4,18}(?=\r?\n[A-Za-z0-9+/_-]))"
+                     r"(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+_BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+_BASE64_PART = re.compile(r"[A-Za-z0-9]{19,}={0,2}")
 # A compressed layer may unpack to this many bytes; the rest of a larger one,
 # which only a decompression bomb reaches, is not scanned.
 MAX_UNPACKED_BYTES = 64 << 20
@@ -155,32 +158,44 @@ def _decode_unicode(escapes: str) -> str:
     return bytes.fromhex(escapes.replace("\\u", "")).decode("utf-16-be", errors="replace")
 
 
-def _base64_text(token: str) -> str | None:
-    token = re.sub(r"\s+", "", token).rstrip("=").replace("-", "+").replace("_", "/")
-    try:
-        return _as_text(base64.b64decode(token[:len(token) - (len(token) % 4 == 1)] + "=" * (-len(token) % 4)))
-    except binascii.Error:
-        return None
+def _base64_bytes(token: str) -> bytes:
+    token = re.sub(r"[\s=]+", "", token).replace("-", "+").replace("_", "/")
+    return base64.b64decode(token[:len(token) - (len(token) % 4 == 1)] + "=" * (-len(token) % 4))
+
+
+def _base64_blocks(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of base64 tokens; lines of one width and a shorter last line are one token."""
+    for match in _BASE64.finditer(text):
+        lines = [m.span() for m in _BASE64_LINE.finditer(text, *match.span())]
+        at = 0
+        while at < len(lines):
+            start, end = lines[at]
+            width = end - start
+            at += 1
+            while at < len(lines) and lines[at][1] - lines[at][0] == width:
+                end = lines[at][1]
+                at += 1
+            # A shorter line with a blank after it is the start of a sentence, unless it is padded.
+            if at < len(lines) and lines[at][1] - lines[at][0] < width and (
+                    text[lines[at][1] - 1] == "=" or text[lines[at][1]:lines[at][1] + 1] != " "):
+                end = lines[at][1]
+                at += 1
+            if end - start >= MIN_BASE64_CHARS:
+                yield start, end
 
 
 def _base64_layers(layer: _Layer) -> Iterator[_Layer]:
     """A layer for every base64 token that holds text, also when wrapped over lines or in a path."""
-    text, spans = layer.text, []
-    for match in _BASE64.finditer(text):
-        start, end = match.span()
-        if spans and text[spans[-1][1]:start] in ("\n", "\r\n") and spans[-1][2] in _WRAPPED_LINES:
-            spans[-1] = (spans[-1][0], end, end - start)
-        else:
-            spans.append((start, end, end - start))
-    for start, end, _ in spans:
-        candidates = [(start, end)]
-        if re.search(r"[/_+-]", text[start:end]):
-            candidates += [(start + m.start(), start + m.end())
-                           for m in re.finditer(r"[A-Za-z0-9]{19,}={0,2}", text[start:end])]
-        for first, last in candidates:
-            if decoded := _base64_text(text[first:last]):
+    for start, end in _base64_blocks(layer.text):
+        parts = [m.span() for m in _BASE64_PART.finditer(layer.text, start, end)]
+        whole = b""
+        for first, last in dict.fromkeys([(start, end), *parts]):
+            data = _base64_bytes(layer.text[first:last])
+            if whole and data[:-2] in whole:
+                continue  # read as part of the whole token
+            if decoded := _as_text(data):
+                whole = whole or (data if (first, last) == (start, end) else b"")
                 yield _Layer(decoded, layer, (_Piece(0, first, last, 0),))
-                break
 
 
 def _unwrapped(layer: _Layer) -> Iterator[_Layer]:
