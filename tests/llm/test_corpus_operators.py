@@ -88,6 +88,15 @@ def test_secret_at_the_end_of_wrapped_base64(width):
         assert secret_scan.scan(f"key: {block[:width]}{block[width:]}\n\nend")[1] == [("assign", 5, 5 + len(block))]
 
 
+@pytest.mark.parametrize("data", [
+    f"a\u00a0b {SECRET}".encode(), f"\x1b[31m{SECRET}\x1b[0m\f".encode(), b"\xff\x80 " + SECRET.encode(),
+    SECRET.encode("utf-16"), f"é {SECRET}".encode("utf-16-be"), gzip.compress(f"\ufeff{SECRET}\u200b".encode()),
+])
+def test_secret_among_unprintable_characters(data):
+    encoded = base64.b64encode(data).decode()
+    assert secret_scan.scan(encoded)[1] == [("assign", 0, len(encoded))]
+
+
 def test_every_encoded_part_of_a_path_is_scanned():
     first, second = (base64.b64encode(s.encode()).decode().rstrip("=") for s in ("nothing to see here", SECRET))
     assert secret_scan.scan(f"{first}/{second}")[1] == [("assign", len(first) + 1, len(first) + 1 + len(second))]

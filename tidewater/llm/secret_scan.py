@@ -111,16 +111,17 @@ def _unpack(data: bytes) -> bytes | None:
 
 
 def _as_text(data: bytes) -> str | None:
-    """Bytes as text, after removing all compression around them; None if they are no text."""
+    """Bytes as text, after removing all compression around them; None if there are none.
+
+    Bytes that are no text are replaced, as secrets can stand between them.
+    Data with null bytes is also read as UTF-16 of either byte order.
+    """
     seen = set()
     while (inner := _unpack(data)) is not None and inner not in seen:
         seen.add(inner)
         data = inner
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and text.translate({9: 32, 10: 32, 13: 32}).isprintable() else None
+    encodings = ("utf-8", "utf-16-le", "utf-16-be") if b"\0" in data else ("utf-8",)
+    return "\n".join(data.decode(encoding, errors="replace") for encoding in encodings) or None
 
 
 def _replaced(layer: _Layer, pattern: re.Pattern, decode, width: int) -> Iterator[_Layer]:
@@ -146,7 +147,7 @@ def _replaced(layer: _Layer, pattern: re.Pattern, decode, width: int) -> Iterato
 
 def _decode_url(escapes: str) -> str:
     data = bytes.fromhex(escapes.replace("%", ""))
-    return _as_text(data) or data.decode(errors="replace")
+    return _as_text(data) or ""
 
 
 def _decode_unicode(escapes: str) -> str:
