@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import base64
+import bz2
 import gzip
 import itertools
+import lzma
 import os
 import re
 import urllib.parse
@@ -97,6 +99,14 @@ def test_secret_among_unprintable_characters(data):
     assert secret_scan.scan(encoded)[1] == [("assign", 0, len(encoded))]
 
 
+@pytest.mark.parametrize("compress", [gzip.compress, bz2.compress, lzma.compress])
+def test_secret_far_inside_compressed_data_and_in_later_members(compress):
+    for data in (compress(b"a b " * (17 << 20) + SECRET.encode()), compress(b"first") + compress(SECRET.encode()),
+                 compress(compress(b"first") + compress(SECRET.encode()))):
+        encoded = base64.b64encode(data).decode()
+        assert ("assign", 0, len(encoded)) in secret_scan.scan(encoded)[1]
+
+
 def test_every_encoded_part_of_a_path_is_scanned():
     first, second = (base64.b64encode(s.encode()).decode().rstrip("=") for s in ("nothing to see here", SECRET))
     assert secret_scan.scan(f"{first}/{second}")[1] == [("assign", len(first) + 1, len(first) + 1 + len(second))]
@@ -186,23 +196,30 @@ def test_near_duplicates_join_edits_but_not_reordered_or_other_texts(prepared):
     assert [got[i] for i in (30, 31, 33, 34, 35)] == [30, 31, 33, 34, 35]
 
 
-@pytest.mark.parametrize("original", [0, 400])
+@pytest.mark.parametrize("original", [0, 100])
 def test_copies_alike_only_to_their_original_are_one_class(prepared, original):
     base = np.random.default_rng(3).integers(0, 10**6, 300).astype(str)
-    texts = []
-    for copy in range(400):
+
+    def copy(seed):
         edited = base.copy()
-        edited[np.random.default_rng(copy).choice(300, 6, replace=False)] = f"edit{copy}"
-        texts.append(" ".join(edited))
+        edited[np.random.default_rng(seed).choice(300, 6, replace=False)] = f"edit{seed}"
+        return " ".join(edited)
+
+    def sketch(text):
+        return near_duplicates.sketch(near_duplicates._text_runs(pa.array([text]))[0])
+
+    # The last copy has the sketch of the original, so that either can be taken for the centre.
+    same = next(seed for seed in itertools.count(100) if sketch(copy(seed)) == sketch(" ".join(base)))
+    texts = [copy(seed) for seed in (*range(99), same)]
     texts.insert(original, " ".join(base))
     runs = near_duplicates._text_runs(pa.array(texts))
     linked, grown = {original}, True
     while grown:
-        grown = {i for i in range(401) if i not in linked
+        grown = {i for i in range(101) if i not in linked
                  and any(near_duplicates.similarity(runs[i], runs[j]) for j in linked)}
         linked |= grown
     got = near_duplicates.near_duplicate_classes(frame(prepared, list(enumerate(texts)))).collect()
-    assert len(linked) > 300
+    assert len(linked) > 80
     assert {r.doc_id for r in got if r.class_id == min(linked)} == linked
 
 

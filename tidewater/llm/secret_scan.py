@@ -18,6 +18,7 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,9 +45,10 @@ _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{19,}|[A-Za-z0-9+/_
                      r"(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
 _BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 _BASE64_PART = re.compile(r"[A-Za-z0-9]{19,}={0,2}")
-# A compressed layer may unpack to this many bytes; the rest of a larger one,
-# which only a decompression bomb reaches, is not scanned.
-MAX_UNPACKED_BYTES = 64 << 20
+# Unpacked data is scanned in blocks that share their ends, so that memory is
+# bounded and what lies across a border is whole in one of them.
+BLOCK_BYTES = 16 << 20
+SHARED_BYTES = 1 << 20
 
 Span = tuple[str, int, int]
 
@@ -96,32 +98,75 @@ def secrets(text: str) -> list[Span]:
     return found
 
 
-def _unpack(data: bytes) -> bytes | None:
-    """Decompressed gzip, zlib, bzip2 or xz data; None for anything else."""
+def _unpacker(data: bytes):
+    """A new decompressor for data that starts like gzip, zlib, bzip2 or xz; None for anything else."""
+    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and not (data[0] * 256 + data[1]) % 31:
+        return zlib.decompressobj(47)
+    if data[:3] == b"BZh":
+        return bz2.BZ2Decompressor()
+    if data[:6] == b"\xfd7zXZ\x00":
+        return lzma.LZMADecompressor()
+    return None
+
+
+def _unpacked(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """Pieces of all compressed streams that follow each other, as far as they can be read."""
+    data = next(chunks, b"")
     try:
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and not (data[0] * 256 + data[1]) % 31:
-            return zlib.decompressobj(47).decompress(data, MAX_UNPACKED_BYTES)
-        if data[:3] == b"BZh":
-            return bz2.BZ2Decompressor().decompress(data, MAX_UNPACKED_BYTES)
-        if data[:6] == b"\xfd7zXZ\x00":
-            return lzma.LZMADecompressor().decompress(data, MAX_UNPACKED_BYTES)
+        while unpacker := _unpacker(data):
+            while not unpacker.eof:
+                piece = unpacker.decompress(data, SHARED_BYTES)
+                data = getattr(unpacker, "unconsumed_tail", b"")
+                if piece:
+                    yield piece
+                elif not data and not unpacker.eof and not (data := next(chunks, b"")):
+                    return
+            data = unpacker.unused_data.lstrip(b"\0")
+            while len(data) < 6 and (more := next(chunks, b"")):
+                data = (data + more).lstrip(b"\0")
     except (zlib.error, OSError, lzma.LZMAError, EOFError):
         pass
-    return None
 
 
-def _as_text(data: bytes) -> str | None:
-    """Bytes as text, after removing all compression around them; None if there are none.
+def _blocks(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """The same bytes in blocks; each begins with the end of the one before."""
+    block, fresh = bytearray(), False
+    for piece in pieces:
+        block += piece
+        fresh = True
+        if len(block) >= BLOCK_BYTES:
+            yield bytes(block)
+            del block[:-SHARED_BYTES]
+            fresh = False
+    if fresh:
+        yield bytes(block)
+
+
+def _plain_blocks(data: bytes) -> Iterator[bytes]:
+    """Blocks of the data after removing all compression around it."""
+    chunks, seen = iter([data]), set()
+    while True:
+        head = next(chunks, b"")
+        chunks = chain([head], chunks)
+        if head in seen or not _unpacker(head):
+            return _blocks(chunks)
+        seen.add(head)
+        inner = _unpacked(chunks)
+        first = list(islice(inner, 2))
+        if not first:
+            return _blocks(chain([head], chunks))
+        # Short contents are held whole, so that deep nesting builds no chain of readers.
+        chunks = iter([b"".join(first)]) if len(first) == 1 else chain(first, inner)
+
+
+def _as_text(data: bytes) -> str:
+    """Bytes as text.
 
     Bytes that are no text are replaced, as secrets can stand between them.
     Data with null bytes is also read as UTF-16 of either byte order.
     """
-    seen = set()
-    while (inner := _unpack(data)) is not None and inner not in seen:
-        seen.add(inner)
-        data = inner
     encodings = ("utf-8", "utf-16-le", "utf-16-be") if b"\0" in data else ("utf-8",)
-    return "\n".join(data.decode(encoding, errors="replace") for encoding in encodings) or None
+    return "\n".join(data.decode(encoding, errors="replace") for encoding in encodings)
 
 
 def _replaced(layer: _Layer, pattern: re.Pattern, decode, width: int) -> Iterator[_Layer]:
@@ -146,8 +191,15 @@ def _replaced(layer: _Layer, pattern: re.Pattern, decode, width: int) -> Iterato
 
 
 def _decode_url(escapes: str) -> str:
-    data = bytes.fromhex(escapes.replace("%", ""))
-    return _as_text(data) or ""
+    return _as_text(bytes.fromhex(escapes.replace("%", "")))
+
+
+def _compressed_url_layers(layer: _Layer) -> Iterator[_Layer]:
+    for match in _URL.finditer(layer.text):
+        data = bytes.fromhex(match[0].replace("%", ""))
+        if _unpacker(data):
+            for block in _plain_blocks(data):
+                yield _Layer(_as_text(block), layer, (_Piece(0, *match.span(), 0),))
 
 
 def _decode_unicode(escapes: str) -> str:
@@ -194,9 +246,10 @@ def _base64_layers(layer: _Layer) -> Iterator[_Layer]:
             data = _base64_bytes(layer.text[first:last])
             if whole and data[:-2] in whole:
                 continue  # read as part of the whole token
-            if decoded := _as_text(data):
-                whole = whole or (data if (first, last) == (start, end) else b"")
-                yield _Layer(decoded, layer, (_Piece(0, first, last, 0),))
+            if (first, last) == (start, end):
+                whole = data
+            for block in _plain_blocks(data):
+                yield _Layer(_as_text(block), layer, (_Piece(0, first, last, 0),))
 
 
 def _unwrapped(layer: _Layer) -> Iterator[_Layer]:
@@ -204,7 +257,9 @@ def _unwrapped(layer: _Layer) -> Iterator[_Layer]:
         # A percent sign escaped many times over is one escape: its layers differ in nothing else.
         for flat in _replaced(layer, _NESTED_PERCENT, lambda _: "%", 0):
             yield from _replaced(flat, _URL, _decode_url, 3)
+            yield from _compressed_url_layers(flat)
         yield from _replaced(layer, _URL, _decode_url, 3)
+        yield from _compressed_url_layers(layer)
     if "\\" in layer.text:
         yield from _replaced(layer, _UNICODE, _decode_unicode, 6)
     yield from _base64_layers(layer)
@@ -220,16 +275,18 @@ def scan(text: str) -> tuple[list[Span], list[Span]]:
         return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
     plain = secrets(text)
-    found, work = set(plain), [_Layer(text)]
-    seen = {(text, 0, len(text))}
-    while work:
-        for inner in _unwrapped(work.pop()):
-            key = (inner.text, *inner.original(0, len(inner.text)))
-            if key in seen:
-                continue
-            seen.add(key)
-            found.update((kind, *inner.original(start, end)) for kind, start, end in secrets(inner.text))
-            work.append(inner)
+    found, work = set(plain), [_unwrapped(_Layer(text))]
+    seen = {(hash(text), len(text), 0, len(text))}
+    while work:  # inner layers first, so that few blocks of a large one are held at a time
+        inner = next(work[-1], None)
+        if inner is None:
+            work.pop()
+        elif inner.text:
+            key = (hash(inner.text), len(inner.text), *inner.original(0, len(inner.text)))
+            if key not in seen:
+                seen.add(key)
+                found.update((kind, *inner.original(start, end)) for kind, start, end in secrets(inner.text))
+                work.append(_unwrapped(inner))
     return ordered(plain), ordered(found)
 
 
