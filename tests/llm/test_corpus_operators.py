@@ -249,6 +249,17 @@ def test_main_text_of_a_page():
     assert page_text.main_text("<nav>only a menu</nav>") == page_text.main_text(None) == ""
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="layout has-sidebar"><div class="sidebar">Menu</div><article>{}</article></div>',
+    '<form><div class="ad">Buy</div><div><h1></h1>{}</div></form>',
+    '<body><div id="login"><div>{}</div></div><div class="ad">Buy</div>',
+    '<article>{}</article><div id="comments"><article>Reader says something long enough to matter.</article></div>',
+])
+def test_marked_elements_around_the_article_are_kept(page):
+    text = '<p>A sentence with a <span class="notice">marked</span> word in it.</p><p>And one more sentence.</p>'
+    assert page_text.main_text(page.format(text)) == "A sentence with a marked word in it. And one more sentence."
+
+
 def test_classifiers_on_held_out_labels(prepared, sf001):
     scores = toxicity.toxicity_scores(prepared, sf001).where("held_out")
     labels = tables.read(prepared, sf001, "labels", "doc_id", "toxic", "quality")

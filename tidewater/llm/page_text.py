@@ -5,6 +5,9 @@ the text is made of links.  The sum of the densities of its children and its own
 text tells how much running text an element holds.  The element with the
 greatest sum is the article.  The least density on its path to the body is the
 threshold for further parts of the article beside that path.
+
+Elements marked as menus, adverts or comments are left out, unless they are
+wrapped around the article.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ INLINE = frozenset(
 # Elements that never hold the main text.
 DROPPED = frozenset(
     "head script style noscript template iframe object svg canvas video audio map nav footer aside "
-    "form button select textarea input dialog menu".split())
+    "button select textarea input dialog menu".split())
 # Words in an element's class or id that mark menus, adverts, notices and reader comments.
 NOISE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal"
@@ -43,20 +46,27 @@ CONTAINERS = frozenset("body html table ul ol dl div article section main td th
 class _Element:
     """An element with the text events that lie inside it and its totals."""
 
-    __slots__ = ("tag", "parent", "first", "last", "own_chars", "chars", "tags", "link_chars",
+    __slots__ = ("tag", "parent", "marked", "first", "last", "own_chars", "chars", "tags", "link_chars",
                  "link_tags", "density", "density_sum")
 
-    def __init__(self, tag: str, parent: _Element | None, first: int):
+    def __init__(self, tag: str, parent: _Element | None, first: int, marked: tuple[int, int] | None = None):
         self.tag, self.parent, self.first, self.last = tag, parent, first, None
+        self.marked = marked   # place in the page, if marked as noise
         self.own_chars = self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.density_sum = 0.0
 
 
 class _Page(HTMLParser):
-    """Elements in page order and the page's text events; None in the events ends a block."""
+    """Elements in page order and the page's text events; None in the events ends a block.
+
+    Elements marked as noise are dropped but for those that start at the places
+    in ``wrappers``; with None all are kept.
+    """
 
-    def __init__(self):
+    def __init__(self, wrappers: frozenset[tuple[int, int]] | None = frozenset()):
         super().__init__(convert_charrefs=True)
+        self.wrappers = wrappers
+        self.marks = False             # whether any element is marked
         self.events: list[str | None] = []
         self.root = _Element("body", None, 0)
         self.elements = [self.root]
@@ -78,25 +88,33 @@ class _Page(HTMLParser):
             self.events.append(None)
         if tag in VOID:
             return
-        if self._is_noise(tag, attrs):
+        marked = None
+        if self._is_never_text(tag) or tag in INLINE and any(name == "hidden" for name, _ in attrs):
             self.dropped.append(tag)
             return
+        if tag not in INLINE and self._is_marked(tag, attrs):
+            self.marks, marked = True, self.getpos()
+            if self.wrappers is not None and marked not in self.wrappers:
+                self.dropped.append(tag)
+                return
         if tag == "a":
             self.open[-1].tags += 1
             self.open[-1].link_tags += 1
             self.link_depth = len(self.open)
         if tag in INLINE:
             return
-        element = _Element(tag, self.open[-1], len(self.events))
+        element = _Element(tag, self.open[-1], len(self.events), marked)
         self.elements.append(element)
         self.open.append(element)
 
-    def _is_noise(self, tag: str, attrs) -> bool:
-        if tag in DROPPED:
+    def _is_never_text(self, tag: str) -> bool:
+        # An article's own header holds its title.
+        return tag in DROPPED or tag == "header" and not any(e.tag in ("article", "main") for e in self.open)
+
+    def _is_marked(self, tag: str, attrs) -> bool:
+        if tag == "form":
             return True
-        if tag == "header":  # an article's own header holds its title
-            return not any(e.tag in ("article", "main") for e in self.open)
-        if tag in ("article", "main"):
+        if tag in ("article", "main", "header"):
             return False
         values = {name: value or "" for name, value in attrs}
         return ("hidden" in values or values.get("role", "").lower() in NOISE_ROLES
@@ -190,15 +208,44 @@ def _content(elements: list[_Element]) -> list[_Element]:
         not marked and e.parent in path[1:] and e not in path and e.chars and e.density >= threshold)]
 
 
+def _read(html: str, wrappers: frozenset[tuple[int, int]] | None = frozenset()) -> _Page:
+    page = _Page(wrappers)
+    page.feed(html)
+    page.finish()
+    _measure(page.elements)
+    return page
+
+
+def _wrappers(elements: list[_Element]) -> frozenset[tuple[int, int]]:
+    """Places of the marked elements around the article.
+
+    The article is what the page marks as such, or holds its headline, or else
+    is the densest element; of several, those inside the fewest marked elements.
+    """
+    def around(element: _Element | None) -> frozenset[tuple[int, int]]:
+        places = set()
+        while element is not None:
+            if element.marked:
+                places.add(element.marked)
+            element = element.parent
+        return frozenset(places)
+
+    for tags in (("article", "main"), ("h1",)):
+        if found := [around(e) for e in elements if e.tag in tags and e.chars]:
+            fewest = min(map(len, found))
+            return frozenset().union(*(places for places in found if len(places) == fewest))
+    return around(max(elements, key=lambda e: e.density_sum))
+
+
 def main_text(html: str) -> str:
     """The article of a page as one line: blocks in page order, joined by one space.
 
     Empty for null and empty pages and for pages without running text.
     """
-    page = _Page()
-    page.feed(html or "")
-    page.finish()
-    _measure(page.elements)
+    page = _read(html or "")
+    if page.marks and not any(e.tag in ("article", "main") and e.chars for e in page.elements):
+        if wrappers := _wrappers(_read(html, None).elements):
+            page = _read(html, wrappers)
     if not page.root.chars:
         return ""
     blocks = []
