@@ -241,6 +241,14 @@ def test_cheapest_repair_equals_search_over_all_role_sequences():
     assert fixed.turns == [("user", "a"), ("assistant", "b")] and fixed.merged == 1
 
 
+def test_turns_without_a_conversation_stay_apart(prepared):
+    # Made-up turns.
+    turns = frame(prepared, [(None, 1, "user", "a"), (None, 1, "user", "a"), (7, 1, "user", "b"), (7, 2, "user", "c")],
+                  "conv_id bigint, turn int, role string, text string")
+    got = chat_format.format_chats(turns).select("conv_id", "n_turns", "n_merged").collect()
+    assert sorted(map(tuple, got), key=str) == [(7, 1, 1), (None, 1, 0), (None, 1, 0)]
+
+
 def test_main_text_of_a_page():
     page = ('<title>t</title><header>Site</header><nav><a href="/">Home</a></nav><div class="ad">Buy</div>'
             "<div><h1>Head &amp; line</h1><p>First <b>bold</b>\n text.<p>Second.<ul><li>one<li>two</ul></div>"

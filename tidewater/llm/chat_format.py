@@ -121,10 +121,11 @@ def format_chats(turns: DataFrame) -> DataFrame:
     """One repaired and rendered conversation per ``conv_id`` of ``turns(conv_id, turn, role, text)``.
 
     Turns are ordered by number, those without one first, and equal numbers by
-    role and text.  Rows that repeat a turn exactly count once.  Rows without a
-    ``conv_id`` are one conversation.
+    role and text.  Rows that repeat a turn exactly count once.  Every row without
+    a ``conv_id`` is a conversation of its own.
     """
-    whole = turns.groupBy("conv_id").agg(
+    lone = F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id())
+    whole = turns.withColumn("lone", lone).groupBy("conv_id", "lone").agg(
         F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
     return whole.select("conv_id", _format("turns").alias("chat")).select("conv_id", "chat.*")
 
