@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.llm import (
     decontamination, line_dedup, near_duplicates, packing, tables, toxicity,
 )
-from tidewater.session import run_dir
+from tidewater.session import materialize, run_dir
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,10 +36,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
+    """Keep the first document of every group of near duplicates.
+
+    Rows have keys of their own here, as ids can be missing or repeated.
+    """
     tables.prepare(spark)
-    classes = near_duplicates.near_duplicate_classes(docs)
-    return docs.join(classes.where("doc_id != class_id").select("doc_id"), "doc_id", "left_anti")
+    keyed = materialize(docs.withColumn("row_key", F.monotonically_increasing_id()))
+    classes = near_duplicates.near_duplicate_classes(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    first = (keyed.select("row_key", "doc_id")
+             .join(classes.select(F.col("doc_id").alias("row_key"), "class_id"), "row_key").groupBy("class_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")))
+    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

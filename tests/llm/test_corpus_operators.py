@@ -17,6 +17,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidewater.llm import (
     chat_format, decontamination, line_dedup, line_quality, near_duplicates, packing, page_text,
     secret_scan, tables, text_arrays, text_quality, toxicity,
@@ -196,6 +197,12 @@ def test_near_duplicates_join_edits_but_not_reordered_or_other_texts(prepared):
     assert [got[i] for i in (30, 31, 33, 34, 35)] == [30, 31, 33, 34, 35]
 
 
+def test_one_copy_stays_of_rows_with_missing_or_repeated_ids(prepared):
+    docs = frame(prepared, [(None, "a b c"), (None, "a b c"), (5, "d e f"), (5, "d e f"), (3, "g"), (2, "g")])
+    kept = corpus_pipeline.drop_near_duplicates(prepared, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == [(2, "g"), (5, "d e f"), (None, "a b c")]
+
+
 @pytest.mark.parametrize("original", [0, 100])
 def test_copies_alike_only_to_their_original_are_one_class(prepared, original):
     base = np.random.default_rng(3).integers(0, 10**6, 300).astype(str)
