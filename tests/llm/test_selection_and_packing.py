@@ -38,27 +38,31 @@ def tokenizer_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], slack_packing.TOKENIZER_FILE)
 
 
+def published_tokenizer(path: str):
+    """The same vocabulary with its merge rules, as its publisher ships it."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+
+
 ODD_TEXTS = ["", None, "a  b", "a   b", " \n b", "x <|endoftext|> y", "a  <|endoftext|>b", "  ", "a\n\n b.\nC!?\n",
              "it's  'll x", "\x1c x \x1c", "é́x. b,٣.", "x" * 30_000, "a.\n\n\nb  "]
 
 
-def test_byte_tokenizer_equals_encoding_whole_texts(tokenizer_path):
-    from tokenizers import Tokenizer
-
+def test_ids_equal_those_of_the_merge_rules(tokenizer_path):
     texts = [t or "" for t in ODD_TEXTS] + [words(i, 50).replace("la ", "la.\n") + "?! ##" for i in range(30)]
-    whole = Tokenizer.from_file(tokenizer_path)
-    expected = [np.array(whole.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
-    tokenizer = slack_packing.ByteTokenizer(tokenizer_path)
-    assert tokenizer.encode(texts) == tokenizer.encode(texts) == expected
+    texts.append("".join(f"a{chr(c)}b {chr(c)}" for c in range(0x3000)))
+    whole, encoding = published_tokenizer(tokenizer_path), slack_packing.byte_encoding(tokenizer_path)
+    texts += [gap.join(["a", "b", "<|endoftext|>", ""]) for gap in (" " * 50_000, "\n" * 1001, " " * 999 + "\x1c")]
+    assert [slack_packing.token_ids(encoding, t) for t in texts] == [
+        whole.encode(t, add_special_tokens=False).ids for t in texts]
 
 
 def test_whole_documents_are_packed_without_loss(prepared, tokenizer_path):
-    from tokenizers import Tokenizer
-
     texts = ODD_TEXTS + [words(i, 3 ** (i % 8)) for i in range(80)]
     docs = prepared.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
     pieces = slack_packing.pack_whole_documents(docs, tokenizer_path).collect()
-    whole = Tokenizer.from_file(tokenizer_path)
+    whole = published_tokenizer(tokenizer_path)
     covered: Counter[int] = Counter()
     for p in sorted(pieces, key=lambda p: (p.doc_id, p.piece)):
         ids = [*whole.encode(texts[p.doc_id] or "", add_special_tokens=False).ids, 2]

@@ -11,9 +11,9 @@ free place of its length, by its number among all pieces of that length.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
-import struct
 import zlib
 from collections import Counter
 from dataclasses import dataclass
@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,70 +31,32 @@ from tidewater.session import materialize
 
 WINDOW = 1024
 END_OF_DOCUMENT = 2
-TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+# How the tokenizer splits texts before it joins bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+CLOSING_TOKEN = "<|endoftext|>"
 
-_CACHED_CHARACTERS = 2_500_000   # of chunks, in each of two generations
-# Words and runs of marks that the tokenizer always treats apart; a chunk made only of them is their sequence.
-_PARTS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+|[.,;:!?#$%&*]+|(?<!\n)\n(?!\n)")
-_ID_BYTES = 4
-_RANK_BITS = 44   # pieces of one length that can be numbered
+# Long white space that the splitter cannot look back over; its last character belongs to what follows.
+_LONG_SPACE = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{1000,}+(?=[\S\x1c-\x1f])(?!" + re.escape(CLOSING_TOKEN) + ")")
+_RANK_BITS = 44  # pieces of one length that can be numbered
 
 
-class ByteTokenizer:
-    """Token ids of texts under a byte-level tokenizer, remembering chunks already seen.
+@lru_cache(maxsize=2)
+def byte_encoding(path: str) -> tiktoken.Encoding:
+    """The byte-level tokenizer of a rank file: lines of a base64 token and its id.
 
-    The tokenizer never joins characters across the start of a space that follows
-    or precedes another character, so a text's ids are those of its chunks, each
-    beginning with a space.  Only a space inside a longer run of white space, or
-    before a special token, needs the text as a whole.
+    The closing token has the id after the last one, and is one id also where a text spells it out.
     """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._whole = re.compile("|".join([r"\s (?:\s|\Z)", *special]))
-        # Two generations: chunks that are still in use move on from the older one.
-        self._ids: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-        self._characters = 0
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of every text as little-endian unsigned 32-bit integers."""
-        if self._characters > _CACHED_CHARACTERS:
-            self._older, self._ids, self._characters = self._ids, {}, 0
-        chunks = [[text] if self._whole.search(text) else _chunks(text) for text in texts]
-        self._learn(set().union(*chunks))
-        known = self._ids
-        return [b"".join([known[chunk] for chunk in of_text]) for of_text in chunks]
-
-    def _learn(self, chunks: set[str]) -> None:
-        """Remember the ids of ``chunks``, composed of those of their words and marks where possible."""
-        chunks -= self._ids.keys()
-        parts = {chunk: found for chunk in chunks.difference(self._older) if len(found := _PARTS.findall(chunk)) > 1
-                 and sum(map(len, found)) == len(chunk)}
-        single = chunks.difference(parts).union(*parts.values()) - self._ids.keys()
-        recalled = {chunk: self._older[chunk] for chunk in single if chunk in self._older}
-        new = list(single - recalled.keys())
-        encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known = self._ids
-        known.update(recalled)
-        known.update((chunk, struct.pack(f"<{len(e.ids)}I", *e.ids)) for chunk, e in zip(new, encoded))
-        known.update((chunk, b"".join([known[part] for part in of_chunk])) for chunk, of_chunk in parts.items())
-        self._characters += sum(map(len, chunks))
-
-
-def _chunks(text: str) -> list[str]:
-    first, *rest = text.split(" ")
-    return [first, *[" " + word for word in rest]]
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                             special_tokens={CLOSING_TOKEN: len(ranks)})
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(path: str) -> ByteTokenizer:
-    # Spark runs one task per core; a thread pool in each would only take memory.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return ByteTokenizer(path)
+def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text of any length."""
+    cuts = [0, *[space.end() - 1 for space in _LONG_SPACE.finditer(text)], len(text)]
+    return [i for a, b in zip(cuts, cuts[1:]) for i in encoding.encode(text[a:b], allowed_special="all")]
 
 
 def piece_starts(tokens: int, window: int = WINDOW) -> list[int]:
@@ -104,19 +67,16 @@ def piece_starts(tokens: int, window: int = WINDOW) -> list[int]:
 
 def _cut_documents(tokenizer_path: str):
     def run(batches):
-        tokenizer = _tokenizer(tokenizer_path)
+        encoding = byte_encoding(tokenizer_path)
         task = TaskContext.get().partitionId()
-        end = struct.pack("<I", END_OF_DOCUMENT)
         seen: Counter[int] = Counter()
         for batch in batches:
             source, columns = [], ([], [], [], [], [])
-            texts = [text or "" for text in batch.column(1).to_pylist()]
-            for row, encoded in enumerate(tokenizer.encode(texts)):
-                ids = memoryview(encoded + end)
-                starts = piece_starts(len(ids) // _ID_BYTES)
-                for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], len(ids) // _ID_BYTES])):
-                    values = (piece, start, stop - start, zlib.crc32(ids[start * _ID_BYTES:stop * _ID_BYTES]),
-                              seen[stop - start])
+            for row, text in enumerate(batch.column(1).to_pylist()):
+                ids = np.array([*token_ids(encoding, text or ""), END_OF_DOCUMENT], "<u4")
+                starts = piece_starts(len(ids))
+                for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], len(ids)])):
+                    values = piece, start, stop - start, zlib.crc32(ids[start:stop]), seen[stop - start]
                     for column, value in zip(columns, values):
                         column.append(value)
                     source.append(row)
