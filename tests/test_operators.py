@@ -16,7 +16,7 @@ from tidewater.operators import aggregates as A
 from tidewater.operators import joins as J
 from tidewater.operators import routing as R
 from tidewater.sources.files import read_records, write_records
-from tidewater.sources.tables import DUPLICATE_KEYS_CONF
+from tidewater.session import accept_repeated_fields
 from tidewater.operators.windows import sessionize, count_panes, tumbling, window_start
 
 # Invented depots: name, parcels handled, region.
@@ -130,7 +130,7 @@ def test_mergeable_mean_of_nothing_is_one_null(spark):
 def test_json_object_is_alone_in_its_text(spark):
     # Made-up payloads, some deliberately malformed.
     texts = ['{"a": 1}', ' {"a": 1}\n', '{"z": 1, "z": 2}', '{"a": 1} x', '{"a": 1}{"b": 2}', '{"a": 1}] y', "[1]", ""]
-    spark.conf.set(DUPLICATE_KEYS_CONF, "true")
+    accept_repeated_fields(spark)
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r.i for r in df.where(parse_json_object(F.col("t")).isNotNull()).collect()}
     assert got == {0, 1, 2}

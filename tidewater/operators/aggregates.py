@@ -12,7 +12,9 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
 import pandas as pd
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,48 +74,72 @@ class CombineFn:
     """A user aggregate given as four functions over an accumulator.
 
     ``create()`` makes an empty accumulator, ``add(acc, values)`` folds a
-    pandas Series of inputs into it, ``merge(accs)`` combines accumulators, and
-    ``extract(acc)`` gives the result.  Accumulators must be lists of floats of
-    a fixed length so they can travel through the shuffle as an array column.
+    pandas Series of inputs into it, ``merge(accs)`` combines accumulators
+    without changing them, and ``extract(acc)`` gives the result.  An
+    accumulator is any object that can be pickled.
     """
-    create: Callable[[], list[float]]
-    add: Callable[[list[float], pd.Series], list[float]]
-    merge: Callable[[Iterable[list[float]]], list[float]]
-    extract: Callable[[list[float]], Any]
+    create: Callable[[], Any]
+    add: Callable[[Any, pd.Series], Any]
+    merge: Callable[[Iterable[Any]], Any]
+    extract: Callable[[Any], Any]
 
 
 # The arithmetic mean as a mergeable aggregate: accumulator (sum, count).
 MEAN = CombineFn(
-    create=lambda: [0.0, 0.0],
-    add=lambda acc, s: [acc[0] + float(s.sum()), acc[1] + float(s.count())],
-    merge=lambda accs: [sum(a[0] for a in accs), sum(a[1] for a in accs)],
+    create=lambda: (0.0, 0),
+    add=lambda acc, s: (acc[0] + float(s.sum()), acc[1] + int(s.count())),
+    merge=lambda accs: tuple(map(sum, zip(*accs))),
     extract=lambda acc: (acc[0] / acc[1]) if acc[1] else None,
 )
 
 
+def histogram(edges: Sequence[float]) -> CombineFn:
+    """Counts of the values below the first of the ascending ``edges``, between them, and from the last on.
+
+    A value equal to an edge counts above it; nulls and NaN do not count.
+    """
+    bounds = np.array(edges, float)
+
+    def add(counts: np.ndarray, values: pd.Series) -> np.ndarray:
+        found = np.searchsorted(bounds, values.dropna().to_numpy(float), "right")
+        return counts + np.bincount(found, minlength=len(bounds) + 1)
+
+    return CombineFn(create=lambda: np.zeros(len(bounds) + 1, np.int64), add=add,
+                     merge=lambda accs: np.sum(list(accs), axis=0), extract=lambda counts: counts.tolist())
+
+
 # Keys for which a task holds accumulators at a time.
 MAX_OPEN_KEYS = 100_000
+# A key's accumulators are first merged in so many groups of tasks, then across the groups.
+MERGE_GROUPS = 64
 
 
 def mergeable_aggregate(df: DataFrame, value: str, keys: Sequence[str], fn: CombineFn,
-                        result_type: str = "double", out: str = "result") -> DataFrame:
+                        result_type: str = "double", out: str = "result", total: bool = False) -> DataFrame:
     """Apply a user :class:`CombineFn` per key with partial accumulation.
 
     Each map task folds its rows into one accumulator per key
-    (``mapInPandas``); only accumulators are shuffled, and a grouped pandas
-    function merges them and extracts the result.  No task ever loads all
-    rows of a key, and the result does not depend on partitioning as long as
-    ``merge`` is associative and commutative.
+    (``mapInPandas``); only accumulators are shuffled, and grouped pandas
+    functions merge them in two levels and extract the result.  No task ever
+    loads all rows of a key, nor all accumulators of a key that every task has,
+    and the result does not depend on partitioning as long as ``merge`` is
+    associative and commutative.  Without keys there is one row, also for no
+    input; ``total`` adds such a row, with null keys, to the rows per key.
     """
     keys = list(keys)
-    key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keys).schema.fields)
-    acc_schema = (key_schema + ", " if key_schema else "") + "_acc array<double>"
+    key_schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in df.select(*keys).schema.fields)
+    acc_schema = key_schema + "_total boolean, _tasks int, _acc binary"
+    no_key = [None] * len(keys)
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        accs: dict[tuple, list[float]] = {}
+        accs: dict[tuple, Any] = {}
+        tasks = TaskContext.get().partitionId() % MERGE_GROUPS
 
         def rows() -> pd.DataFrame:
-            return pd.DataFrame([[*k, acc] for k, acc in accs.items()], columns=keys + ["_acc"])
+            found = [[*k, not keys, tasks, cloudpickle.dumps(acc)] for k, acc in accs.items()]
+            if keys and total and accs:
+                found.append([*no_key, True, tasks, cloudpickle.dumps(fn.merge(list(accs.values())))])
+            return pd.DataFrame(found, columns=[*keys, "_total", "_tasks", "_acc"])
 
         for pdf in batches:
             if len(accs) >= MAX_OPEN_KEYS:  # a key's accumulators are merged later anyway
@@ -121,25 +147,25 @@ def mergeable_aggregate(df: DataFrame, value: str, keys: Sequence[str], fn: Comb
                 accs.clear()
             if keys:
                 for k, grp in pdf.groupby(keys, dropna=False, sort=False):
-                    k = k if isinstance(k, tuple) else (k,)
-                    accs[k] = fn.add(accs.get(k, fn.create()), grp[value])
+                    k = tuple(None if pd.isna(part) else part for part in (k if isinstance(k, tuple) else (k,)))
+                    accs[k] = fn.add(accs[k] if k in accs else fn.create(), grp[value])
             elif len(pdf):
-                accs[()] = fn.add(accs.get((), fn.create()), pdf[value])
+                accs[()] = fn.add(accs[()] if () in accs else fn.create(), pdf[value])
         yield rows()
 
-    ship_package(df.sparkSession)
-    partial = df.select(*keys, value).mapInPandas(partials, acc_schema)
-    final_schema = (key_schema + ", " if key_schema else "") + f"`{out}` {result_type}"
+    def merged(pdf: pd.DataFrame) -> Any:
+        return fn.merge([cloudpickle.loads(acc) for acc in pdf["_acc"]])
+
+    def merge_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pdf.iloc[:1].assign(_acc=[cloudpickle.dumps(merged(pdf))])
 
     def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = fn.merge([list(a) for a in pdf["_acc"]]) if len(pdf) else fn.create()
-        row = {k: pdf[k].iloc[0] for k in keys} if len(pdf) else {}
-        row[out] = fn.extract(acc)
-        return pd.DataFrame([row], columns=keys + [out])
-
-    if keys:
-        return partial.groupBy(*keys).applyInPandas(finish, final_schema)
-    # A global aggregate: all partials (one per task) form one group, which exists without rows too.
-    partial = partial.union(df.sparkSession.createDataFrame([(fn.create(),)], acc_schema))
-    return partial.groupBy(F.lit(0).alias("_g")).applyInPandas(
-        lambda pdf: finish(pdf), final_schema)
+        return pdf.iloc[:1][keys].assign(**{out: [fn.extract(merged(pdf))]})
+
+    spark = df.sparkSession
+    ship_package(spark)
+    partial = df.select(*keys, value).mapInPandas(partials, acc_schema)
+    if total or not keys:
+        partial = partial.union(spark.createDataFrame([(*no_key, True, 0, cloudpickle.dumps(fn.create()))], acc_schema))
+    return (partial.groupBy(*keys, "_total", "_tasks").applyInPandas(merge_group, acc_schema)
+            .groupBy(*keys, "_total").applyInPandas(finish, f"{key_schema}`{out}` {result_type}"))

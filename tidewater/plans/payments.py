@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.rides import dedupe_messages
+from tidewater.operators.exact import merged_means, partial_sums
 from tidewater.operators.joins import cogroup, convert_currency
 from tidewater.operators.windows import utc_day
 from tidewater.plans.rides import is_dropoff, rides
@@ -15,8 +16,6 @@ from tidewater.sources.tables import EXCHANGE_RATES, PAYMENTS, RATE_TICKS, read_
 
 # Currencies of the rate table, in the order of the converted columns.
 RATE_CURRENCIES = ("USD", "EUR", "CHF", "GBP", "SEK")
-# Exact decimal used where a sum must not depend on partitioning or order.
-EXACT = "decimal(38,12)"
 
 
 def payments(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -26,23 +25,6 @@ def payments(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return dedupe_messages(df, "payment_id")
 
 
-def exact_mean(value: str) -> F.Column:
-    """Mean computed from a decimal sum, so it does not depend on summation order.
-
-    Falls back to the double mean only if some value does not fit the decimal.
-    """
-    dec = F.col(value).try_cast(EXACT)
-    lossy = F.count_if(F.col(value).isNotNull() & dec.isNull()) > 0
-    return F.when(lossy, F.avg(value)).otherwise((F.sum(dec) / F.count(dec)).cast("double"))
-
-
-def exact_sum(value: F.Column) -> F.Column:
-    """Sum computed as a decimal, so it does not depend on summation order."""
-    dec = value.try_cast(EXACT)
-    lossy = F.count_if(value.isNotNull() & dec.isNull()) > 0
-    return F.when(lossy, F.sum(value)).otherwise(F.sum(dec).cast("double"))
-
-
 def payments_per_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number, total and refunds of payments per currency code exactly as sent."""
     pays = payments(spark, data_dir, "currency", "amount")
@@ -57,7 +39,7 @@ def payment_mean_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of USD payment amounts (refunds included), independent of partitioning."""
     usd = payments(spark, data_dir, "currency", "amount").where(
         (F.col("currency") == "USD") & F.col("amount").isNotNull())
-    return usd.agg(F.count(F.lit(1)).alias("n_payments"), exact_mean("amount").alias("mean_amount"))
+    return merged_means(partial_sums(usd, "amount"), count="n_payments", mean="mean_amount")
 
 
 def payment_conversions(spark: SparkSession, data_dir: str,

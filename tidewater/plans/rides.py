@@ -21,6 +21,7 @@ from tidewater.functions.rides import (
 from tidewater.operators.aggregates import (
     ordered_concat, sorted_list, top_global, top_values_per_group,
 )
+from tidewater.operators.estimators import LinearEstimator, fit_linear
 from tidewater.operators.joins import convert_currency, require_rates
 from tidewater.operators.routing import train_test_route
 from tidewater.operators.windows import count_panes, sessionize, tumbling, window_start
@@ -546,3 +547,46 @@ def load_discount_table(spark: SparkSession, data_dir: str, table: str | None =
     name = table or f"fare_discounts_{uuid.uuid4().hex[:12]}"
     load_into_table(discount_table(spark, data_dir), name, DeclaredSchema.from_compact(DISCOUNT_SCHEMA_TEXT))
     return spark.table(name)
+
+
+# -- expected fares ---------------------------------------------------------------
+
+# What a trip's fare is estimated from; the meter itself is never used.
+TRIP_FEATURES = ("minutes", "n_points", "distance_km")
+
+
+def whole_trips(points: DataFrame) -> DataFrame:
+    """Rides with exactly one pickup and one metered drop-off: ``ride_id, fare`` and the features of the trip.
+
+    ``distance_km`` is the straight line from pickup to drop-off, 0 where a position is missing.
+    """
+    def end(condition: Column) -> Column:
+        return F.max(F.when(condition, F.struct("publish_time", "latitude", "longitude", "meter_reading")))
+
+    trips = points.groupBy("ride_id").agg(
+        F.count_if(is_pickup()).alias("pickups"), F.count_if(is_dropoff()).alias("dropoffs"),
+        F.count(F.lit(1)).cast("double").alias("n_points"),
+        end(is_pickup()).alias("start"), end(is_dropoff()).alias("stop"))
+    distance = great_circle_km(F.col("start"), F.col("stop"))
+    return (trips.where("pickups = 1 and dropoffs = 1 and stop.meter_reading is not null").select(
+        "ride_id", F.col("stop.meter_reading").alias("fare"), "n_points",
+        ((F.unix_micros("stop.publish_time") - F.unix_micros("start.publish_time")) / 60e6).alias("minutes"),
+        F.coalesce(F.nanvl(distance, F.lit(0.0)), F.lit(0.0)).alias("distance_km")))
+
+
+def ride_fare_estimate(spark: SparkSession, data_dir: str, seed: int = 42, p: float = 0.9,
+                       estimator_dir: str | None = None) -> DataFrame:
+    """Fare and expected fare of every whole trip, to find faulty meters.
+
+    The estimator learns from the train trips of :func:`ride_train_test_split`
+    and is stored in ``estimator_dir`` (a new folder; by default one under the
+    checkpoint folder), from where later jobs load it with
+    :class:`LinearEstimator`.
+    """
+    points = rides(spark, data_dir, "ride_id", "publish_time", "latitude", "longitude", "ride_status",
+                   "meter_reading", where=F.col("ride_id").isNotNull())
+    trips = materialize(whole_trips(points).withColumn("split", train_test_route(seed, p, F.col("ride_id"))))
+    folder = estimator_dir or run_dir(spark, "fare-estimator")
+    fit_linear(trips.where("split = 'train'"), TRIP_FEATURES, "fare").save(spark, folder)
+    expected = LinearEstimator.load(spark, folder).estimate()
+    return trips.select("ride_id", "split", "fare", expected.alias("estimated_fare"))

@@ -7,6 +7,8 @@ aggregate the rest per factory, machine and time window.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
@@ -16,10 +18,10 @@ from tidewater.functions.sensors import (
     parsed_readings, tag_sensor_lines,
 )
 from tidewater.functions.rides import dedupe_messages
-from tidewater.operators.aggregates import top_values_per_group
+from tidewater.operators.aggregates import CombineFn, histogram, mergeable_aggregate, top_values_per_group
+from tidewater.operators.exact import merged_means, partial_sums
 from tidewater.operators.routing import tagged_rows, threshold_route, trailing_number_modulo
 from tidewater.operators.windows import sessionize, tumbling, utc_day, window_start
-from tidewater.plans.payments import EXACT
 from tidewater.session import materialize
 from tidewater.sources.tables import SENSOR_LINES, read_table
 
@@ -183,31 +185,33 @@ def sensor_factory_daily_summary(spark: SparkSession, data_dir: str, threshold:
 def sensor_mean_mergeable(spark: SparkSession, data_dir: str, threshold: float = BAD_THRESHOLD) -> DataFrame:
     """Mean of good finite readings per factory and overall, from exact partial sums.
 
-    Values are summed as decimals, so partial sums merge exactly and the
-    result is the same for any partitioning or order.  The overall row merges
-    the per-factory partials rather than re-reading the readings.
+    Partial sums merge exactly, so the result is the same for any partitioning
+    or order.  The overall row merges those of the factories rather than
+    re-reading the readings.
     """
-    parsed = readings(spark, data_dir, "factory_code", "value")
     v = F.col("value")
-    good = parsed.where(is_finite(v) & (v >= threshold)).withColumn("_dec", v.try_cast(EXACT))
-    partial = good.groupBy("factory_code").agg(
-        F.count(F.lit(1)).alias("n_readings"),
-        F.sum("_dec").alias("_sum"),
-        F.count_if(F.col("_dec").isNull()).alias("_lossy"),
-        F.sum("value").alias("_dsum"),
-    )
-    overall = partial.agg(
-        F.lit(None).cast("string").alias("factory_code"),
-        F.coalesce(F.sum("n_readings"), F.lit(0)).cast("bigint").alias("n_readings"),
-        F.sum("_sum").alias("_sum"),
-        F.coalesce(F.sum("_lossy"), F.lit(0)).cast("bigint").alias("_lossy"),
-        F.sum("_dsum").alias("_dsum"),
-    )
-    both = partial.unionByName(overall)
-    mean = F.when(F.col("n_readings") == 0, F.lit(None).cast("double")).when(
-        F.col("_lossy") > 0, F.col("_dsum") / F.col("n_readings")).otherwise(
-        (F.col("_sum") / F.col("n_readings")).cast("double"))
-    return both.select("factory_code", "n_readings", mean.alias("mean_value"))
+    good = readings(spark, data_dir, "factory_code", "value").where(is_finite(v) & (v >= threshold))
+    sums = partial_sums(good, "value", "factory_code")
+    overall = merged_means(sums, count="n_readings", mean="mean_value")
+    return merged_means(sums, "factory_code", count="n_readings", mean="mean_value").unionByName(
+        overall.select(F.lit(None).cast("string").alias("factory_code"), "n_readings", "mean_value"))
+
+
+HISTOGRAM_EDGES = tuple(range(0, 121, 10))
+
+
+def sensor_value_histogram(spark: SparkSession, data_dir: str, edges: Sequence[float] = HISTOGRAM_EDGES,
+                           aggregate: CombineFn | None = None) -> DataFrame:
+    """Histogram of the readings per factory, and of all of them in a row without a factory.
+
+    ``counts`` has an entry for the values below the first edge, between each
+    two, and from the last on.  ``aggregate`` replaces the histogram by a user
+    aggregate that returns a list of counts.
+    """
+    counted = mergeable_aggregate(readings(spark, data_dir, "factory_code", "value"), "value", ["factory_code"],
+                                  aggregate or histogram(edges), "array<bigint>", "counts", total=True)
+    n_readings = F.aggregate("counts", F.lit(0).cast("bigint"), lambda total, count: total + count)
+    return counted.select("factory_code", n_readings.alias("n_readings"), "counts")
 
 
 def sensor_top_readings_per_machine(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:

@@ -51,6 +51,14 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
     return root.rstrip("/")
 
 
+def accept_repeated_fields(spark: SparkSession) -> None:
+    """Decode JSON objects that repeat a field; the last one counts, as JSON parsers usually have it.
+
+    Every reader of JSON texts calls this, so that they decode alike in any session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def materialize(df):
     """Write ``df`` once to the shared checkpoint folder and read it back.
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.session import accept_repeated_fields
+
 RIDE_MESSAGES = "ride_messages"
 PAYMENTS = "payments"
 SENSOR_LINES = "sensor_lines"
@@ -31,10 +33,6 @@ SCHEMAS = {
 }
 
 
-# JSON payloads may repeat a field; the last one counts, as JSON parsers usually have it.
-DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -42,7 +40,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``; with ``columns``, only those."""
-    spark.conf.set(DUPLICATE_KEYS_CONF, "true")
+    accept_repeated_fields(spark)
     df = spark.read.parquet(table_path(data_dir, name))
     return df.select(*columns) if columns else df
 
@@ -65,6 +63,7 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
 def topic_stream(spark: SparkSession, topic: str | DataFrame, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Messages of a topic: a streaming frame with the columns of table ``name``, or a folder of its files."""
+    accept_repeated_fields(spark)
     if isinstance(topic, DataFrame):
         return topic
     return read_table_stream(spark, topic, name, max_files_per_trigger)
