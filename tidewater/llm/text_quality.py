@@ -49,6 +49,12 @@ def _token_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
+def _within_texts(runs: np.ndarray, begin: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of ``size`` items that lie in one text, given where each text's items begin."""
+    whole = np.arange(len(runs)) + size <= np.repeat(begin[1:], np.diff(begin))[:len(runs)]
+    return runs[whole], np.concatenate([[0], np.cumsum(whole), [whole.sum()] * size])[begin]
+
+
 def subwords(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """Buckets of a slice of texts by kind, each with the first one of every text.
 
@@ -62,16 +68,12 @@ def subwords(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np
     tokens = text_arrays.span_hashes(data, starts, ends, text_arrays.CASED_BYTES)
     kinds = [(tokens, begin)]
     if len(tokens) > 1:
-        pairs = tokens.copy()
-        pairs[1:] = np.where(tokens[1:] == tokens[:-1], _REPEATED,
-                             text_arrays.mix(tokens[1:] * np.uint64(31) + tokens[:-1]))
-        kinds.append((pairs, begin))
+        pairs = np.where(tokens[1:] == tokens[:-1], _REPEATED,
+                         text_arrays.mix(tokens[1:] * np.uint64(31) + tokens[:-1]))
+        kinds.append(_within_texts(pairs, begin, 2))
     codes = text_arrays.CASED_BYTES[data]
     for size in RUN_BYTES:
-        runs = np.zeros(len(data), np.uint64)
-        whole = text_arrays.window_hashes(codes, size) + np.uint64(size)
-        runs[:len(whole)] = whole
-        kinds.append((runs, offsets))
+        kinds.append(_within_texts(text_arrays.window_hashes(codes, size) + np.uint64(size), offsets, size))
     return [(((hashes * np.uint64(0x9E3779B97F4A7C15)) >> _SHIFT).astype(np.int32), rows)
             for hashes, rows in kinds]
 
@@ -158,8 +160,9 @@ def quality(text: Column, model: QualityModel) -> Column:
         for row, data, offsets in text_arrays.byte_slices(texts):
             total, count = np.zeros(len(offsets) - 1), np.zeros(len(offsets) - 1)
             for buckets, rows in subwords(data, offsets):
-                sums = np.concatenate([[0.0], np.cumsum(contributions[buckets], dtype=np.float64)])
-                total += sums[rows[1:]] - sums[rows[:-1]]
+                # Added up text by text, so that a score never depends on the texts around it.
+                text_of = np.repeat(np.arange(len(count)), np.diff(rows))
+                total += np.bincount(text_of, contributions[buckets], len(count))
                 count += np.diff(rows)
             logits[row:row + len(count)] += total / np.maximum(count, 1)
         return pa.array(1 / (1 + np.exp(-logits)))
