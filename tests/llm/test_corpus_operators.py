@@ -236,6 +236,47 @@ def test_similarity_aligns_in_order():
     assert near_duplicates.similarity(runs, runs[::-1]) == 0.0
 
 
+def aligned_share(first: str, second: str) -> float:
+    """Similarity by a plain table over all pairs of five-word runs."""
+    a, b = ([tuple(t.split()[i:i + 5]) for i in range(max(len(t.split()) - 4, 1))] for t in (first, second))
+    row = [0] * (len(b) + 1)
+    for x in a:
+        before, row = row, [0]
+        for j, y in enumerate(b):
+            row.append(max(before[j] + 1 if x == y else 0, before[j + 1], row[j]))
+    return row[-1] / (len(a) + len(b) - row[-1])
+
+
+def test_similarity_with_repeated_passages_equals_a_full_alignment():
+    rng = np.random.default_rng(8)
+    passage, found = words(40, 30), []
+    for trial in range(60):
+        parts = [passage if rng.random() < 0.4 else words(int(rng.integers(1000)), 25) for _ in range(9)]
+        edited = list(parts)
+        for _ in range(int(rng.integers(1, 4))):
+            place = int(rng.integers(len(edited)))
+            change = int(rng.integers(3))
+            if change == 0:
+                del edited[place]
+            elif change == 1:
+                edited.insert(place, passage)
+            else:
+                edited[place] += " edit"
+        first, second = near_duplicates._text_runs(pa.array([" ".join(parts), " ".join(edited)]))
+        exact = aligned_share(" ".join(parts), " ".join(edited))
+        assert near_duplicates.similarity(first, second) == pytest.approx(exact if exact >= 0.8 else 0.0)
+        found.append(exact >= 0.8)
+    assert 10 < sum(found) < 60
+
+
+def test_a_repeated_phrase_does_not_hide_a_near_copy(prepared):
+    text = words(50, 300).split()
+    text[100:105] = text[20:25]
+    copy = [*text[:102], "edit", *text[103:]]
+    got = near_duplicates.near_duplicate_classes(frame(prepared, [(1, " ".join(text)), (2, " ".join(copy))])).collect()
+    assert {r.class_id for r in got} == {1}
+
+
 def test_cheapest_repair_equals_search_over_all_role_sequences():
     def legal(roles):
         return all(b in chat_format.NEXT[a] for a, b in zip((chat_format.START, *roles), roles))
@@ -285,6 +326,17 @@ def test_classifiers_on_held_out_labels(prepared, sf001):
     assert toxic > 0.93 and good > 0.97
 
 
+def test_quality_of_a_text_does_not_depend_on_its_neighbours(prepared):
+    random = np.random.default_rng(6)
+    model = text_quality.QualityModel(random.normal(size=text_quality.BUCKETS).astype(np.float32), 0.1)
+    texts = ["", None, "a", "ab", "a a", "a b c", *(words(i, 1 + i % 40) for i in range(60))]
+    docs = frame(prepared, list(enumerate(texts)))
+    alone, together = ({r.doc_id: r.score for r in docs.repartition(n, "doc_id").select(
+        "doc_id", text_quality.quality(F.col("text"), model).alias("score")).collect()} for n in (40, 1))
+    assert alone == together and alone[0] == alone[1]
+    assert docs.limit(0).select(text_quality.quality(F.col("text"), model)).count() == 0
+
+
 def test_word_hashes_do_not_depend_on_position():
     (_, data, offsets), = text_arrays.byte_slices(pa.array(["Abc x abc", None, "abc"]))
     starts, ends = text_arrays.word_bounds(data, offsets)

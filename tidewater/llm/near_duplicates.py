@@ -4,7 +4,7 @@ Documents are sequences of five-word runs, each labelled with its occurrence
 number.  Every hash function of a sketch keeps the few smallest labelled runs
 in their text order, so two sketches agree when the texts agree in content and
 in order.  Candidates that share a sketch value are verified by aligning their
-runs within a band, and classes are the connected groups of verified pairs.
+runs within a band, repeated ones included, and classes are the connected groups of verified pairs.
 
 Exact copies are one representative.  Under a crowded sketch value all documents
 are compared with a few central ones, then with more of them, until every two
@@ -14,11 +14,10 @@ are in one class, compared, or known to be too far apart.
 from __future__ import annotations
 
 import hashlib
-from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,26 +33,27 @@ CENTRE_GROWTH = 4  # each step takes so many times the centres of the one before
 _MULTIPLIERS = np.random.default_rng(5).integers(0, 2**63, SKETCHES, np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def labelled_runs(words: np.ndarray) -> np.ndarray:
-    """Hashes of the five-word runs of a text, different for each repeat of a run.
+def text_runs(words: np.ndarray) -> np.ndarray:
+    """Hashes of the five-word runs of a text; a text of fewer words is one run."""
+    return text_arrays.window_hashes(words, min(RUN_WORDS, len(words))) if len(words) else words
 
-    A text of fewer words is one run.
-    """
-    if not len(words):
-        return words
-    runs = text_arrays.window_hashes(words, min(RUN_WORDS, len(words)))
+
+def labelled(runs: np.ndarray) -> np.ndarray:
+    """``runs`` with a hash of its own for the second and every later occurrence of a run."""
     order = np.argsort(runs, kind="stable")
     same = np.concatenate([[False], runs[order][1:] == runs[order][:-1]])
-    if same.any():
-        place = np.arange(len(runs))
-        repeat = np.zeros(len(runs), np.uint64)
-        repeat[order] = place - np.maximum.accumulate(np.where(same, 0, place))
-        runs = text_arrays.mix(runs + repeat * np.uint64(0x2545F4914F6CDD1D))
+    if not same.any():
+        return runs
+    place = np.arange(len(runs))
+    repeat = place - np.maximum.accumulate(np.where(same, 0, place))
+    runs, again = runs.copy(), order[same]
+    runs[again] = text_arrays.mix(runs[again] + repeat[same].astype(np.uint64) * np.uint64(0x2545F4914F6CDD1D))
     return runs
 
 
 def sketch(runs: np.ndarray) -> list[int]:
-    """One value per hash function: its smallest runs, hashed in text order."""
+    """One value per hash function: its smallest labelled runs, hashed in text order."""
+    runs = labelled(runs)
     values = []
     for i, multiplier in enumerate(_MULTIPLIERS):
         chosen = np.arange(len(runs))
@@ -66,8 +66,20 @@ def sketch(runs: np.ndarray) -> list[int]:
     return values
 
 
+def banded_alignment(first: np.ndarray, second: np.ndarray, band: int) -> int:
+    """Most runs that two texts have in common in the same order, none shifted by more than ``band``."""
+    _, codes = np.unique(np.concatenate([first, second]), return_inverse=True)
+    outside = np.full(band + 1, -1)
+    at_first = np.concatenate([outside, codes[:len(first)], outside, outside])
+    best = np.zeros(2 * band + 2, np.int64)   # by shift; the last entry is never reached
+    for place, code in enumerate(codes[len(first):]):
+        matched = best[:-1] + (at_first[place + 1:place + 2 * band + 2] == code)
+        np.maximum.accumulate(np.maximum(matched, best[1:]), out=best[:-1])
+    return int(best[np.clip(len(first) - len(second) + band, 0, 2 * band)])
+
+
 def similarity(first: np.ndarray, second: np.ndarray, least: float = SIMILARITY) -> float:
-    """Share of two texts' labelled runs that align in order, or 0 if below ``least``.
+    """Share of two texts' runs that align in order, or 0 if below ``least``.
 
     Pairs that reach ``least`` cannot shift a run further than the band allows,
     so only matches within it are aligned.
@@ -75,20 +87,21 @@ def similarity(first: np.ndarray, second: np.ndarray, least: float = SIMILARITY)
     total = len(first) + len(second)
     if not total:
         return 0.0
-    unmatched = int(total * (1 - least) / (1 + least) + 1e-9)
-    if abs(len(first) - len(second)) > unmatched:
+    band = int(total * (1 - least) / (1 + least) + 1e-9)
+    _, at_first, at_second = np.intersect1d(labelled(first), labelled(second), assume_unique=True, return_indices=True)
+    shared = len(at_first)   # no alignment has more
+    if shared < least * (total - shared) - 1e-9:
         return 0.0
-    _, at_first, at_second = np.intersect1d(first, second, assume_unique=True, return_indices=True)
-    at_second = at_second[np.argsort(at_first)]
-    at_first = np.sort(at_first)
-    path = at_second[np.abs(at_first - at_second) <= unmatched]
+    path = at_second[np.argsort(at_first)]
     if len(path) > 1 and not (np.diff(path) > 0).all():
-        ends: list[int] = []  # longest increasing path: each run occurs once on either side
-        for position in path.tolist():
-            at = bisect_left(ends, position)
-            ends[at:at + 1] = [position]
-        path = ends
-    share = len(path) / (total - len(path))
+        # Some text moved, or a repeated run is aligned with another of its occurrences.
+        length = min(len(first), len(second))
+        same = first[:length] == second[:length]
+        start = length if same.all() else int(np.argmin(same))
+        same = first[::-1][:length - start] == second[::-1][:length - start]
+        end = len(same) if same.all() else int(np.argmin(same))
+        shared = start + end + banded_alignment(first[start:len(first) - end], second[start:len(second) - end], band)
+    share = shared / (total - shared)
     return share if share >= least else 0.0
 
 
@@ -98,7 +111,7 @@ def _text_runs(texts: pa.Array) -> list[np.ndarray]:
         starts, ends = text_arrays.word_bounds(data, offsets)
         words = text_arrays.span_hashes(data, starts, ends)
         begin = text_arrays.row_counts(starts, offsets)
-        runs += [labelled_runs(words[a:b]) for a, b in zip(begin[:-1], begin[1:])]
+        runs += [text_runs(words[a:b]) for a, b in zip(begin[:-1], begin[1:])]
     return runs
 
 
@@ -120,7 +133,26 @@ def _sketch_rows(batches):
 
 @F.arrow_udf(T.DoubleType())
 def _similarity(first: pa.Array, second: pa.Array) -> pa.Array:
-    return pa.array([similarity(a, b, 0.0) for a, b in zip(_text_runs(first), _text_runs(second))], pa.float64())
+    return pa.array([similarity(a, b) for a, b in zip(_text_runs(first), _text_runs(second))], pa.float64())
+
+
+def _distinct_runs(batches):
+    """Every different run of a text, and how often it occurs there."""
+    for batch in batches:
+        found = [np.unique(runs, return_counts=True) for runs in _text_runs(batch.column("text"))]
+        rows = np.repeat(np.arange(len(found)), [len(runs) for runs, _ in found])
+        runs, times = (np.concatenate(x) if x else np.zeros(0) for x in zip(*found)) if found else ([], [])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(pa.array(rows)), pa.array(np.asarray(runs, np.uint64).view(np.int64)),
+             pa.array(np.asarray(times, np.int64))], ["doc_id", "run", "times"])
+
+
+def _own_runs(texts: DataFrame) -> DataFrame:
+    """How many runs each of ``texts`` has that no other one has: ``doc_id, own``."""
+    return (texts.select("doc_id", "text").mapInArrow(_distinct_runs, "doc_id bigint, run bigint, times bigint")
+            .groupBy("run").agg(F.count(F.lit(1)).alias("texts"), F.min("doc_id").alias("doc_id"),
+                                F.min("times").alias("times"))
+            .where("texts = 1").groupBy("doc_id").agg(F.sum("times").alias("own")))
 
 
 def _neighbours(batches):
@@ -135,6 +167,11 @@ def _neighbours(batches):
             [pa.array(c, pa.int64()) for c in columns], ["a", "b", "runs_a", "runs_b"])
 
 
+def _may_reach(runs: str, other_runs: Column, shared: Column) -> Column:
+    """Whether texts of these lengths can be similar enough if at most ``shared`` runs align."""
+    return shared >= SIMILARITY * (F.col(runs) + other_runs - shared) - 1e-9
+
+
 def _ordered_pairs(pairs: DataFrame) -> DataFrame:
     """Distinct pairs ``a < b``, without those whose lengths differ by more than the similarity allows."""
     return (pairs.where("a != b")
@@ -165,7 +202,7 @@ def linked_classes(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     ranked = crowded.join(weight, "doc_id").withColumn("rank", F.struct("weight", "doc_id"))
     central = ranked.groupBy("value").agg(F.max(F.struct("rank", "runs")).alias("central"))
     stars = ranked.join(central, "value").select(
-        "value", "doc_id", "runs", "size", "rank", F.col("central.rank.doc_id").alias("centre"),
+        "value", "doc_id", "runs", "rank", F.col("central.rank.doc_id").alias("centre"),
         F.col("central.runs").alias("centre_runs")).checkpoint()
     chains = (crowded.repartitionByRange("value", "least", "doc_id")
               .sortWithinPartitions("value", "least", "doc_id").select("value", "doc_id", "runs")
@@ -175,32 +212,24 @@ def linked_classes(sketches: DataFrame, texts: DataFrame) -> DataFrame:
         F.col("centre_runs").alias("runs_b")).unionByName(chains)), texts)
     classes = connected_classes(compared.where(F.col("share") >= SIMILARITY).select("a", "b"))
 
-    # One minus the similarity is a metric: two texts differ at least by the
-    # difference of their distances from the first centre.
-    members = (stars.where("size > 2")
-               .withColumn("a", F.least("doc_id", "centre")).withColumn("b", F.greatest("doc_id", "centre"))
-               .join(compared, ["a", "b"], "left")
-               .select("value", "doc_id", "runs", "size", "rank", (1 - F.col("share")).alias("distance")))
-    done, step = 1, 1
-    while True:
-        members = (members.join(classes, "doc_id", "left")
-                   .withColumn("class", F.coalesce("class_id", "doc_id")).drop("class_id"))
-        undecided = (members.where(F.col("size") > done + 1).groupBy("value")
-                     .agg(F.min("class").alias("least"), F.max("class").alias("greatest"))
-                     .where("least < greatest").select("value"))
-        members = members.join(undecided, "value", "left_semi").checkpoint()
-        if members.isEmpty():
-            return classes
-        if done == 1:
-            texts = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").checkpoint()
-        step *= CENTRE_GROWTH
+    members = _undecided(stars.select("value", "doc_id", "runs", "rank"), classes, 1)
+    if members.isEmpty():
+        return classes
+    # Texts align in no more runs than either of them shares with any other text here.
+    texts = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").checkpoint()
+    shortest = members.groupBy("value").agg(F.min("runs").alias("shortest"))
+    shared = F.col("runs") - F.coalesce("own", F.lit(0))
+    members = (members.join(_own_runs(texts), "doc_id", "left").withColumn("shared", shared)
+               .join(shortest, "value").where(_may_reach("runs", F.greatest("shortest", "shared"), F.col("shared")))
+               .select("value", "doc_id", "runs", "rank", "shared"))
+    done, step = 0, CENTRE_GROWTH
+    while not (members := _undecided(members, classes, done)).isEmpty():
         place = F.row_number().over(Window.partitionBy("value").orderBy(F.desc("rank")))
         centres = (members.withColumn("place", place).where((F.col("place") <= done + step) & (F.col("place") > done))
-                   .select("value", *[F.col(c).alias(f"centre_{c}") for c in ("doc_id", "runs", "rank", "class", "distance")]))
-        apart = F.abs(F.col("distance") - F.col("centre_distance")) > 1 - SIMILARITY + 1e-9
+                   .select("value", *[F.col(c).alias(f"centre_{c}") for c in ("doc_id", "runs", "rank", "class", "shared")]))
         pairs = (members.join(centres, "value")
                  .where((F.col("rank") < F.col("centre_rank")) & (F.col("class") != F.col("centre_class"))
-                        & ~F.coalesce(apart, F.lit(False)))
+                        & _may_reach("runs", F.col("centre_runs"), F.least("shared", "centre_shared")))
                  .select(F.col("doc_id").alias("a"), F.col("centre_doc_id").alias("b"),
                          F.col("runs").alias("runs_a"), F.col("centre_runs").alias("runs_b")))
         found = _compared(_ordered_pairs(pairs).join(compared, ["a", "b"], "left_anti"), texts)
@@ -210,7 +239,21 @@ def linked_classes(sketches: DataFrame, texts: DataFrame) -> DataFrame:
             classes = connected_classes(links.unionByName(classes.select(
                 F.col("doc_id").alias("a"), F.col("class_id").alias("b"))))
         members = members.drop("class")
-        done += step
+        done, step = done + step, step * CENTRE_GROWTH
+    return classes
+
+
+def _undecided(members: DataFrame, classes: DataFrame, done: int) -> DataFrame:
+    """``members`` with their ``class``, under values that hold several classes.
+
+    ``done`` documents under each value have been compared with all others there.
+    """
+    members = (members.join(classes, "doc_id", "left")
+               .withColumn("class", F.coalesce("class_id", "doc_id")).drop("class_id"))
+    several = (members.groupBy("value").agg(F.count(F.lit(1)).alias("left"), F.min("class").alias("least"),
+                                            F.max("class").alias("greatest"))
+               .where((F.col("left") > done + 1) & (F.col("least") < F.col("greatest"))).select("value"))
+    return members.join(several, "value", "left_semi").checkpoint()
 
 
 def connected_classes(pairs: DataFrame) -> DataFrame:
