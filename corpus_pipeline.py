@@ -35,13 +35,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
             .select(*docs.columns))
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates.
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` of each row's own, written once so that the keys stay the same."""
+    return materialize(docs.withColumn("row_key", F.monotonically_increasing_id()))
+
 
-    Rows have keys of their own here, as ids can be missing or repeated.
-    """
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the first document of every group of near duplicates, also where ids are missing or repeated."""
     tables.prepare(spark)
-    keyed = materialize(docs.withColumn("row_key", F.monotonically_increasing_id()))
+    keyed = with_row_keys(docs)
     classes = near_duplicates.near_duplicate_classes(keyed.select(F.col("row_key").alias("doc_id"), "text"))
     first = (keyed.select("row_key", "doc_id")
              .join(classes.select(F.col("doc_id").alias("row_key"), "class_id"), "row_key").groupBy("class_id")
@@ -50,10 +52,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
+    """Drop documents that hold a passage of a benchmark item, whatever their ids."""
     benchmark = tables.read(spark, sf_dir, "benchmark", "item_id", "text")
-    found = decontamination.contamination(docs, benchmark).where("n_hit > 0")
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti")
+    keyed = with_row_keys(docs)
+    found = decontamination.contamination(keyed.select(F.col("row_key").alias("doc_id"), "text"), benchmark)
+    hit = found.where("n_hit > 0").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(hit, "row_key", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
