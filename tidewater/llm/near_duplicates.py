@@ -29,7 +29,7 @@ RUN_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 12      # hash functions, each giving one value
 KEPT_RUNS = 3      # smallest runs that make up a value
-BLOCK_TEXTS = 128  # texts compared with as many others in one group
+BLOCK_TEXTS = 256  # texts compared with as many others in one group
 CENTRE_GROWTH = 4  # each step takes so many times the centres of the one before
 
 _MULTIPLIERS = np.random.default_rng(5).integers(0, 2**63, SKETCHES, np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -197,14 +197,14 @@ def _compare_block(pairs: pa.Table, texts: pa.Table) -> pa.Table:
     return pa.table({"a": pairs.column("a"), "b": pairs.column("b"), "share": pa.array(share, pa.float64())})
 
 
-def _compared_in_blocks(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """As :func:`_compared`, for many pairs of few ``texts``.
+def _compared_in_blocks(pairs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
+    """As :func:`_compared`, for many pairs of few ``members``.
 
-    The texts are dealt into blocks of about :data:`BLOCK_TEXTS`, and the pairs
+    Their texts are dealt into blocks of about :data:`BLOCK_TEXTS`, and the pairs
     between two blocks are compared together, so that a text is sent once for
     each block it is compared with and not once for each pair.
     """
-    blocks = texts.count() // BLOCK_TEXTS + 1
+    blocks = members.select("doc_id").distinct().count() // BLOCK_TEXTS + 1
     in_blocks = pairs.select("a", "b", *[F.pmod(F.xxhash64(c), F.lit(blocks)).alias(f"block_{c}") for c in ("a", "b")])
     needed = (in_blocks.select(F.col("block_a").alias("first"), F.col("block_b").alias("second"),
                                F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(texts, "doc_id"))
@@ -258,7 +258,7 @@ def linked_classes(sketches: DataFrame, texts: DataFrame) -> DataFrame:
                         & _may_reach("runs", F.col("centre_runs"), F.least("shared", "centre_shared")))
                  .select(F.col("doc_id").alias("a"), F.col("centre_doc_id").alias("b"),
                          F.col("runs").alias("runs_a"), F.col("centre_runs").alias("runs_b")))
-        found = _compared_in_blocks(_ordered_pairs(pairs).join(compared, ["a", "b"], "left_anti"), texts)
+        found = _compared_in_blocks(_ordered_pairs(pairs).join(compared, ["a", "b"], "left_anti"), texts, members)
         compared = compared.unionByName(found)
         links = found.where(F.col("share") >= SIMILARITY).select("a", "b")
         if not links.isEmpty():
