@@ -7,8 +7,11 @@ import pytest
 from tests.compare import diff, duckdb_rows
 from tidewater.plans import messages, payments, persons, rides, sensors, text
 from tidewater.plans.reference_sql import REFERENCE_SQL
+from tidewater.streaming import feeds, rates
 
 JOBS = {
+    "sensor_feed_outages": feeds.sensor_feed_outages,
+    "taxi_fares_live_rates": rates.taxi_fares_live_rates,
     "ride_message_decode": rides.ride_message_decode,
     "ride_message_totals": rides.ride_message_totals,
     "taxi_revenue_per_minute": rides.taxi_revenue_per_minute,

@@ -487,7 +487,31 @@ SELECT passenger, discount FROM fare_discounts
 """
 
 # Query name -> reference statement.
+SENSOR_FEED_OUTAGES = _READINGS + """
+, gaps AS (
+  SELECT factory_code, publish_time AS silent_from,
+         lead(publish_time) OVER (PARTITION BY factory_code ORDER BY publish_time, message_id) AS silent_until,
+         max(publish_time) OVER () AS newest
+  FROM readings)
+SELECT factory_code, silent_from, silent_until, epoch_us(silent_until - silent_from) / 1e6 AS duration_s
+FROM gaps WHERE coalesce(silent_until, newest) - silent_from >= INTERVAL 300 SECOND
+"""
+
+TAXI_FARES_LIVE_RATES = _RIDES + """
+, ticks AS (
+  SELECT DISTINCT ON (currency, tick_time) currency, tick_time, rate FROM rate_ticks
+  ORDER BY currency, tick_time, tick_id DESC
+), wanted AS (
+  SELECT drops.*, currency FROM drops, (SELECT DISTINCT currency FROM rate_ticks)
+)
+SELECT message_id, ride_id, publish_time, w.currency, meter_reading, rate, tick_time AS rate_time,
+       meter_reading * rate AS fare
+FROM wanted w ASOF LEFT JOIN ticks t ON w.currency = t.currency AND w.publish_time >= t.tick_time
+"""
+
 REFERENCE_SQL = {
+    "sensor_feed_outages": SENSOR_FEED_OUTAGES,
+    "taxi_fares_live_rates": TAXI_FARES_LIVE_RATES,
     "ride_message_decode": RIDE_MESSAGE_DECODE,
     "ride_message_totals": RIDE_MESSAGE_TOTALS,
     "taxi_revenue_per_minute": TAXI_REVENUE_PER_MINUTE,

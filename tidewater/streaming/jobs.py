@@ -38,6 +38,11 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
+def start(writer, available_now: bool) -> StreamingQuery:
+    """Start a stream that ends after the messages that are there now, or goes on until it is stopped."""
+    return _trigger(writer, available_now).start()
+
+
 def changelog_sink(table: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` writer appending a micro-batch's changed rows to ``table``.
 
