@@ -23,20 +23,34 @@ _OBJECT_START = r"^[ \t\n\r]*\{"
 _END_MARK = "end of the parsed text"
 
 
-def parse_json_object(text: Column) -> Column:
+def parse_json_text(text: Column) -> Column:
+    """VARIANT that :func:`whole_object` reads.
+
+    It is read twice there, so callers that parse many texts put it into a
+    projection of its own, which parses each text once.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END_MARK}"]')))
+
+
+def whole_object(text: Column, parsed: Column) -> Column:
     """VARIANT of ``text`` if it is a single JSON object with nothing after it, else null."""
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END_MARK}"]')))
     whole = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
     return F.when(text.rlike(_OBJECT_START) & whole, F.variant_get(parsed, "$[0]", "variant"))
 
 
+def parse_json_object(text: Column) -> Column:
+    """:func:`whole_object` in one expression."""
+    return whole_object(text, parse_json_text(text))
+
+
 def json_error(raw: Column, text: Column, parsed: Column) -> Column:
     """Why a payload failed to decode, or null when it decoded."""
     return (
         F.when(raw.isNull() | (F.length(raw) == 0), F.lit("empty payload"))
         .when(~F.is_valid_utf8(text), F.lit("payload is not valid UTF-8"))
+        .when(parsed.isNotNull(), F.lit(None))
         .when(F.try_parse_json(text).isNull(), F.lit("payload is not valid JSON"))
-        .when(parsed.isNull(), F.lit("payload is not a JSON object"))
+        .otherwise(F.lit("payload is not a JSON object"))
     )
 
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.json_fields import json_error, parse_json_object, typed_field
+from tidewater.functions.json_fields import json_error, parse_json_text, typed_field, whole_object
 
 # Payload fields of a ride message with their column types.
 RIDE_FIELDS = [
@@ -65,8 +65,8 @@ def dedupe_messages(messages: DataFrame, key: str = "message_id") -> DataFrame:
 
 def _tag_payloads(messages: DataFrame) -> DataFrame:
     text = F.col("payload").cast("string")
-    obj = parse_json_object(text)
-    return messages.select(
+    obj = whole_object(text, F.col("_json"))
+    return messages.withColumn("_json", parse_json_text(text)).select(
         "message_id", "publish_time", "payload",
         F.when(F.is_valid_utf8(text), obj).alias("_obj"),
         json_error(F.col("payload"), text, obj).alias("_error"),
