@@ -37,6 +37,7 @@ def test_tokenized_persons(spark, sf001):
             assert len(r.ssn) == 16 and r.error_message is None
         else:
             assert r.status == "dead_letter" and "empty firstname" in r.error_message
+            assert r.stacktrace.startswith("Traceback") and r.error_message in r.stacktrace
     assert all(r.status == "dead_letter" for r in out if not (r.firstname or "").strip())
 
 

@@ -154,6 +154,18 @@ def test_csv_output_reads_back_unchanged(spark, scratch):
     assert sorted(tuple(r)[1:] for r in valid.collect()) == rows
 
 
+def test_multi_line_csv_keeps_line_feeds_and_empty_texts(spark, scratch):
+    rows = [("1", "Ana\nMaria", ""), ("2", "", None), ("3", '"\n,', "\r\n"), ("4", " b ", "ssn,firstname,lastname")]
+    folder = f"{scratch}/csv-multi-line"
+    write_records(spark.createDataFrame(rows, "ssn string, firstname string, lastname string"), folder, "csv")
+    spark.createDataFrame([("ssn,firstname,lastname",), ("5,a,b,c",), (",x,y",)], "value string").coalesce(
+        1).write.mode("append").text(folder)
+    valid, rejected = read_records(spark, folder, "csv", PERSON_SCHEMA, multi_line=True)
+    assert sorted(tuple(r)[1:] for r in valid.collect()) == rows
+    assert {(r.line, r.error) for r in rejected.collect()} == {
+        ("5,a,b,c", "record does not have 3 fields"), (",x,y", "required field ssn is empty")}
+
+
 def _envelope(spark, rows):
     data = [(i, dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=s),
              json.dumps(p).encode() if isinstance(p, dict) else p) for i, s, p in rows]

@@ -93,6 +93,10 @@ def test_command_line_and_conversion(spark, scratch):
         assert counts == {"written": 1, "dead_lettered": 1}
         row = spark.read.parquet(f"{root}/out_{fmt}").first()
         assert len(row.ssn) == 16
+    # A line feed in a name takes two lines of the CSV output but is one record.
+    spark.createDataFrame([('{"ssn": "900-00-0003", "firstname": "A\\nB"}',)], "value string").write.text(f"{root}/two")
+    assert convert_and_tokenize(spark, f"{root}/schema", f"{root}/two", "json", f"{root}/out_two", "CSV",
+                                dead_letter_dir=f"{root}/dead_two") == {"written": 1, "dead_lettered": 0}
     with pytest.raises(ValueError):
         main(["convert", "--schema", f"{root}/schema", "--input", f"{root}/json", "--input-format", "xml",
               "--output", f"{root}/never", "--output-format", "parquet", "--dead-letter", f"{root}/never_dead"])
