@@ -38,11 +38,13 @@ MIN_ASSIGNED_CHARS = 8
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _NESTED_PERCENT = re.compile(r"%(?:25)+(?=[0-9A-Fa-f]{2})")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|\\U[0-9A-Fa-f]{8}|\\u\{[0-9A-Fa-f]{1,6}\}|(?:\\x[0-9A-Fa-f]{2})+")
+_ESCAPE = re.compile(rf"""{_UNICODE.pattern}|\\[nrt"'/\\]""")
+_ESCAPED = {"n": "\n", "r": "\r", "t": "\t"}
 # The shortest secret, an assignment to "token", has 14 characters: 19 in base64.
 MIN_BASE64_CHARS = 19
-# One long token, or lines of a wrapped one; padding ends either.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{19,}|[A-Za-z0-9+/_-]{4,18}(?=\r?\n[A-Za-z0-9+/_-]))"
-                     r"(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+# One long token, or lines of a wrapped one, which may be indented; padding ends either.
+_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{19,}|[A-Za-z0-9+/_-]{4,18}(?=\r?\n[ \t]*[A-Za-z0-9+/_-]))"
+                     r"(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2}")
 _BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 _BASE64_PART = re.compile(r"[A-Za-z0-9]{19,}={0,2}")
 # Unpacked data is scanned in blocks that share their ends, so that memory is
@@ -202,7 +204,10 @@ def _compressed_url_layers(layer: _Layer) -> Iterator[_Layer]:
                 yield _Layer(_as_text(block), layer, (_Piece(0, *match.span(), 0),))
 
 
-def _decode_unicode(escapes: str) -> str:
+def _decode_escape(escapes: str) -> str:
+    """Characters of escapes as JSON and programming languages write them."""
+    if escapes[1] not in "xuU":
+        return _ESCAPED.get(escapes[1], escapes[1])
     if escapes.startswith("\\x"):
         return bytes.fromhex(escapes.replace("\\x", "")).decode(errors="replace")
     if escapes.startswith("\\U") or "{" in escapes:
@@ -261,7 +266,7 @@ def _unwrapped(layer: _Layer) -> Iterator[_Layer]:
         yield from _replaced(layer, _URL, _decode_url, 3)
         yield from _compressed_url_layers(layer)
     if "\\" in layer.text:
-        yield from _replaced(layer, _UNICODE, _decode_unicode, 6)
+        yield from _replaced(layer, _ESCAPE, _decode_escape, 6)
     yield from _base64_layers(layer)
 
 
