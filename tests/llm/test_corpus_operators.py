@@ -91,6 +91,16 @@ def test_secret_at_the_end_of_wrapped_base64(width):
         assert secret_scan.scan(f"key: {block[:width]}{block[width:]}\n\nend")[1] == [("assign", 5, 5 + len(block))]
 
 
+@pytest.mark.parametrize("line_end", ["\n    ", "\r\n\t", "\\n", "\\r\\n"])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_secret_in_indented_or_escaped_lines_of_base64(line_end, pack):
+    for offset in range(48):
+        block = base64.b64encode(pack(b"a" * offset + f" {SECRET} and the end".encode())).decode()
+        for width in (40, 64, 76):
+            lines = line_end.join(block[i:i + width] for i in range(0, len(block), width))
+            assert "assign" in [kind for kind, _, _ in secret_scan.scan(f"data: |{line_end}{lines}\nend: 1")[1]]
+
+
 @pytest.mark.parametrize("data", [
     f"a\u00a0b {SECRET}".encode(), f"\x1b[31m{SECRET}\x1b[0m\f".encode(), b"\xff\x80 " + SECRET.encode(),
     SECRET.encode("utf-16"), f"é {SECRET}".encode("utf-16-be"), gzip.compress(f"\ufeff{SECRET}\u200b".encode()),
@@ -316,6 +326,22 @@ def test_marked_elements_around_the_article_are_kept(page):
     assert page_text.main_text(page.format(text)) == "A sentence with a marked word in it. And one more sentence."
 
 
+SENTENCES = "This sentence tells of rivers and towns, of the people there and what they do all day. " * 4
+
+
+@pytest.mark.parametrize("page, expected", [
+    ('<article><div class="navy-box"><p>{0}</p></div><div id="related-work"><h2>Related work</h2><p>{0}</p></div>'
+     '<div class="social-history">{0}</div><div class="related-posts"><a href="/1">One</a> <a href="/2">Two</a></div>'
+     '<div class="share-buttons"><b>Share</b></div><div class="ad-box">{0}</div></article>', "{0} Related work {0} {0}"),
+    ('<div class="site-menu"><a href="/">Home</a></div><h1>Head</h1><div class="lead"><p>A short first paragraph.</p></div>'
+     '<div class="text"><p>{0}</p><p>{0}</p></div><p>© 2024 Example. All rights reserved.</p>',
+     "Head A short first paragraph. {0} {0}"),
+    ('<div class="nav-layout"><a href="/">Home</a><div><p>{0}</p><p>{0}</p></div></div>', "{0} {0}"),
+])
+def test_density_decides_on_doubtful_parts(page, expected):
+    assert page_text.main_text(page.format(SENTENCES)) == expected.format(SENTENCES.strip())
+
+
 def test_classifiers_on_held_out_labels(prepared, sf001):
     scores = toxicity.toxicity_scores(prepared, sf001).where("held_out")
     labels = tables.read(prepared, sf001, "labels", "doc_id", "toxic", "quality")

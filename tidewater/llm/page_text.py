@@ -7,7 +7,8 @@ greatest sum is the article.  The least density on its path to the body is the
 threshold for further parts of the article beside that path.
 
 Elements marked as menus, adverts or comments are left out, unless they are
-wrapped around the article.
+wrapped around the article.  Names that may also belong to an article's section,
+such as "related-work", only count against sparse or linked text.
 """
 
 from __future__ import annotations
@@ -31,11 +32,18 @@ INLINE = frozenset(
 DROPPED = frozenset(
     "head script style noscript template iframe object svg canvas video audio map nav footer aside "
     "button select textarea input dialog menu".split())
-# Words in an element's class or id that mark menus, adverts, notices and reader comments.
-NOISE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal"
-    r"|nav\w*|menu|breadcrumbs?|sidebar|footer|masthead|comments?|respond|disqus|related|recommended"
-    r"|share|sharing|social|newsletter|subscribe|paywall|login)(?:$|[\s_-])", re.IGNORECASE)
+# Words in an element's class or id that mark adverts, notices and reader comments.
+ALWAYS_NOISE = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor(?:ed|s)?|promo(?:tion|ted)?|cookies?|consent|comments?|respond|disqus"
+    r"|newsletter|paywall)(?:$|[\s_-])", re.IGNORECASE)
+# Words that name other parts of a page when they end a class or id, as in "site-menu".
+PART = re.compile(
+    r"(?:^|[\s_-])(?:banner|notice|alert|popup|modal|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|masthead"
+    r"|related|recommended|share|sharing|social|subscribe|login)(?P<more>$|[\s_-])", re.IGNORECASE)
+# Before another word, as in "related-posts" or "social-history", they only count
+# against elements with this share of linked characters or so few characters a tag.
+LINKED_SHARE = 0.3
+SPARSE_CHARS_PER_TAG = 25
 NOISE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form".split())
 # Start tags that end an open element of the given kinds, up to the nearest container.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
@@ -46,12 +54,13 @@ CONTAINERS = frozenset("body html table ul ol dl div article section main td th
 class _Element:
     """An element with the text events that lie inside it and its totals."""
 
-    __slots__ = ("tag", "parent", "marked", "first", "last", "own_chars", "chars", "tags", "link_chars",
+    __slots__ = ("tag", "parent", "marked", "doubtful", "first", "last", "own_chars", "chars", "tags", "link_chars",
                  "link_tags", "density", "density_sum")
 
     def __init__(self, tag: str, parent: _Element | None, first: int, marked: tuple[int, int] | None = None):
         self.tag, self.parent, self.first, self.last = tag, parent, first, None
         self.marked = marked   # place in the page, if marked as noise
+        self.doubtful = False  # whether sparse or linked text makes it noise
         self.own_chars = self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.density_sum = 0.0
 
@@ -104,6 +113,8 @@ class _Page(HTMLParser):
         if tag in INLINE:
             return
         element = _Element(tag, self.open[-1], len(self.events), marked)
+        element.doubtful = marked is None and tag not in ("article", "main") and any(
+            name in ("class", "id") and PART.search(value or "") for name, value in attrs)
         self.elements.append(element)
         self.open.append(element)
 
@@ -118,7 +129,8 @@ class _Page(HTMLParser):
             return False
         values = {name: value or "" for name, value in attrs}
         return ("hidden" in values or values.get("role", "").lower() in NOISE_ROLES
-                or bool(NOISE.search(values.get("class", "")) or NOISE.search(values.get("id", ""))))
+                or any(ALWAYS_NOISE.search(names) or any(m["more"] not in ("-", "_") for m in PART.finditer(names))
+                       for names in (values.get("class", ""), values.get("id", ""))))
 
     def _close_implied(self, tag: str) -> None:
         kinds = CLOSES.get(tag, {"p"})
@@ -194,18 +206,38 @@ def _measure(elements: list[_Element]) -> None:
             element.parent.density_sum += element.density
 
 
-def _content(elements: list[_Element]) -> list[_Element]:
-    """The article and further parts beside its path to the body, in page order."""
+def _is_sparse(element: _Element) -> bool:
+    """Whether the element is made of links or of scraps of text."""
+    return (element.link_chars > LINKED_SHARE * element.chars
+            or element.chars < SPARSE_CHARS_PER_TAG * (element.tags + 1))
+
+
+def _plain_density(element: _Element) -> float:
+    """Characters outside links per tag, which unlike the composite density does not grow with the element."""
+    return (element.chars - element.link_chars) / max(element.tags, 1)
+
+
+def _content(elements: list[_Element]) -> tuple[_Element, list[_Element]]:
+    """The article, and with it further parts beside its path to the body, in page order."""
     best = max(elements, key=lambda e: e.density_sum)
     path = [best]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
     # Pages that mark their article say where the densest element's surroundings end.
-    marked = [i for i, element in enumerate(path) if element.tag in ("article", "main")]
-    path = path[marked[0]:] if marked else path
-    threshold = min(element.density for element in path)
-    return [e for e in elements if e is path[0] or (
-        not marked and e.parent in path[1:] and e not in path and e.chars and e.density >= threshold)]
+    for element in path:
+        if element.tag in ("article", "main"):
+            return element, [element]
+    beside = [e for e in elements if e.parent in path[1:] and e not in path and e.chars]
+    # Without a headline of its own, the article begins with the one before it.
+    headlines = [e.first for e in elements if e.tag == "h1" and e.chars > e.link_chars]
+    begin = best.first
+    if not any(best.first <= at < best.last for at in headlines):
+        begin = max((at for at in headlines if at < best.first), default=begin)
+    # A part elsewhere needs half the density of the sparsest element around the article.
+    threshold = min(map(_plain_density, path)) / 2
+    parts = [e for e in beside if _plain_density(e) >= threshold
+             or begin < e.last <= best.first and e.link_chars <= LINKED_SHARE * e.chars]
+    return best, sorted([best, *parts], key=lambda e: e.first)
 
 
 def _read(html: str, wrappers: frozenset[tuple[int, int]] | None = frozenset()) -> _Page:
@@ -248,8 +280,13 @@ def main_text(html: str) -> str:
             page = _read(html, wrappers)
     if not page.root.chars:
         return ""
+    article, content = _content(page.elements)
+    for element in page.elements:
+        around = element.first <= article.first and article.last <= element.last
+        if element.doubtful and element.chars and not around and _is_sparse(element):
+            page.events[element.first:element.last] = [None] * (element.last - element.first)
     blocks = []
-    for element in _content(page.elements):
+    for element in content:
         block: list[str] = []
         for event in [*page.events[element.first:element.last], None]:
             if event is not None:
