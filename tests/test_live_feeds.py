@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.asof import in_force
 from tidewater.plans import sensors
 from tidewater.sources.tables import read_table
-from tidewater.streaming import feeds, rates
+from tidewater.streaming import feeds, jobs, rates
 
 NOON = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
 
@@ -113,3 +113,22 @@ def test_version_in_force_equals_a_search(spark):
     found = {r.event: r.number for r in got.select("event", "version.number").collect()}
     assert found == {i: max(((t, n) for k, t, n in versions if k == key and t is not None and s is not None and t <= s),
                             default=(None, None))[1] for key, s, i in events}
+
+
+def test_late_ride_messages_correct_pairs(spark, scratch):
+    folder = f"{scratch}/late-pairs"
+
+    def pairs(*messages):
+        rows = [(i, NOON + dt.timedelta(seconds=s), bytearray(
+            f'{{"ride_id": "r", "ride_status": "{status}", "timestamp": "t{i}"}}'.encode())) for i, s, status in messages]
+        (spark.createDataFrame(rows, "message_id bigint, publish_time timestamp, payload binary")
+         .coalesce(1).write.mode("append").parquet(f"{folder}/ride_messages.parquet"))
+        jobs.run_ride_pairs_stream(spark, folder, f"{folder}/kept", f"{folder}/checkpoint").awaitTermination()
+        complete, incomplete = jobs.current_ride_panes(spark, f"{folder}/kept")
+        return (sorted((r.pane_no, r.pickup, r.dropoff) for r in complete.collect()),
+                [r.message_id for r in incomplete.collect()])
+
+    assert pairs((2, 10, "pickup"), (9, 15, "enroute")) == ([], [2])
+    assert pairs((3, 20, "dropoff"), (2, 10, "pickup")) == ([(0, "t2", "t3")], [])
+    # A message from before both moves them to other panes.
+    assert pairs((1, 5, "pickup")) == ([(0, "t2", None)], [3])

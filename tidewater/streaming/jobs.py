@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.functions.rides import decode_ride_messages, status_prefilter, surely_status
+from tidewater.functions.rides import decode_ride_messages, dedupe_messages, status_prefilter, surely_status
 from tidewater.functions.sensors import parse_sensor_lines
 from tidewater.plans.messages import decode_relay_values, relay_records
 from tidewater.plans.rides import has_position, is_dropoff, join_discounts, panes_of_two, revenue_per_window
@@ -163,8 +163,7 @@ def run_relay(spark: SparkSession, topic_dir: str | DataFrame, relay_dir: str, o
     return [q1, q2, q3]
 
 
-PANES_DDL = ("ride_id string, session_start timestamp, pane_no bigint, n_messages bigint, pickup string, "
-             "dropoff string, first_message_id bigint")
+RIDE_ENDS_DDL = "message_id bigint, ride_id string, publish_time timestamp, ride_status string, timestamp string"
 
 
 def _create_changes(spark: SparkSession, out_dir: str, ddl: str) -> None:
@@ -173,36 +172,30 @@ def _create_changes(spark: SparkSession, out_dir: str, ddl: str) -> None:
 
 
 def run_ride_pairs_stream(spark: SparkSession, topic_dir: str | DataFrame, out_dir: str, checkpoint: str,
-                          gap_seconds: int = 3600, available_now: bool = True,
-                          max_files: int | None = None) -> StreamingQuery:
-    """Two-message panes of every ride, kept up to date in whatever order messages arrive.
-
-    The state holds the pickup, drop-off and other messages of each ride except
-    en-route ones, as a set, so copies do not count.  Each micro-batch writes
-    all panes of the rides it changed to ``<out_dir>/batch_id=<n>``, replaced as
-    a whole if the batch is retried; :func:`current_ride_panes` reads the newest
-    version of every ride.  A pair appears as soon as both messages are there,
-    and a late message corrects the panes after it.
+                          available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
+    """Keep the pickup, drop-off and other messages of all rides except en-route ones.
+
+    Each message is written once, as it arrives, by a file sink that neither
+    loses nor repeats rows across restarts.  The stream holds no state, so a
+    ride with very many messages costs no more than many rides do.
+    :func:`current_ride_panes` pairs what is there.
     """
-    _create_changes(spark, out_dir, PANES_DDL)
     msgs = topic_stream(spark, topic_dir, RIDE_MESSAGES, max_files).where(~surely_status("enroute"))
     rides, _ = decode_ride_messages(msgs)
-    per_ride = rides.where(~F.col("ride_status").eqNullSafe("enroute")).groupBy("ride_id").agg(
-        F.collect_set(F.struct("publish_time", "message_id", "ride_status", "timestamp")).alias("messages"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        panes = panes_of_two(batch.select("ride_id", F.inline("messages")), gap_seconds)
-        panes.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+    ends = rides.where(~F.col("ride_status").eqNullSafe("enroute")).select(
+        "message_id", "ride_id", "publish_time", "ride_status", "timestamp")
+    return start(ends.writeStream.format("parquet").option("path", out_dir)
+                 .option("checkpointLocation", checkpoint), available_now)
 
-    writer = per_ride.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
 
+def current_ride_panes(spark: SparkSession, out_dir: str, gap_seconds: int = 3600) -> tuple[DataFrame, DataFrame]:
+    """``(pairs, incomplete)`` of the messages that :func:`run_ride_pairs_stream` has kept so far.
 
-def current_ride_panes(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """``(pairs, incomplete)`` of the newest panes that :func:`run_ride_pairs_stream` wrote."""
-    changes = spark.read.schema(f"{PANES_DDL}, batch_id bigint").parquet(out_dir)
-    newest = F.max("batch_id").over(Window.partitionBy("ride_id"))
-    panes = changes.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest"))
+    A pair appears as soon as both messages are there, and a late message
+    corrects the panes after it the next time this is read.
+    """
+    ends = dedupe_messages(spark.read.schema(RIDE_ENDS_DDL).parquet(out_dir))
+    panes = panes_of_two(ends, gap_seconds)
     pairs = panes.where(F.col("n_messages") == 2).select("ride_id", "session_start", "pane_no", "pickup", "dropoff")
     incomplete = panes.where(F.col("n_messages") < 2).select(
         "ride_id", "session_start", "pane_no", F.col("first_message_id").alias("message_id"), "pickup", "dropoff")
@@ -212,8 +205,8 @@ def current_ride_panes(spark: SparkSession, out_dir: str) -> tuple[DataFrame, Da
 def taxi_ride_pairs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup and drop-off pairs after the ride topic has been read as a stream."""
     root = run_dir(spark, "streams/ride-pairs")
-    run_ride_pairs_stream(spark, data_dir, f"{root}/panes", f"{root}/checkpoint").awaitTermination()
-    return current_ride_panes(spark, f"{root}/panes")[0]
+    run_ride_pairs_stream(spark, data_dir, f"{root}/messages", f"{root}/checkpoint").awaitTermination()
+    return current_ride_panes(spark, f"{root}/messages")[0]
 
 
 POSITIONS_DDL = ("ride_id string, publish_time timestamp, message_id bigint, latitude double, longitude double, "
