@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import diff, duckdb_rows
-from tidewater.plans import messages, payments, persons, rides, sensors, text
+from tidewater.plans import messages, payments, persons, registry, rides, search, sensors, text
 from tidewater.plans.reference_sql import REFERENCE_SQL
 from tidewater.streaming import feeds, rates
 
@@ -56,9 +56,11 @@ JOBS = {
     "word_count_stream": text.word_count_stream,
     "split_words": text.split_words,
     "top_words_per_file": text.top_words_per_file,
+    "text_search_index": search.text_search_index,
     "file_titles_concat": text.file_titles_concat,
     "person_json_validate": persons.person_json_validate,
     "person_csv_validate": persons.person_csv_validate,
+    "person_registry": registry.person_registry,
     "person_file_quality": persons.person_file_quality,
 }
 

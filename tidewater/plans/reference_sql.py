@@ -431,6 +431,15 @@ r AS (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY count DESC, w
 SELECT file_name, CAST(rank AS INTEGER) AS rank, word, count FROM r WHERE rank <= 2
 """
 
+TEXT_SEARCH_INDEX = """
+WITH w AS (
+  SELECT file_name, line_no, lower(unnest(regexp_extract_all(text, '[\\p{L}\\p{N}_'']+'))) AS word FROM text_lines),
+c AS (SELECT word, file_name, count(*) AS count, min(line_no) AS first_line_no FROM w GROUP BY 1, 2)
+SELECT word, file_name, count, first_line_no, count(*) OVER (PARTITION BY word) AS n_files,
+       count * ln((SELECT count(DISTINCT file_name) FROM text_lines) / count(*) OVER (PARTITION BY word)) AS weight
+FROM c
+"""
+
 FILE_TITLES_CONCAT = """
 SELECT coalesce(string_agg(text, '. ' ORDER BY file_name), '') AS titles, count(*) AS n_files
 FROM text_lines WHERE line_no = 1
@@ -464,6 +473,19 @@ PERSON_CSV_VALIDATE = _CSV + """
 SELECT line_id, ssn, firstname, lastname FROM valid
 """
 
+PERSON_REGISTRY = _CSV + f"""
+, p AS (SELECT line_id, ssn, firstname, lastname FROM valid UNION ALL {PERSON_JSON_VALIDATE}),
+m AS (SELECT *, coalesce(lag(line_id) OVER o IS NULL OR firstname <> lag(firstname) OVER o
+                         OR lastname IS DISTINCT FROM lag(lastname) OVER o, true) AS changed
+      FROM p WINDOW o AS (PARTITION BY ssn ORDER BY line_id)),
+v AS (SELECT *, count(*) FILTER (WHERE changed) OVER (PARTITION BY ssn ORDER BY line_id) AS version FROM m),
+g AS (SELECT ssn, version, min(firstname) AS firstname, min(lastname) AS lastname,
+             min(line_id) AS from_line_id, count(*) AS n_lines FROM v GROUP BY ssn, version)
+SELECT ssn, version, firstname, lastname, from_line_id,
+       lead(from_line_id) OVER (PARTITION BY ssn ORDER BY version) AS to_line_id, n_lines
+FROM g
+"""
+
 PERSON_FILE_QUALITY = _CSV + """
 , js AS (
   SELECT line_id, file_name, json_extract_string(line, '$.ssn') AS ssn
@@ -556,6 +578,8 @@ REFERENCE_SQL = {
     "split_words": SPLIT_WORDS,
     "top_words_per_file": TOP_WORDS_PER_FILE,
     "file_titles_concat": FILE_TITLES_CONCAT,
+    "text_search_index": TEXT_SEARCH_INDEX,
+    "person_registry": PERSON_REGISTRY,
     "person_json_validate": PERSON_JSON_VALIDATE,
     "person_csv_validate": PERSON_CSV_VALIDATE,
     "person_file_quality": PERSON_FILE_QUALITY,
