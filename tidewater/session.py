@@ -8,9 +8,11 @@ with the executor that wrote it, so only sessions on one machine use one.
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterator
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -73,6 +75,24 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+@contextlib.contextmanager
+def finished_shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove the shuffle files of each step once the step is done.
+
+    For jobs of many steps that each end in a checkpoint: their shuffle files
+    would otherwise stay on the executors' disks until the driver's next garbage
+    collection.  Frames made here should not be run twice, as Spark would have
+    to shuffle again.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
