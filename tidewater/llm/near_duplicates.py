@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.llm import tables, text_arrays
-from tidewater.session import checkpoint_root
+from tidewater.session import checkpoint_root, finished_shuffles_removed
 
 RUN_WORDS = 5
 SIMILARITY = 0.8
@@ -327,7 +327,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     distinct = (sketches.where("doc_id is not null").groupBy("content")
                 .agg(F.min(F.struct("doc_id", "runs", "sketch")).alias("first"),
                      F.count(F.lit(1)).alias("copies")))
-    classes = linked_classes(distinct.select("first.*"), docs.select("doc_id", "text").where("doc_id is not null"))
+    with finished_shuffles_removed(docs.sparkSession):
+        classes = linked_classes(distinct.select("first.*"), docs.select("doc_id", "text").where("doc_id is not null"))
     first = distinct.select("content", "copies", F.col("first.doc_id").alias("doc_id"))
     labelled = (first.join(classes, "doc_id", "left")
                 .select("content", "copies", F.coalesce("class_id", "doc_id").alias("class_id")))
