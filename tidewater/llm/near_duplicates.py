@@ -206,8 +206,9 @@ def _compared_in_blocks(pairs: DataFrame, texts: DataFrame, members: DataFrame)
     """
     blocks = members.select("doc_id").distinct().count() // BLOCK_TEXTS + 1
     in_blocks = pairs.select("a", "b", *[F.pmod(F.xxhash64(c), F.lit(blocks)).alias(f"block_{c}") for c in ("a", "b")])
-    needed = (in_blocks.select(F.col("block_a").alias("first"), F.col("block_b").alias("second"),
-                               F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(texts, "doc_id"))
+    first, second = (in_blocks.select(F.col("block_a").alias("first"), F.col("block_b").alias("second"),
+                                      F.col(c).alias("doc_id")).distinct() for c in ("a", "b"))
+    needed = first.unionByName(second).distinct().join(texts, "doc_id")
     return (in_blocks.groupBy("block_a", "block_b").cogroup(needed.groupBy("first", "second"))
             .applyInArrow(_compare_block, "a bigint, b bigint, share double").checkpoint())
 
