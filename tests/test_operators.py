@@ -204,6 +204,13 @@ def test_ride_pairs_fixture(spark):
     assert per_min == [(0, 30.0, 2), (60, 8.0, 1), (3600, 40.0, 1)]
 
 
+def test_filters_on_decoded_rides_parse_no_payload_again(spark):
+    msgs = _envelope(spark, [(1, 0, {"ride_id": "a", "latitude": 1.5}), (2, 1, {"ride_id": "b"}), (3, 2, {"latitude": 2})])
+    located = decode_ride_messages(msgs)[0].where("ride_id is not null and latitude is not null")
+    assert [r.message_id for r in located.collect()] == [1]
+    assert located._jdf.queryExecution().executedPlan().toString().count("parseJson") == 1
+
+
 def test_sensor_fixture(spark):
     lines = [(0, "t,factory1,machine1,pressureInBar,10.0"), (9, "t,factory1,machine2,pressureInBar,70.0,extra"),
              (10, "t,factory1,machine1,pressureInBar,55.0"), (3, "t,factory2,machine1,pressureInBar,9.99"),
