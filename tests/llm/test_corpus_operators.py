@@ -11,6 +11,7 @@ import os
 import re
 import urllib.parse
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -240,6 +241,28 @@ def test_copies_alike_only_to_their_original_are_one_class(prepared, original):
     assert {r.doc_id for r in got if r.class_id == min(linked)} == linked
 
 
+def test_crowded_texts_are_linked_without_a_row_for_each_pair(prepared, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 8)
+    bases = [words(seed, 200).split() for seed in (1, 2, 3)]
+    texts = [" ".join([*base[:i * 6], f"edit{i}", *base[i * 6 + 1:]]) for base in bases for i in range(30)]
+    # The first 20 texts are one class already, all others are classes of their own.
+    members = prepared.createDataFrame([(7, i, 0 if i < 20 else i) for i in range(90)], "value long, doc_id long, class long")
+    links = near_duplicates._linked_in_blocks(members, frame(prepared, list(enumerate(texts)))).collect()
+    group = list(range(90))
+    for a, b in [*links, *((0, i) for i in range(20))]:
+        group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    assert group == [i // 30 * 30 for i in range(90)]
+    assert len(links) < 30 * 29   # fewer than the pairs of similar texts
+
+
+def test_shared_runs_count_repeated_ones(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "COUNTED_RUNS", 3)
+    rng = np.random.default_rng(4)
+    first, second = ([rng.integers(0, 12, size).astype(np.uint64) for size in sizes] for sizes in ((0, 5, 30), (20, 1, 9, 40)))
+    expected = [[(Counter(a.tolist()) & Counter(b.tolist())).total() for b in second] for a in first]
+    assert near_duplicates.shared_runs(first, second).tolist() == expected
+
+
 def test_similarity_aligns_in_order():
     runs = np.arange(1, 101, dtype=np.uint64)
     assert near_duplicates.similarity(runs, runs[5:]) == 0.95

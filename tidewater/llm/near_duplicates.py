@@ -7,18 +7,17 @@ in order.  Candidates that share a sketch value are verified by aligning their
 runs within a band, repeated ones included, and classes are the connected groups of verified pairs.
 
 Exact copies are one representative.  Under a crowded sketch value all documents
-are compared with a few central ones, then with more of them, until every two
-are in one class, compared, or known to be too far apart.
+are first compared with a central one.  Those outside the largest class that this
+gives are then compared with all others there, in blocks of texts.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +29,7 @@ SIMILARITY = 0.8
 SKETCHES = 12      # hash functions, each giving one value
 KEPT_RUNS = 3      # smallest runs that make up a value
 BLOCK_TEXTS = 256  # texts compared with as many others in one group
-CENTRE_GROWTH = 4  # each step takes so many times the centres of the one before
+COUNTED_RUNS = 4096  # different runs that are counted at a time for two blocks
 
 _MULTIPLIERS = np.random.default_rng(5).integers(0, 2**63, SKETCHES, np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -188,29 +187,76 @@ def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .select("a", "b", _similarity("text_a", "text_b").alias("share")).checkpoint())
 
 
-def _compare_block(pairs: pa.Table, texts: pa.Table) -> pa.Table:
-    runs = defaultdict(list)   # an id may stand for several texts
-    for doc_id, found in zip(texts.column("doc_id").to_pylist(), _text_runs(texts.column("text"))):
-        runs[doc_id].append(found)
-    share = [max(similarity(x, y) for x in runs[a] for y in runs[b])
-             for a, b in zip(pairs.column("a").to_pylist(), pairs.column("b").to_pylist())]
-    return pa.table({"a": pairs.column("a"), "b": pairs.column("b"), "share": pa.array(share, pa.float64())})
-
-
-def _compared_in_blocks(pairs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
-    """As :func:`_compared`, for many pairs of few ``members``.
-
-    Their texts are dealt into blocks of about :data:`BLOCK_TEXTS`, and the pairs
-    between two blocks are compared together, so that a text is sent once for
-    each block it is compared with and not once for each pair.
+def shared_runs(first: list[np.ndarray], second: list[np.ndarray]) -> np.ndarray:
+    """How many runs each text of ``first`` has in common with each of ``second``, repeated ones included."""
+    sides = [[labelled(runs) for runs in side] for side in (first, second)]
+    common = np.intersect1d(*[np.concatenate([np.zeros(0, np.uint64), *side]) for side in sides])
+    counts = np.zeros((len(first), len(second)), np.float32)
+    if not len(common):
+        return counts
+    places = []
+    for side in sides:
+        runs, text = np.concatenate(side), np.repeat(np.arange(len(side)), [len(x) for x in side])
+        place = np.minimum(np.searchsorted(common, runs), len(common) - 1)
+        found = common[place] == runs
+        order = np.argsort(place[found], kind="stable")
+        places.append((text[found][order], place[found][order]))
+    for start in range(0, len(common), COUNTED_RUNS):
+        has = []
+        for side, (text, place) in zip(sides, places):
+            begin, end = np.searchsorted(place, [start, start + COUNTED_RUNS])
+            has.append(np.zeros((len(side), COUNTED_RUNS), np.float32))
+            has[-1][text[begin:end], place[begin:end] - start] = 1
+        counts += has[0] @ has[1].T
+    return counts
+
+
+def _block_links(key: tuple, texts: pa.Table) -> pa.Table:
+    """Similar texts of different classes in two blocks; no further ones between classes that are linked here."""
+    runs = _text_runs(texts.column("text"))
+    ids, classes = texts.column("doc_id").to_pylist(), texts.column("class").to_numpy()
+    first, second = (np.flatnonzero(texts.column("block").to_numpy() == block.as_py()) for block in key[1:])
+    shared = shared_runs([runs[i] for i in first], [runs[i] for i in second])   # no alignment has more
+    sizes = np.array([len(x) for x in runs])
+    total = sizes[first][:, None] + sizes[second]
+    may = (shared >= SIMILARITY * (total - shared) - 1e-9) & (classes[first][:, None] != classes[second])
+    if key[1] == key[2]:
+        may &= first[:, None] < second
+    merged, links = {c: c for c in classes.tolist()}, []
+
+    def root(of: int) -> int:
+        while merged[of] != of:
+            of = merged[of]
+        return of
+
+    for i, j in zip(*(side[at].tolist() for side, at in zip((first, second), np.nonzero(may)))):
+        one, other = root(classes[i].item()), root(classes[j].item())
+        if one != other and similarity(runs[i], runs[j]):
+            merged[max(one, other)] = min(one, other)
+            links.append((ids[i], ids[j]))
+    return pa.table([pa.array(c, pa.int64()) for c in list(zip(*links)) or [(), ()]], ["a", "b"])
+
+
+def _linked_in_blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``a, b`` that join all classes of ``members`` with similar texts under one value.
+
+    The texts of a value are dealt into blocks of about :data:`BLOCK_TEXTS`, its
+    largest class apart from the others.  Two blocks are compared together, except
+    two of the largest class, so a text is sent once for each block it meets.
     """
-    blocks = members.select("doc_id").distinct().count() // BLOCK_TEXTS + 1
-    in_blocks = pairs.select("a", "b", *[F.pmod(F.xxhash64(c), F.lit(blocks)).alias(f"block_{c}") for c in ("a", "b")])
-    first, second = (in_blocks.select(F.col("block_a").alias("first"), F.col("block_b").alias("second"),
-                                      F.col(c).alias("doc_id")).distinct() for c in ("a", "b"))
-    needed = first.unionByName(second).distinct().join(texts, "doc_id")
-    return (in_blocks.groupBy("block_a", "block_b").cogroup(needed.groupBy("first", "second"))
-            .applyInArrow(_compare_block, "a bigint, b bigint, share double").checkpoint())
+    largest = (members.groupBy("value", "class").agg(F.count(F.lit(1)).alias("size"))
+               .groupBy("value").agg(F.max(F.struct("size", "class")).alias("largest"), F.sum("size").alias("size"))
+               .select("value", F.col("largest.class").alias("largest"),
+                       F.floor(F.col("largest.size") / BLOCK_TEXTS + 1).alias("largest_blocks"),
+                       F.floor((F.col("size") - F.col("largest.size")) / BLOCK_TEXTS + 1).alias("blocks")))
+    is_largest, deal = F.col("class") == F.col("largest"), F.xxhash64("doc_id")
+    in_blocks = members.join(largest, "value").select(
+        "value", "doc_id", "class",
+        F.when(is_largest, F.col("blocks") + F.pmod(deal, "largest_blocks")).otherwise(F.pmod(deal, "blocks")).alias("block"),
+        F.when(is_largest, F.col("blocks")).otherwise(F.col("blocks") + F.col("largest_blocks")).alias("others"))
+    met = in_blocks.select("value", "doc_id", "class", "block", F.explode(F.sequence(F.lit(0), F.col("others") - 1)).alias("other"))
+    return (met.join(texts, "doc_id").withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
+            .groupBy("value", "first", "second").applyInArrow(_block_links, "a bigint, b bigint").distinct().checkpoint())
 
 
 def linked_classes(sketches: DataFrame, texts: DataFrame) -> DataFrame:
@@ -218,8 +264,8 @@ def linked_classes(sketches: DataFrame, texts: DataFrame) -> DataFrame:
 
     Under each sketch value every document is first compared with the one that
     shares the most values with others, and with the next one in the order of
-    their least values.  Values that still hold several classes take further
-    centres, until all their documents have been one.
+    their least values.  Under values that still hold several classes, every two
+    documents of different classes are then compared.
     """
     values = sketches.select("doc_id", "runs", F.array_min("sketch").alias("least"),
                              F.explode("sketch").alias("value"))
@@ -239,7 +285,7 @@ def linked_classes(sketches: DataFrame, texts: DataFrame) -> DataFrame:
         F.col("centre_runs").alias("runs_b")).unionByName(chains)), texts)
     classes = connected_classes(compared.where(F.col("share") >= SIMILARITY).select("a", "b"))
 
-    members = _undecided(stars.select("value", "doc_id", "runs", "rank"), classes, 1)
+    members = _undecided(stars.select("value", "doc_id", "runs"), classes)
     if members.isEmpty():
         return classes
     # Texts align in no more runs than either of them shares with any other text here.
@@ -248,38 +294,19 @@ def linked_classes(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     shared = F.col("runs") - F.coalesce("own", F.lit(0))
     members = (members.join(_own_runs(texts), "doc_id", "left").withColumn("shared", shared)
                .join(shortest, "value").where(_may_reach("runs", F.greatest("shortest", "shared"), F.col("shared")))
-               .select("value", "doc_id", "runs", "rank", "shared"))
-    done, step = 0, CENTRE_GROWTH
-    while not (members := _undecided(members, classes, done)).isEmpty():
-        place = F.row_number().over(Window.partitionBy("value").orderBy(F.desc("rank")))
-        centres = (members.withColumn("place", place).where((F.col("place") <= done + step) & (F.col("place") > done))
-                   .select("value", *[F.col(c).alias(f"centre_{c}") for c in ("doc_id", "runs", "rank", "class", "shared")]))
-        pairs = (members.join(centres, "value")
-                 .where((F.col("rank") < F.col("centre_rank")) & (F.col("class") != F.col("centre_class"))
-                        & _may_reach("runs", F.col("centre_runs"), F.least("shared", "centre_shared")))
-                 .select(F.col("doc_id").alias("a"), F.col("centre_doc_id").alias("b"),
-                         F.col("runs").alias("runs_a"), F.col("centre_runs").alias("runs_b")))
-        found = _compared_in_blocks(_ordered_pairs(pairs).join(compared, ["a", "b"], "left_anti"), texts, members)
-        compared = compared.unionByName(found)
-        links = found.where(F.col("share") >= SIMILARITY).select("a", "b")
-        if not links.isEmpty():
-            classes = connected_classes(links.unionByName(classes.select(
-                F.col("doc_id").alias("a"), F.col("class_id").alias("b"))))
-        members = members.drop("class")
-        done, step = done + step, step * CENTRE_GROWTH
-    return classes
-
-
-def _undecided(members: DataFrame, classes: DataFrame, done: int) -> DataFrame:
-    """``members`` with their ``class``, under values that hold several classes.
-
-    ``done`` documents under each value have been compared with all others there.
-    """
+               .select("value", "doc_id", "runs"))
+    links = _linked_in_blocks(_undecided(members, classes), texts)
+    if links.isEmpty():
+        return classes
+    return connected_classes(links.unionByName(classes.select(F.col("doc_id").alias("a"), F.col("class_id").alias("b"))))
+
+
+def _undecided(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """``members`` with their ``class``, under values that hold several classes."""
     members = (members.join(classes, "doc_id", "left")
                .withColumn("class", F.coalesce("class_id", "doc_id")).drop("class_id"))
-    several = (members.groupBy("value").agg(F.count(F.lit(1)).alias("left"), F.min("class").alias("least"),
-                                            F.max("class").alias("greatest"))
-               .where((F.col("left") > done + 1) & (F.col("least") < F.col("greatest"))).select("value"))
+    several = (members.groupBy("value").agg(F.min("class").alias("least"), F.max("class").alias("greatest"))
+               .where("least < greatest").select("value"))
     return members.join(several, "value", "left_semi").checkpoint()
 
 
